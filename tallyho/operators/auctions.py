@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tallyho.session import ship_package
+
 OUTCOME_SCHEMA = (
     "auction_id bigint, seq bigint, buyer_id string, price int, time int, "
     "outcome string, max_before int, max_after int"
@@ -93,6 +95,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
 def call_outcomes(calls: DataFrame) -> DataFrame:
     """Outcome of every call: ``auction_id, seq, buyer_id, price, time, outcome,
     max_before, max_after`` (the two maxima are filled for replayed auctions)."""
+    ship_package(calls.sparkSession)
     has_withdrawal = F.max(F.when(F.col("time") == -1, 1).otherwise(0)).over(Window.partitionBy("auction_id"))
     marked = calls.withColumn("_replay", has_withdrawal == 1)
 

@@ -54,7 +54,7 @@ def parse_game_events(
     carry: Sequence[str] = ("message_id",),
     event_time_from: str = "line",
     attributes_col: str = "attributes",
-    observation: Observation | None = None,
+    observation: Observation | str | None = None,
 ) -> DataFrame:
     """Parse log lines into ``carry + user, team, score, timestamp_ms, event_time``.
 
@@ -63,7 +63,7 @@ def parse_game_events(
     ``timestamp_ms`` (message streams) and also drops messages whose attribute is
     unusable. With an ``observation``, the rows read, kept and dropped are
     counted as a side effect of the same pass (``lines``, ``valid``,
-    ``dropped``).
+    ``dropped``); in a stream pass a metric-set name instead.
     """
     fields = event_fields(F.col(value_col))
     cols = [F.col(c) for c in carry if c in lines.columns]

@@ -99,6 +99,18 @@ def events_without_spammers(events: DataFrame, window_ms: int = HOUR_MS, weight:
     return windowed.join(flagged, ["window_start", "user"], "left_anti")
 
 
+def clean_totals_from_partials(wut: DataFrame, weight: float = SPAM_WEIGHT) -> DataFrame:
+    """Team totals from ``window_start, user, team, total_score`` partial sums,
+    after dropping users flagged in their window."""
+    user_totals = wut.groupBy("window_start", "user").agg(F.sum("total_score").alias("total_score"))
+    flagged = flag_spammers(user_totals, weight).select("window_start", "user")
+    return (
+        wut.join(flagged, ["window_start", "user"], "left_anti")
+        .groupBy("team", "window_start")
+        .agg(F.sum("total_score").alias("total_score"))
+    )
+
+
 def clean_team_totals(events: DataFrame, window_ms: int = HOUR_MS, weight: float = SPAM_WEIGHT) -> DataFrame:
     """``team, window_start, total_score`` after dropping flagged users' events.
 
@@ -111,10 +123,4 @@ def clean_team_totals(events: DataFrame, window_ms: int = HOUR_MS, weight: float
         .groupBy("window_start", "user", "team")
         .agg(F.sum(F.col("score").cast("bigint")).alias("total_score"))
     )
-    user_totals = wut.groupBy("window_start", "user").agg(F.sum("total_score").alias("total_score"))
-    flagged = flag_spammers(user_totals, weight).select("window_start", "user")
-    return (
-        wut.join(flagged, ["window_start", "user"], "left_anti")
-        .groupBy("team", "window_start")
-        .agg(F.sum("total_score").alias("total_score"))
-    )
+    return clean_totals_from_partials(wut, weight)

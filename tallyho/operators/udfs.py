@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tallyho.session import ship_package
+
 
 @pandas_udf(StringType())
 def format_count(word: pd.Series, count: pd.Series) -> pd.Series:
@@ -23,11 +25,13 @@ def format_count(word: pd.Series, count: pd.Series) -> pd.Series:
 
 def udf_column(counts: DataFrame) -> DataFrame:
     """Apply the user function in DataFrame code: ``word, text``."""
+    ship_package(counts.sparkSession)
     return counts.select("word", format_count("word", "count").alias("text"))
 
 
 def udf_sql(spark: SparkSession, counts: DataFrame, view: str = "word_counts", name: str = "format_count") -> DataFrame:
     """Register the user function by name and call it from SQL over a view."""
+    ship_package(spark)
     spark.udf.register(name, format_count)
     counts.createOrReplaceTempView(view)
     return spark.sql(f"SELECT word, {name}(word, `count`) AS text FROM {view}")
@@ -55,6 +59,7 @@ class SplitWords:
 
 def udtf_flat_map(spark: SparkSession, lines: DataFrame, name: str = "split_words") -> DataFrame:
     """``path, line_no, position, word`` via the table function in a lateral join."""
+    ship_package(spark)
     spark.udtf.register(name, SplitWords)
     return spark.sql(
         f"SELECT l.path, l.line_no, w.position, w.word FROM {{lines}} l, LATERAL {name}(l.value) w",

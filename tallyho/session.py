@@ -52,3 +52,34 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(path)
         return (sc.getCheckpointDir() or path).rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python on executors (pandas functions, stateful stream
+    functions, external programs) refer to functions of this package. When the
+    package is not installed on the workers, a zip of it is distributed with
+    ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tallyho-pyfiles-")
+    archive = os.path.join(folder, "tallyho.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("tallyho", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -26,8 +26,17 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a storage path exists (through the session's Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def existing_schema(spark: SparkSession, target: str) -> StructType | None:
     if _is_path(target):
+        if not path_exists(spark, target):
+            return None
         try:
             return spark.read.parquet(target).schema
         except AnalysisException:
@@ -70,16 +79,23 @@ def append_table(spark: SparkSession, rows: DataFrame, target: str, fields: Mapp
         writer.saveAsTable(target)
 
 
+_CHECKED_TARGETS: dict[str, str] = {}
+
+
 def append_batch(spark: SparkSession, rows: DataFrame, batch_id: int, target_path: str) -> None:
     """Append one micro-batch under ``batch_id=<id>``, replacing that batch if replayed.
 
     Only the batch's own partition is overwritten (dynamic partition
-    overwrite), so earlier batches are never touched.
+    overwrite), so earlier batches are never touched. The target's schema is
+    checked once per process, not re-read on every batch.
     """
     out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    current = existing_schema(spark, target_path)
-    if current is not None and not _same_fields(current, out.schema, ignore=("batch_id",)):
-        raise SchemaMismatch(f"append to {target_path} refused: {out.schema.simpleString()} != {current.simpleString()}")
+    shape = out.schema.simpleString()
+    if _CHECKED_TARGETS.get(target_path) != shape:
+        current = existing_schema(spark, target_path)
+        if current is not None and not _same_fields(current, out.schema, ignore=("batch_id",)):
+            raise SchemaMismatch(f"append to {target_path} refused: {shape} != {current.simpleString()}")
+        _CHECKED_TARGETS[target_path] = shape
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
