@@ -13,10 +13,6 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed by a classic "trim": everything from U+0000 to U+0020
-# (space, tab, CR, LF and the other C0 controls). Wider white space such as
-# U+3000 is kept.
-_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # An integer literal: optional sign, then ASCII digits only.
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -31,9 +27,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed by a classic "trim": everything from U+0000 to U+0020
+# (space, tab, CR, LF and the other C0 controls). Wider white space such as
+# U+3000 is kept.
+_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def java_trim(c) -> Column:
     """Remove leading and trailing characters up to U+0020."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(_TRIM_CHARS))
 
 
 def parse_int32(c) -> Column:

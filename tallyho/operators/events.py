@@ -31,15 +31,28 @@ def _in_time_range(ms: Column) -> Column:
     return ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
 
 
-def event_fields(value: Column) -> dict[str, Column]:
-    """Typed fields of one log line plus a ``valid`` flag."""
-    parts = F.split(value, ",", -1)
-    user = java_trim(F.get(parts, 0))
-    team = java_trim(F.get(parts, 1))
-    score = parse_int32(java_trim(F.get(parts, 2)))
-    ts = parse_int64(java_trim(F.get(parts, 3)))
-    valid = (F.size(parts) >= 4) & score.isNotNull() & ts.isNotNull() & _in_time_range(ts)
-    return {"user": user, "team": team, "score": score, "timestamp_ms": ts, "valid": F.coalesce(valid, F.lit(False))}
+def _staged_fields(lines: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
+    """Split once, trim once, type once: three projections.
+
+    Each stage's outputs are used several times by the next, so Spark keeps the
+    stages apart instead of inlining (and recomputing) the split and trims.
+    """
+    parts = lines.select(*keep, F.split(F.col(value_col), ",", -1).alias("_parts"))
+    text = parts.select(
+        *keep,
+        F.size("_parts").alias("_n"),
+        java_trim(F.get(F.col("_parts"), 0)).alias("user"),
+        java_trim(F.get(F.col("_parts"), 1)).alias("team"),
+        java_trim(F.get(F.col("_parts"), 2)).alias("_score"),
+        java_trim(F.get(F.col("_parts"), 3)).alias("_ts"),
+    )
+    typed = text.select(
+        *keep, "_n", "user", "team",
+        parse_int32(F.col("_score")).alias("score"),
+        parse_int64(F.col("_ts")).alias("timestamp_ms"),
+    )
+    valid = (F.col("_n") >= 4) & F.col("score").isNotNull() & F.col("timestamp_ms").isNotNull() & _in_time_range(F.col("timestamp_ms"))
+    return typed.select(*keep, "user", "team", "score", "timestamp_ms", F.coalesce(valid, F.lit(False)).alias("_valid"))
 
 
 def attribute_event_ms(attributes: Column, key: str = "timestamp_ms") -> Column:
@@ -65,24 +78,19 @@ def parse_game_events(
     counted as a side effect of the same pass (``lines``, ``valid``,
     ``dropped``); in a stream pass a metric-set name instead.
     """
-    fields = event_fields(F.col(value_col))
-    cols = [F.col(c) for c in carry if c in lines.columns]
-    valid = fields["valid"]
+    keep = [c for c in carry if c in lines.columns]
+    extra = [attributes_col] if event_time_from == "attribute" else []
+    if event_time_from not in ("line", "attribute"):
+        raise ValueError("event_time_from must be 'line' or 'attribute'")
+    typed = _staged_fields(lines, value_col, keep + extra)
     if event_time_from == "attribute":
         event_ms = attribute_event_ms(F.col(attributes_col))
-        valid = valid & event_ms.isNotNull()
-    elif event_time_from == "line":
-        event_ms = fields["timestamp_ms"]
+        typed = typed.withColumn("_event_ms", event_ms).withColumn("_valid", F.col("_valid") & F.col("_event_ms").isNotNull())
+        event_ms = F.col("_event_ms")
     else:
-        raise ValueError("event_time_from must be 'line' or 'attribute'")
-    staged = lines.select(
-        *cols,
-        fields["user"].alias("user"),
-        fields["team"].alias("team"),
-        fields["score"].alias("score"),
-        fields["timestamp_ms"].alias("timestamp_ms"),
-        F.timestamp_millis(event_ms).alias("event_time"),
-        F.coalesce(valid, F.lit(False)).alias("_valid"),
+        event_ms = F.col("timestamp_ms")
+    staged = typed.select(
+        *keep, "user", "team", "score", "timestamp_ms", F.timestamp_millis(event_ms).alias("event_time"), "_valid"
     )
     if observation is not None:
         staged = staged.observe(
@@ -96,11 +104,11 @@ def parse_game_events(
 
 def parse_error_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """One row: ``lines`` read, ``valid`` lines and ``dropped`` lines."""
-    valid = event_fields(F.col(value_col))["valid"]
-    return lines.agg(
+    typed = _staged_fields(lines, value_col, [])
+    return typed.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(~valid).alias("dropped"),
+        F.count_if(F.col("_valid")).alias("valid"),
+        F.count_if(~F.col("_valid")).alias("dropped"),
     )
 
 

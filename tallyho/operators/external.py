@@ -130,7 +130,8 @@ def program_lines(
                     keys.append(key)
                     nos.append(i)
                     lines.append(line)
-            yield pd.DataFrame({"key": keys, "line_no": pd.array(nos, dtype="int32"), "line": lines})
+            if keys:
+                yield pd.DataFrame({"key": keys, "line_no": pd.Series(nos, dtype="int32"), "line": lines})
 
     return _spread(df.select(key_col, value_col), concurrency).mapInPandas(run, "key string, line_no int, line string")
 

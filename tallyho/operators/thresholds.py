@@ -54,8 +54,10 @@ def threshold_crossings(
     order = list(order)
     if bucket is None:
         bucket = F.floor(F.col(order[0]) / F.lit(int(bucket_ms)))
-    ev = events.select(*keys, *order, F.col("score").cast("bigint").alias("score"), bucket.alias("bucket"))
     kb = keys + ["bucket"]
+    # One shuffle by (key, bucket); the bucket sums, the running sums and the
+    # numbering all read this exchange, so the events are scanned once.
+    ev = events.select(*keys, *order, F.col("score").cast("bigint").alias("score"), bucket.alias("bucket")).repartition(*kb)
 
     sums = ev.groupBy(*kb).agg(F.sum("score").alias("bucket_sum"))
     offsets = _prefix_before(sums, keys, "bucket", "bucket_sum", "offset").drop("bucket_sum")
