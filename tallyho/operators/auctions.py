@@ -14,8 +14,10 @@ prices and M is the largest. The first matching rule decides a call:
 Without withdrawal calls a rejected bid never raises the bar, so a call is
 accepted exactly when ``price >= greatest(reserve, max price of earlier valid
 calls)``: a running-max window, evaluated natively. Only auctions that hold a
-withdrawal call, where the maximum can fall, are replayed call by call in a
-grouped pandas function. Settlement is second-price: the winner holds the
+withdrawal call, where the maximum can fall, are replayed call by call: their
+calls are sorted by ``(auction_id, seq)`` inside each partition and folded as
+they stream through ``mapInPandas``, holding one auction's book at a time.
+Settlement is second-price: the winner holds the
 highest standing price (ties go to the earliest entry) and pays the best price
 of any other buyer, their own price when alone, or the reserve with no buyer.
 """
@@ -48,48 +50,55 @@ def known_calls(lots: DataFrame, bids: DataFrame, observation: Observation | Non
     return joined.where(F.col("reserve_price").isNotNull()).dropDuplicates(["auction_id", "seq"])
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply the book rules to one auction's calls in ``seq`` order."""
-    pdf = pdf.sort_values("seq", kind="stable")
-    reserve = int(pdf["reserve_price"].iloc[0])
-    book: dict[str, int] = {}
-    outcomes, before, after = [], [], []
-    for buyer, price, time in zip(pdf["buyer_id"], pdf["price"], pdf["time"]):
-        m = max(book.values()) if book else None
-        if buyer is None or pd.isna(buyer) or pd.isna(price):
-            outcome = "rejected"
-        elif not book:
-            if int(price) >= reserve:
-                book[buyer] = int(price)
-                outcome = "accepted"
-            else:
+def _replay_sorted(batches):
+    """Apply the book rules to calls sorted by ``(auction_id, seq)``.
+
+    The calls stream through in Arrow batches; only the current auction's book
+    (its standing buyers) is held, and it carries over batch borders.
+    """
+    current, reserve, book = None, 0, {}
+    for pdf in batches:
+        outcomes, before, after = [], [], []
+        for auction, buyer, price, time, r in zip(
+            pdf["auction_id"], pdf["buyer_id"], pdf["price"], pdf["time"], pdf["reserve_price"]
+        ):
+            if auction != current:
+                current, reserve, book = auction, int(r), {}
+            m = max(book.values()) if book else None
+            if buyer is None or pd.isna(buyer) or pd.isna(price):
                 outcome = "rejected"
-        elif int(price) < m:
-            outcome = "rejected"
-        elif int(time) == -1:
-            if buyer in book:
-                del book[buyer]
-                outcome = "withdrawn"
+            elif not book:
+                if int(price) >= reserve:
+                    book[buyer] = int(price)
+                    outcome = "accepted"
+                else:
+                    outcome = "rejected"
+            elif int(price) < m:
+                outcome = "rejected"
+            elif int(time) == -1:
+                if buyer in book:
+                    del book[buyer]
+                    outcome = "withdrawn"
+                else:
+                    outcome = "ignored"
             else:
-                outcome = "ignored"
-        else:
-            book[buyer] = int(price)
-            outcome = "accepted"
-        outcomes.append(outcome)
-        before.append(m)
-        after.append(max(book.values()) if book else None)
-    return pd.DataFrame(
-        {
-            "auction_id": pdf["auction_id"].to_numpy(),
-            "seq": pdf["seq"].to_numpy(),
-            "buyer_id": pdf["buyer_id"].to_numpy(),
-            "price": pdf["price"].astype("Int32").to_numpy(),
-            "time": pdf["time"].astype("Int32").to_numpy(),
-            "outcome": outcomes,
-            "max_before": pd.array(before, dtype="Int32"),
-            "max_after": pd.array(after, dtype="Int32"),
-        }
-    )
+                book[buyer] = int(price)
+                outcome = "accepted"
+            outcomes.append(outcome)
+            before.append(m)
+            after.append(max(book.values()) if book else None)
+        yield pd.DataFrame(
+            {
+                "auction_id": pdf["auction_id"],
+                "seq": pdf["seq"],
+                "buyer_id": pdf["buyer_id"],
+                "price": pdf["price"].astype("Int32"),
+                "time": pdf["time"].astype("Int32"),
+                "outcome": outcomes,
+                "max_before": pd.array(before, dtype="Int32"),
+                "max_after": pd.array(after, dtype="Int32"),
+            }
+        )
 
 
 def call_outcomes(calls: DataFrame) -> DataFrame:
@@ -111,8 +120,9 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
     replayed = (
         marked.where(F.col("_replay"))
         .select("auction_id", "seq", "buyer_id", "price", "time", "reserve_price")
-        .groupBy("auction_id")
-        .applyInPandas(_replay, OUTCOME_SCHEMA)
+        .repartition("auction_id")
+        .sortWithinPartitions("auction_id", "seq")
+        .mapInPandas(_replay_sorted, OUTCOME_SCHEMA)
     )
     return simple.unionByName(replayed)
 

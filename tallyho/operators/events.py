@@ -99,7 +99,13 @@ def parse_game_events(
             F.count_if(F.col("_valid")).alias("valid"),
             F.count_if(~F.col("_valid")).alias("dropped"),
         )
-    return staged.where(F.col("_valid")).drop("_valid")
+    # Keep valid rows through a 0-or-1-row generator rather than a filter: a
+    # filter would be pushed below the projections and re-evaluate every split
+    # and trim in its condition.
+    out_cols = [c for c in staged.columns if c != "_valid"]
+    one = F.array(F.struct(*[F.col(c) for c in out_cols]))
+    kept = F.when(F.col("_valid"), one).otherwise(F.array_remove(one, F.struct(*[F.col(c) for c in out_cols])))
+    return staged.select(F.inline(kept))
 
 
 def parse_error_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
