@@ -89,9 +89,9 @@ def parse_game_events(
         event_ms = F.col("_event_ms")
     else:
         event_ms = F.col("timestamp_ms")
-    staged = typed.select(
-        *keep, "user", "team", "score", "timestamp_ms", F.timestamp_millis(event_ms).alias("event_time"), "_valid"
-    )
+    # Convert only valid rows: an out-of-range integer would overflow the conversion.
+    event_time = F.when(F.col("_valid"), F.timestamp_millis(event_ms))
+    staged = typed.select(*keep, "user", "team", "score", "timestamp_ms", event_time.alias("event_time"), "_valid")
     if observation is not None:
         staged = staged.observe(
             observation,
