@@ -21,13 +21,18 @@ DEFAULT_STOP = "2100-01-01-00-00"
 MINUTE_MS = 60_000
 
 
-def game_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "game_messages").select("message_id", "value")
+def game_lines(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ("message_id",)) -> DataFrame:
+    return read_table(spark, tables_dir, "game_messages").select(*carry, "value")
 
 
-def game_events(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Valid typed events of ``game_messages`` (redelivered copies kept)."""
-    return ev.parse_game_events(game_lines(spark, tables_dir), observation=observation)
+def game_events(
+    spark: SparkSession, tables_dir: str, observation: Observation | None = None, carry: tuple[str, ...] = ("message_id",)
+) -> DataFrame:
+    """Valid typed events of ``game_messages`` (redelivered copies kept).
+
+    Jobs that do not need ``message_id`` pass ``carry=()`` so the scan skips it.
+    """
+    return ev.parse_game_events(game_lines(spark, tables_dir, carry), carry=carry, observation=observation)
 
 
 def parse_game_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,15 +40,15 @@ def parse_game_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.parse_error_counts(game_lines(spark, tables_dir))
+    return ev.parse_error_counts(game_lines(spark, tables_dir, carry=()))
 
 
 def user_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.user_score(game_events(spark, tables_dir))
+    return scores.user_score(game_events(spark, tables_dir, carry=()))
 
 
 def team_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.team_score(game_events(spark, tables_dir))
+    return scores.team_score(game_events(spark, tables_dir, carry=()))
 
 
 def hourly_team_score_frame(
@@ -61,7 +66,7 @@ def hourly_team_score_frame(
 
 
 def hourly_team_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_team_score_frame(game_events(spark, tables_dir))
+    return hourly_team_score_frame(game_events(spark, tables_dir, carry=()))
 
 
 def hourly_team_score_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,15 +75,15 @@ def hourly_team_score_in_range(spark: SparkSession, tables_dir: str) -> DataFram
     The range spans the autumn clock change, so two windows carry the label
     ``2026-11-01 01:00:00.000``.
     """
-    return hourly_team_score_frame(game_events(spark, tables_dir), 60, "2026-10-31-22-00", "2026-11-01-02-30")
+    return hourly_team_score_frame(game_events(spark, tables_dir, carry=()), 60, "2026-10-31-22-00", "2026-11-01-02-30")
 
 
 def spammy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.spammy_users(game_events(spark, tables_dir))
+    return scores.spammy_users(game_events(spark, tables_dir, carry=()))
 
 
 def spammy_users_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.spammy_users_per_window(game_events(spark, tables_dir))
+    return scores.spammy_users_per_window(game_events(spark, tables_dir, carry=()))
 
 
 def events_without_spammers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,15 +93,15 @@ def events_without_spammers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_clean_team_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.clean_team_totals(game_events(spark, tables_dir))
+    return scores.clean_team_totals(game_events(spark, tables_dir, carry=()))
 
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.user_sessions(game_events(spark, tables_dir))
+    return sessions.user_sessions(game_events(spark, tables_dir, carry=()))
 
 
 def mean_session_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.mean_session_duration(sessions.user_sessions(game_events(spark, tables_dir)))
+    return sessions.mean_session_duration(sessions.user_sessions(game_events(spark, tables_dir, carry=())))
 
 
 def threshold_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
