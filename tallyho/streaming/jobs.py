@@ -46,24 +46,35 @@ def leaderboard_job(
     team_trigger: dict | None = None,
     user_trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    outputs: tuple[str, ...] = ("team", "user"),
 ) -> list[StreamingQuery]:
-    """Two queries: labelled team-window updates, and user totals every 10 minutes."""
+    """Two queries: labelled team-window updates, and user totals every 10 minutes.
+
+    ``outputs`` selects which of the two queries to start.
+    """
     events = _events(spark, src, max_files_per_trigger)
-    team = sink.start(
-        leaderboard.team_score_updates(events, team_window_minutes, allowed_lateness_minutes),
-        team_table,
-        f"{checkpoint_dir}/team",
-        "update",
-        team_trigger or {"processingTime": "5 minutes"},
-    )
-    user = sink.start(
-        leaderboard.user_totals(events),
-        user_table,
-        f"{checkpoint_dir}/user",
-        "update",
-        user_trigger or {"processingTime": "10 minutes"},
-    )
-    return [team, user]
+    started = []
+    if "team" in outputs:
+        started.append(
+            sink.start(
+                leaderboard.team_score_updates(events, team_window_minutes, allowed_lateness_minutes),
+                team_table,
+                f"{checkpoint_dir}/team",
+                "update",
+                team_trigger or {"processingTime": "5 minutes"},
+            )
+        )
+    if "user" in outputs:
+        started.append(
+            sink.start(
+                leaderboard.user_totals(events),
+                user_table,
+                f"{checkpoint_dir}/user",
+                "update",
+                user_trigger or {"processingTime": "10 minutes"},
+            )
+        )
+    return started
 
 
 def game_stats_job(
