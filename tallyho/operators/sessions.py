@@ -71,3 +71,13 @@ def mean_session_duration(sessions: DataFrame, window_ms: int = 30 * MINUTE_MS)
             F.count(F.lit(1)).alias("sessions"),
         )
     )
+
+
+def user_session_summary(sessions: DataFrame) -> DataFrame:
+    """Per user: ``sessions``, ``events``, ``mean_duration`` and ``longest_minutes``."""
+    return sessions.groupBy("user").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("events").alias("events"),
+        F.avg(F.col("duration_minutes").cast("double")).alias("mean_duration"),
+        F.max("duration_minutes").alias("longest_minutes"),
+    )

@@ -104,6 +104,11 @@ def mean_session_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.mean_session_duration(sessions.user_sessions(game_events(spark, tables_dir, carry=())))
 
 
+def user_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each user plays: session count, events, mean and longest session."""
+    return sessions.user_session_summary(sessions.user_sessions(game_events(spark, tables_dir, carry=())))
+
+
 def threshold_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return thresholds.threshold_crossings(game_events(spark, tables_dir), 5000)
 

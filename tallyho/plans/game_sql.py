@@ -172,3 +172,11 @@ THRESHOLD_CROSSINGS_PER_WINDOW_SQL = (
     + ", ev AS (SELECT *, epoch_ms(timestamp_ms - (((timestamp_ms % 3600000) + 3600000) % 3600000)) AS window_start FROM events)"
     + _crossings("window_start, team")
 )
+
+USER_SESSION_SUMMARY_SQL = (
+    "WITH " + VALID_EVENTS_CTE + _SESSIONS_CTE + """
+SELECT "user", count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events,
+       avg(duration_minutes) AS mean_duration, max(duration_minutes) AS longest_minutes
+FROM sessions GROUP BY "user"
+"""
+)

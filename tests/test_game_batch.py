@@ -20,6 +20,7 @@ CASES = [
     (game.hourly_clean_team_scores, game_sql.HOURLY_CLEAN_TEAM_TOTALS_SQL),
     (game.user_sessions, game_sql.USER_SESSIONS_SQL),
     (game.mean_session_duration, game_sql.MEAN_SESSION_DURATION_SQL),
+    (game.user_session_summary, game_sql.USER_SESSION_SUMMARY_SQL),
     (game.threshold_crossings, game_sql.THRESHOLD_CROSSINGS_SQL),
     (game.threshold_crossings_per_window, game_sql.THRESHOLD_CROSSINGS_PER_WINDOW_SQL),
 ]
