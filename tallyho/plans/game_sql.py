@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each batch game job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each batch game job returns.
 
 The tests run these over the same Parquet tables, registered as views under
 their table names, and compare bags of rows with the Spark jobs. They are

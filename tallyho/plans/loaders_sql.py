@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the loader and record-shaping jobs."""
+"""Expected-result SQL (DuckDB dialect) for the loader and record-shaping jobs."""
 
 STORED_BIDS_SQL = "SELECT auction_id, seq, buyer_id, price, time FROM auction_bids"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each text job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each text job returns.
 
 Words are found with ``regexp_extract_all`` on runs of letters (``\\p{L}+``),
 an independent formulation of the Spark jobs' split on non-letters.

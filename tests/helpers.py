@@ -1,4 +1,4 @@
-"""Bag comparison of Spark results with DuckDB reference SQL."""
+"""Bag comparison of Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def assert_same_bag(df, tables_dir: str, sql: str):
         extra = list((g - w).elements())[:5]
         missing = list((w - g).elements())[:5]
         raise AssertionError(
-            f"bags differ: spark {sum(g.values())} rows, reference {sum(w.values())} rows\n"
-            f"only in spark: {extra}\nonly in reference: {missing}"
+            f"bags differ: spark {sum(g.values())} rows, expected {sum(w.values())} rows\n"
+            f"only in spark: {extra}\nonly in expected: {missing}"
         )
     return sum(g.values())

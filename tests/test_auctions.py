@@ -61,7 +61,7 @@ def _check(spark, lots_rows, bid_rows):
     assert got_settle == want_settle
 
 
-def test_reference_cases(spark):
+def test_known_cases(spark):
     lots = [(1, 30), (2, 30), (3, 30), (4, 30), (5, 30), (6, 30), (7, 30)]
     bids = [
         (1, 1, "1", 30, 1),

@@ -1,4 +1,4 @@
-"""Batch game jobs over the data folders, checked against reference SQL."""
+"""Batch game jobs over the data folders, checked against expected-result SQL."""
 
 import os
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference(spark, data_root, job, sql, folder):
+def test_matches_expected_sql(spark, data_root, job, sql, folder):
     tables = f"{data_root}/{folder}"
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} folder")

@@ -1,4 +1,4 @@
-"""Loaders and record shaping: reference SQL on the tables, round trips through files."""
+"""Loaders and record shaping: expected-result SQL on the tables, round trips through files."""
 
 import csv
 import json
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference(spark, data_root, job, sql, folder):
+def test_matches_expected_sql(spark, data_root, job, sql, folder):
     tables = f"{data_root}/{folder}"
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} folder")
