@@ -56,18 +56,39 @@ def window_start_of(ms, size_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(int(size_ms)))
 
 
+def _wall_fields(ts, zone: str) -> dict[str, Column]:
+    """Calendar fields of an instant's wall time in ``zone``, without the session zone.
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant; the shifted epoch milliseconds are then split into a day number
+    and a time of day arithmetically.
+    """
+    shifted = F.unix_millis(F.from_utc_timestamp(_col(ts), zone)) if zone != "UTC" else F.unix_millis(_col(ts))
+    day = F.date_from_unix_date(F.floor(shifted / F.lit(86_400_000)).cast("int"))
+    tod = F.pmod(shifted, F.lit(86_400_000))
+    return {
+        "year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day),
+        "hour": (tod / 3_600_000).cast("int"), "minute": ((tod % 3_600_000) / 60_000).cast("int"),
+        "second": ((tod % 60_000) / 1000).cast("int"), "milli": (tod % 1000).cast("int"),
+    }
+
+
 def format_zoned_time(ts, zone: str = LOS_ANGELES) -> Column:
     """Render an instant as ``yyyy-MM-dd HH:mm:ss.SSS`` wall time in ``zone``.
 
-    The conversion goes through a zone-free local timestamp, so the result does
-    not depend on the session time zone.
+    The result does not depend on the session time zone.
     """
-    local = F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
-    millis = F.floor(F.extract(F.lit("SECOND"), local) * 1000) % 1000
+    f = _wall_fields(ts, zone)
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%03d", f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"], f["milli"]
+    )
+
+
+def format_utc_label(ts) -> Column:
+    """Colon-free UTC label ``yyyyMMddTHHmmss.SSSZ`` of an instant."""
+    f = _wall_fields(ts, "UTC")
     return F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d.%03d",
-        F.year(local), F.month(local), F.dayofmonth(local),
-        F.hour(local), F.minute(local), F.second(local), millis.cast("int"),
+        "%04d%02d%02dT%02d%02d%02d.%03dZ", f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"], f["milli"]
     )
 
 

@@ -16,10 +16,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.functions.scalars import format_records
+from tallyho.functions.scalars import format_records, format_utc_label
 
 WINDOW_DIR_COLUMN = "window"
-_LABEL_FORMAT = "yyyyMMdd'T'HHmmss.SSS'Z'"
 
 
 def write_text_sharded(lines: DataFrame, path: str, shards: int = 3, value_col: str = "value") -> None:
@@ -34,13 +33,9 @@ def write_text_sharded(lines: DataFrame, path: str, shards: int = 3, value_col:
     )
 
 
-def _utc_label(ts: Column) -> Column:
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), _LABEL_FORMAT)
-
-
 def window_dir_label(start: Column, end: Column) -> Column:
     """Colon-free ``<start>_<end>`` label in UTC, unique per window."""
-    return F.concat(_utc_label(start), F.lit("_"), _utc_label(end))
+    return F.concat(format_utc_label(start), F.lit("_"), format_utc_label(end))
 
 
 def write_text_per_window(
@@ -78,10 +73,10 @@ def read_text_per_window(spark: SparkSession, path: str) -> DataFrame:
     """Read back a per-window output as ``window_start, window_end, value``."""
     df = spark.read.text(path)
     parts = F.split(F.col(WINDOW_DIR_COLUMN), "_")
-    fmt = "yyyyMMdd'T'HHmmss.SSS'Z'"
 
     def parse(c: Column) -> Column:
-        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.to_timestamp_ntz(c, F.lit(fmt))).cast("timestamp")
+        # The trailing Z is an explicit zero offset, so the instant is exact in any session zone.
+        return F.to_timestamp(c, "yyyyMMdd'T'HHmmss.SSSX")
 
     return df.select(
         parse(F.get(parts, 0)).alias("window_start"),

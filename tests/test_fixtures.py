@@ -178,3 +178,22 @@ def test_threshold_crossings_per_window(spark):
     got = sorted((r.window_start.minute if r.window_start.tzinfo else r.window_start.minute, r.total_score)
                  for r in thresholds.threshold_crossings(df, 100, keys=("window_start", "team"), bucket_ms=minute).collect())
     assert [t for _, t in got] == [100, 120]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_labels_do_not_depend_on_session_zone(spark, zone):
+    from tallyho.functions.scalars import format_utc_label, format_zoned_time
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        hours = [1793509200000 + i * 3_600_000 for i in range(6)]
+        df = spark.createDataFrame([(h,) for h in hours], "ms bigint").select(F.timestamp_millis("ms").alias("t"))
+        got = [(r.la, r.utc) for r in df.select(format_zoned_time("t").alias("la"), format_utc_label("t").alias("utc")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [g[0] for g in got] == [
+        "2026-10-31 22:00:00.000", "2026-10-31 23:00:00.000", "2026-11-01 00:00:00.000",
+        "2026-11-01 01:00:00.000", "2026-11-01 01:00:00.000", "2026-11-01 02:00:00.000",
+    ]
+    assert got[0][1] == "20261101T050000.000Z"
