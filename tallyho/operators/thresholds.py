@@ -59,8 +59,11 @@ def threshold_crossings(
     # numbering all read this exchange, so the events are scanned once.
     ev = events.select(*keys, *order, F.col("score").cast("bigint").alias("score"), bucket.alias("bucket")).repartition(*kb)
 
-    sums = ev.groupBy(*kb).agg(F.sum("score").alias("bucket_sum"))
-    offsets = _prefix_before(sums, keys, "bucket", "bucket_sum", "offset").drop("bucket_sum")
+    # The bucket table also records each bucket's last event; reading every
+    # column keeps this branch's shuffle identical to the running-sum branch, so
+    # Spark reuses one exchange instead of scanning the events again.
+    sums = ev.groupBy(*kb).agg(F.sum("score").alias("bucket_sum"), F.max(F.struct(*order)).alias("last_event"))
+    offsets = _prefix_before(sums, keys, "bucket", "bucket_sum", "offset").drop("bucket_sum", "last_event")
 
     in_bucket = Window.partitionBy(*kb).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = ev.join(offsets, kb).withColumn("total_score", F.col("offset") + F.sum("score").over(in_bucket))
