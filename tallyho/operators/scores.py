@@ -7,7 +7,7 @@ one huge shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.scalars import format_records, format_zoned_time, LOS_ANGELES
@@ -101,11 +101,22 @@ def events_without_spammers(events: DataFrame, window_ms: int = HOUR_MS, weight:
 
 def clean_totals_from_partials(wut: DataFrame, weight: float = SPAM_WEIGHT) -> DataFrame:
     """Team totals from ``window_start, user, team, total_score`` partial sums,
-    after dropping users flagged in their window."""
-    user_totals = wut.groupBy("window_start", "user").agg(F.sum("total_score").alias("total_score"))
-    flagged = flag_spammers(user_totals, weight).select("window_start", "user")
+    after dropping users flagged in their window.
+
+    Every step reads one shuffle of the partial sums by (window, user): a
+    user's window total is a window sum over that partitioning, and the
+    window's mean user total is its score total divided by its distinct users
+    (one small row per window). Flagged users' rows are then filtered out; no
+    anti-join and no second pass over the events.
+    """
+    per_user = Window.partitionBy("window_start", "user")
+    with_user = wut.withColumn("user_total", F.sum("total_score").over(per_user))
+    means = with_user.groupBy("window_start").agg(
+        (F.sum("total_score").cast("double") / F.countDistinct("user")).alias("mean_total")
+    )
     return (
-        wut.join(flagged, ["window_start", "user"], "left_anti")
+        with_user.join(means, "window_start")
+        .where(F.col("user_total") <= F.lit(float(weight)) * F.col("mean_total"))
         .groupBy("team", "window_start")
         .agg(F.sum("total_score").alias("total_score"))
     )
