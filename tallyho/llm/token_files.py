@@ -15,6 +15,7 @@ writes the files, so tasks may be repeated and any storage it can reach will do.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
@@ -63,12 +64,14 @@ def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 class PieceEncoder:
     """A byte-level tokenizer that encodes each distinct piece of text once.
 
-    Byte-level splitting never joins a visible character with the space after it, so a text
-    may be cut before any single space between visible characters and encoded piece by piece.
+    Byte-level splitting never joins a visible character with the white space after it, nor a
+    letter or digit with the punctuation after it, so a text may be cut there and encoded
+    piece by piece. Words between single spaces are looked up first; new ones are cut finer.
     """
 
     _cut = re.compile(r"(?<=\S) (?=\S)")
     _wide = re.compile(r" \s|\s ")
+    _fine = re.compile(r"(?<=[^\W_])(?=[!-/:-@\[-`{-~])|(?<=\S)(?=\n)")
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -76,24 +79,33 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.opening: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _learn(self, words: list[str]) -> None:
+        cut = [self._fine.split(w) for w in words]
+        new = list({p for parts in cut for p in parts}.difference(self.parts))
+        ids = self.tokenizer.encode_batch(new, add_special_tokens=False)
+        self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, ids))
+        self.words.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in zip(words, cut))
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, "<u4")
         wide = text[0] == " " or text[-1] == " " or self._wide.search(text)
-        head, *pieces = self._cut.split(text) if wide else text.split(" ")
-        if new := set(pieces).difference(self.known):
-            if len(self.known) > REMEMBERED_PIECES:
-                self.known.clear()
-                new = set(pieces)
-            new = list(new)
-            self.known.update(zip(new, self._ids([" " + p for p in new])))
-        return np.frombuffer(self._ids([head])[0] + b"".join(map(self.known.__getitem__, pieces)), "<u4")
+        pieces = self._cut.split(text) if wide else text.split(" ")
+        pieces[1:] = [" " + p for p in pieces[1:]]
+        if len(self.words) > REMEMBERED_PIECES:
+            self.words, self.parts = {}, {}
+        if new := set(pieces).difference(self.words):
+            self._learn(list(new))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), "<u4")
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> PieceEncoder:
+    """The encoder of this Python worker, kept for its later tasks."""
+    return PieceEncoder(path)
 
 
 def _write_blocks(tokenizer_path: str, end_id: int, block_ids: int):
@@ -103,7 +115,7 @@ def _write_blocks(tokenizer_path: str, end_id: int, block_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encoder = TaskContext.get().partitionId(), PieceEncoder(tokenizer_path)
+        part, encoder = TaskContext.get().partitionId(), _encoder(tokenizer_path)
         width = bits_for(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         block = first = held = 0
         doc_ids, ends, packed = [], [], []
