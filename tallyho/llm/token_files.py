@@ -20,6 +20,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,8 @@ from tallyho.sources.tables import read_table
 
 #: Ids from which on a block is closed; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
-#: Pieces of text whose ids a task remembers; it then starts anew.
-REMEMBERED_PIECES = 400_000
+#: Pieces of text whose ids a worker remembers before it lets go of those not met since.
+REMEMBERED_PIECES = 800_000
 
 _BLOCKS = "part int, block bigint, first bigint, doc_ids array<bigint>, ends array<bigint>, width int, packed binary"
 
@@ -79,27 +80,30 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.former: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        cut = [self._fine.split(w) for w in words]
-        new = list({p for parts in cut for p in parts}.difference(self.parts))
-        ids = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.parts.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, ids))
-        self.words.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in zip(words, cut))
+    def _learn(self, pieces: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(pieces, found))
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, "<u4")
         wide = text[0] == " " or text[-1] == " " or self._wide.search(text)
-        pieces = self._cut.split(text) if wide else text.split(" ")
-        pieces[1:] = [" " + p for p in pieces[1:]]
-        if len(self.words) > REMEMBERED_PIECES:
-            self.words, self.parts = {}, {}
-        if new := set(pieces).difference(self.words):
-            self._learn(list(new))
-        return np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), "<u4")
+        words = self._cut.split(text) if wide else text.split(" ")
+        words[1:] = [" " + w for w in words[1:]]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.former, self.known = self.known, {}
+        if new := set(words).difference(self.known):
+            again = new.intersection(self.former)
+            self.known.update((w, self.former[w]) for w in again)
+            new -= again
+            cut = [(w, parts) for w in new if len(parts := self._fine.split(w)) > 1]
+            whole = new.difference([w for w, _ in cut])
+            self._learn(list(whole.union(*(parts for _, parts in cut)).difference(self.known)))
+            self.known.update((w, b"".join([self.known[p] for p in parts])) for w, parts in cut)
+        return np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
 
 
 @functools.lru_cache(maxsize=1)
