@@ -6,23 +6,41 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyho.llm import decontamination, token_files
+from tallyho.llm import decontamination, language_id, mixing, similar_texts, token_files
 from tallyho.session import checkpoint_root
 from tallyho.sources.tables import read_table
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove documents without a recognisable language."""
+    return language_id.with_known_language(docs, language_id.train(docs))
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of similar ones."""
+    return similar_texts.one_of_each_group(docs)
+
+
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that repeat a benchmark passage."""
     return decontamination.without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take each source's documents as often as its target size asks for."""
+    return mixing.mix(docs)
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode what is left into token files; one row per document with its place in them."""
     return token_files.encode_corpus(docs)
 
 
 STAGES = [
+    ("language identification", keep_known_languages),
+    ("similar documents", keep_one_of_similar),
     ("benchmark decontamination", drop_benchmark_copies),
+    ("source mix", mix_sources),
     ("token files", write_tokens),
 ]
 
