@@ -39,7 +39,7 @@ FEW_PAIRS = 100
 
 _NOBODY = np.iinfo(np.int64).min
 _DEALT = pa.schema([("bucket", pa.int64()), ("doc_ids", pa.binary()), ("tokens", pa.binary()), ("n", pa.int64()), ("sizes", pa.binary()), ("shared", pa.binary())])
-_COUNTED = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("shared", pa.int64())])
+_COUNTED = pa.schema([("part", pa.int64()), ("counts", pa.binary())])
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -76,25 +76,42 @@ def _deal(buckets: int, width: int):
     return run
 
 
-def _count(table: pa.Table) -> pa.Table:
-    """How many shingles of a bucket each document shares with another."""
-    out, tokens, owners = [], [], []
-    for row in table.to_pylist():
-        if row["tokens"] is None:
-            out.append([np.frombuffer(row[k], "<i8") for k in ("doc_ids", "sizes", "shared")])
-        else:
-            tokens.append(np.frombuffer(row["tokens"], "<u4"))
-            owners.append(np.frombuffer(pa.decompress(row["doc_ids"], 8 * row["n"], "zstd"), "<i8"))
-    if tokens:
-        tokens, owners = np.concatenate(tokens), np.concatenate(owners)
-        order = np.argsort(tokens)
-        tokens = tokens[order]
-        equal = tokens[1:] == tokens[:-1]
-        shared = np.append(equal, False) | np.append(False, equal)
-        ids, n = np.unique(owners[order][shared], return_counts=True)
-        out.append([ids[ids != _NOBODY], np.zeros((ids != _NOBODY).sum(), np.int64), n[ids != _NOBODY]])
-    columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
-    return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=_COUNTED)
+def _count(parts: int):
+    """How many shingles of a bucket each document shares with another, packed by document part."""
+
+    def run(table: pa.Table) -> pa.Table:
+        out, tokens, owners = [], [], []
+        for row in table.to_pylist():
+            if row["tokens"] is None:
+                out.append(np.stack([np.frombuffer(row[k], "<i8") for k in ("doc_ids", "sizes", "shared")], axis=1))
+            else:
+                tokens.append(np.frombuffer(row["tokens"], "<u4"))
+                owners.append(np.frombuffer(pa.decompress(row["doc_ids"], 8 * row["n"], "zstd"), "<i8"))
+        if tokens:
+            tokens, owners = np.concatenate(tokens), np.concatenate(owners)
+            order = np.argsort(tokens)
+            tokens = tokens[order]
+            equal = tokens[1:] == tokens[:-1]
+            shared = np.append(equal, False) | np.append(False, equal)
+            ids, n = np.unique(owners[order][shared], return_counts=True)
+            out.append(np.stack([ids, np.zeros_like(ids), n], axis=1)[ids != _NOBODY])
+        rows = np.concatenate(out) if out else np.zeros((0, 3), np.int64)
+        part = rows[:, 0] % parts
+        order = np.argsort(part, kind="stable")
+        own, first = np.unique(part[order], return_index=True)
+        packed = [x.astype("<i8").tobytes() for x in np.split(rows[order], first[1:])] if len(own) else []
+        return pa.Table.from_arrays([pa.array(own, pa.int64()), pa.array(packed, pa.binary())], schema=_COUNTED)
+
+    return run
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Sizes and shared shingles of the documents of one part, over all buckets."""
+    rows = np.concatenate([np.frombuffer(c, "<i8") for c in table["counts"].to_pylist()]).reshape(-1, 3)
+    rows = rows[np.argsort(rows[:, 0], kind="stable")]
+    first = np.flatnonzero(np.append(True, np.diff(rows[:, 0]) != 0))
+    sums = np.add.reduceat(rows[:, 1:], first, axis=0)
+    return pa.Table.from_pydict({"doc_id": rows[first, 0], "n_shingles": sums[:, 0], "shared": sums[:, 1]})
 
 
 def _sets(width: int):
@@ -205,9 +222,10 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
     steps = Steps(spark, "similar-texts")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = rows.mapInArrow(_deal(total // bucket_bytes + 1, width), "bucket bigint, doc_ids binary, tokens binary, n bigint, sizes binary, shared binary")
-    counted = dealt.groupBy("bucket").applyInArrow(_count, "doc_id bigint, n bigint, shared bigint")
-    sizes = steps.store(counted.groupBy("doc_id").agg(F.sum("n").alias("n_shingles"), F.sum("shared").alias("shared")))
+    parts = total // bucket_bytes + 1
+    dealt = rows.mapInArrow(_deal(parts, width), "bucket bigint, doc_ids binary, tokens binary, n bigint, sizes binary, shared binary")
+    counted = dealt.groupBy("bucket").applyInArrow(_count(parts), "part bigint, counts binary")
+    sizes = steps.store(counted.groupBy("part").applyInArrow(_add_up, "doc_id bigint, n_shingles bigint, shared bigint"))
     open_ids = sizes.where((F.col("n_shingles") > 0) & (100 * F.col("shared") >= percent * F.col("n_shingles"))).select("doc_id")
     sets = steps.store(rows.join(open_ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, n bigint, digest binary, tokens array<bigint>"))
     classes = steps.store(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
