@@ -24,7 +24,7 @@ WINDOW_WORDS = 13
 BUCKET_BYTES = 12 << 20
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("doc_ids", pa.binary()), ("places", pa.binary()), ("sizes", pa.binary()), ("n_bytes", pa.int64()), ("strings", pa.binary())])
-_COVERED = pa.schema([("doc_id", pa.int64()), ("spans", pa.binary())])
+_COVERED = pa.schema([("part", pa.int64()), ("ranges", pa.binary())])
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,12 +43,15 @@ def _gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return data[np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())]
 
 
-def _by_document(doc_ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """One row of packed (start, end) word ranges for each document."""
+def _merged(doc_ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Rows (document, start, end) in order, overlapping ranges of equal length joined."""
     order = np.lexsort((start, doc_ids))
-    doc_ids, spans = doc_ids[order], np.stack([start[order], end[order]], axis=1).astype("<i8")
-    first = np.flatnonzero(np.append(True, np.diff(doc_ids) != 0)) if len(doc_ids) else np.zeros(0, int)
-    return pa.RecordBatch.from_arrays([pa.array(doc_ids[first], pa.int64()), pa.array([s.tobytes() for s in np.split(spans, first[1:])] if len(first) else [], pa.binary())], schema=_COVERED)
+    doc_ids, start, end = doc_ids[order], start[order], end[order]
+    if not len(doc_ids):
+        return np.zeros((0, 3), "<i8")
+    same = np.diff(doc_ids) == 0
+    first = np.flatnonzero(np.append(True, ~same | (start[1:] > end[:-1])))
+    return np.stack([doc_ids[first], start[first], np.maximum.reduceat(end, first)], axis=1).astype("<i8")
 
 
 def _pack(buckets: int, width: int):
@@ -77,8 +80,8 @@ def _pack(buckets: int, width: int):
             np.minimum.at(smallest, same, owner)
             later = owner > smallest[same]
             if later.any():
-                for doc_id, spans in zip(*_by_document(owner[later], place[later], place[later] + (last - first)[later] + width).columns):
-                    yield {"bucket": doc_id.as_py() % buckets, "doc_ids": np.int64(doc_id.as_py()).tobytes(), "places": spans.as_py(), "n_bytes": 0}
+                ranges = _merged(owner[later], place[later], place[later] + (last - first)[later] + width)
+                yield {"bucket": int(ranges[0, 0]) % buckets, "places": ranges.tobytes(), "n_bytes": 0}
             keep = np.flatnonzero(~later)
             bucket = (mix(least[first[keep]]) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -109,16 +112,16 @@ def _pack(buckets: int, width: int):
     return run
 
 
-def _settle(width: int):
-    """Word ranges of a bucket's windows that an earlier document holds as well."""
+def _settle(width: int, parts: int):
+    """Word ranges of a bucket's windows that an earlier document holds as well, by document part."""
 
     def run(table: pa.Table) -> pa.Table:
         settled, doc_ids, places, keys, checks = [], [], [], [], []
         for row in table.to_pylist():
-            owners = np.frombuffer(row["doc_ids"], "<i8")
             if not row["n_bytes"]:
-                settled.append(pa.RecordBatch.from_pydict({"doc_id": pa.array(owners), "spans": pa.array([row["places"]], pa.binary())}, schema=_COVERED))
+                settled.append(np.frombuffer(row["places"], "<i8").reshape(-1, 3))
                 continue
+            owners = np.frombuffer(row["doc_ids"], "<i8")
             bounds = np.append(0, np.cumsum(np.frombuffer(row["sizes"], "<i8")))
             strings = pa.LargeStringArray.from_buffers(len(owners), pa.py_buffer(bounds.tobytes()), pa.decompress(row["strings"], row["n_bytes"], "zstd"))
             first = np.frombuffer(row["places"], "<i8")
@@ -137,22 +140,38 @@ def _settle(width: int):
             fresh = np.append(True, (np.diff(keys) != 0) | (np.diff(checks) != 0))
             smallest = doc_ids[fresh][np.cumsum(fresh) - 1]
             later = doc_ids > smallest
-            settled.append(_by_document(doc_ids[later], places[later], places[later] + width))
-        return pa.Table.from_batches(settled, schema=_COVERED)
+            settled.append(_merged(doc_ids[later], places[later], places[later] + width))
+        ranges = np.concatenate(settled)
+        part = ranges[:, 0] % parts
+        order = np.argsort(part, kind="stable")
+        own, first = np.unique(part[order], return_index=True)
+        packed = [x.tobytes() for x in np.split(ranges[order], first[1:])] if len(own) else []
+        return pa.Table.from_arrays([pa.array(own, pa.int64()), pa.array(packed, pa.binary())], schema=_COVERED)
 
     return run
 
 
+def _collect(table: pa.Table) -> pa.Table:
+    """One row of packed (start, end) pairs for each document of a part."""
+    ranges = np.concatenate([np.frombuffer(r, "<i8") for r in table["ranges"].to_pylist()]).reshape(-1, 3)
+    ranges = ranges[np.argsort(ranges[:, 0], kind="stable")]
+    first = np.flatnonzero(np.append(True, np.diff(ranges[:, 0]) != 0))
+    spans = [x.tobytes() for x in np.split(ranges[:, 1:], first[1:])]
+    return pa.Table.from_pydict({"doc_id": pa.array(ranges[first, 0], pa.int64()), "spans": pa.array(spans, pa.binary())})
+
+
 def repeated_ranges(docs: DataFrame, width: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """``doc_id, spans``: word ranges also found in a document with a smaller id, some rows each.
+    """``doc_id, spans``: word ranges also found in a document with a smaller id, one row for each such document.
 
     ``spans`` packs (start, end) pairs of 64-bit integers; they may overlap.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = rows.mapInArrow(_pack(total // bucket_bytes + 1, width), "bucket bigint, doc_ids binary, places binary, sizes binary, n_bytes bigint, strings binary")
-    return packed.groupBy("bucket").applyInArrow(_settle(width), "doc_id bigint, spans binary")
+    parts = total // bucket_bytes + 1
+    packed = rows.mapInArrow(_pack(parts, width), "bucket bigint, doc_ids binary, places binary, sizes binary, n_bytes bigint, strings binary")
+    settled = packed.groupBy("bucket").applyInArrow(_settle(width, parts), "part bigint, ranges binary")
+    return settled.groupBy("part").applyInArrow(_collect, "doc_id bigint, spans binary")
 
 
 def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -163,7 +182,7 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS, bucket_bytes: in
     a text of fewer than ``width`` words keeps all. Repeats within one document stay.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = repeated_ranges(rows, width, bucket_bytes).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    spans = repeated_ranges(rows, width, bucket_bytes)
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
     def run(batches):
@@ -173,8 +192,8 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS, bucket_bytes: in
             for i, ranges in enumerate(batch.column(2)):
                 words = data[bounds[i] : bounds[i + 1]].tobytes().split()
                 sizes.append(len(words))
-                if ranges.is_valid and len(ranges):
-                    pairs = np.concatenate([np.frombuffer(r.as_py(), "<i8") for r in ranges]).reshape(-1, 2)
+                if ranges.is_valid:
+                    pairs = np.frombuffer(ranges.as_py(), "<i8").reshape(-1, 2)
                     depth = np.zeros(len(words) + 1, np.int64)
                     np.add.at(depth, pairs[:, 0], 1)
                     np.add.at(depth, pairs[:, 1], -1)
