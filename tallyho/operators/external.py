@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyho.session import ship_package
 
 DEFAULT_WAIT_SECONDS = 3600
-# Longest total argument length accepted for one call.
-MAX_ARGS_CHARS = 131072
 
 _SHIPPED_PROGRAMS: dict[str, set[str]] = {}
 
@@ -65,8 +63,6 @@ def _first_line(path: str) -> str:
 
 def call_program(program: str, value: str, timeout_s: float) -> bytes:
     """Run one call and return the bytes of its result file."""
-    if len(value) > MAX_ARGS_CHARS:
-        raise ExternalProgramError(f"arguments longer than {MAX_ARGS_CHARS} characters")
     work = tempfile.mkdtemp(prefix="call-")
     try:
         result = os.path.join(work, "result")
@@ -74,6 +70,8 @@ def call_program(program: str, value: str, timeout_s: float) -> bytes:
         with open(out_log, "wb") as out, open(err_log, "wb") as err:
             try:
                 proc = subprocess.run([program, result, value], stdout=out, stderr=err, timeout=timeout_s, check=False)
+            except (OSError, ValueError) as exc:  # refused by the system, as for arguments that are too long
+                raise ExternalProgramError(f"{program} could not be started: {exc}") from exc
             except subprocess.TimeoutExpired as exc:
                 raise ExternalProgramError(
                     f"{program} timed out after {timeout_s}s; stdout: {_first_line(out_log)!r}; stderr: {_first_line(err_log)!r}"

@@ -23,6 +23,8 @@ INCIDENT_SCHEMA = StructType(
     [StructField(n, DoubleType() if n in ("X", "Y") else StringType()) for n in INCIDENT_FIELDS]
 )
 
+DECIMAL_NUMBER = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
 # Timestamps in text formats keep microseconds and an explicit offset.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -40,19 +42,22 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType = INCIDENT
     are dropped; a value that does not parse as its type is null. Empty lines
     and lines repeating the header are skipped.
     """
+    numbers = [f.name for f in schema.fields if isinstance(f.dataType, DoubleType)]
+    as_text = StructType([StructField(f.name, StringType()) if f.name in numbers else f for f in schema.fields])
     df = (
-        spark.read.schema(schema)
+        spark.read.schema(as_text)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
         .option("quote", '"')
         .option("escape", '"')
         .csv(path)
     )
-    text_fields = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    text_fields = [f.name for f in as_text.fields if isinstance(f.dataType, StringType)]
     is_header = F.lit(True)
     for name in text_fields:
         is_header = is_header & F.col(name).eqNullSafe(F.lit(name))
-    return df.where(~is_header)
+    # A plain cast would also take NaN, Infinity and the suffixes of literals.
+    return df.where(~is_header).withColumns({n: F.when(F.col(n).rlike(DECIMAL_NUMBER), F.col(n).cast("double")) for n in numbers})
 
 
 def read_json(

@@ -110,15 +110,25 @@ def game_stats_job(
     return started
 
 
+#: With several stateful operators allowed, late rows are dropped a batch later than due.
+_SEVERAL_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
 def _clean_team_query(events, table_prefix, checkpoint_dir, fixed_window_minutes, trigger):
-    return sink.start(
-        leaderboard.clean_team_partials(events, fixed_window_minutes),
-        f"{table_prefix}_team",
-        f"{checkpoint_dir}/team",
-        "append",
-        trigger,
-        transform=leaderboard.clean_team_batch(),
-    )
+    conf = events.sparkSession.conf
+    before = conf.get(_SEVERAL_STATEFUL)
+    conf.set(_SEVERAL_STATEFUL, "false")  # this query has one; it keeps the setting it starts with
+    try:
+        return sink.start(
+            leaderboard.clean_team_partials(events, fixed_window_minutes),
+            f"{table_prefix}_team",
+            f"{checkpoint_dir}/team",
+            "append",
+            trigger,
+            transform=leaderboard.clean_team_batch(),
+        )
+    finally:
+        conf.set(_SEVERAL_STATEFUL, before)
 
 
 def team_milestones_job(

@@ -65,7 +65,7 @@ def test_known_cases(spark):
     lots = [(1, 30), (2, 30), (3, 30), (4, 30), (5, 30), (6, 30), (7, 30)]
     bids = [
         (1, 1, "1", 30, 1),
-        (2, 1, "1", 30, 1), (2, 2, "2", 50, 1), (2, 3, "1", 80, 2), (2, 4, "3", 90, 1),
+        (2, 1, "p", 35, 1), (2, 2, "q", 42, 1), (2, 3, "r", 57, 2), (2, 4, "q", 88, 2),
         (3, 1, "a", 10, 1), (3, 2, "b", 30, 1),
         (4, 1, "a", 40, 1), (4, 2, "b", 90, 1), (4, 3, "b", 90, -1), (4, 4, "c", 50, 1),
         (5, 1, "a", 40, 1), (5, 2, "b", 90, 1), (5, 3, "a", 40, -1),
@@ -73,7 +73,7 @@ def test_known_cases(spark):
     ]
     _, _, settled = _run(spark, lots, bids)
     assert settled[1][1:] == ("1", 30, 1, 1)
-    assert settled[2][1:3] == ("3", 80) and settled[2][3] == 3
+    assert settled[2][1:3] == ("q", 57) and settled[2][3] == 3
     assert settled[3][1:3] == ("b", 30)
     assert settled[4][1:3] == ("c", 40)
     assert settled[5][1:3] == ("b", 40)
