@@ -30,8 +30,6 @@ ROUNDS = 8
 #: Largest effect of one word, so that one odd name does not prove a language.
 WORD_EVIDENCE = 12.0
 UNDETERMINED = "und"
-#: A document is rejected if no language has this share of its words.
-LEAST_SHARE = 0.4
 
 _PIECE = 1 << 19
 _FOLD = np.zeros(256, np.uint32)
@@ -169,15 +167,15 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     return rows.mapInArrow(run, rows.drop("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_SHARE) -> DataFrame:
-    """The documents, all columns as they are, in which one language has ``least_share`` of the words."""
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents, all columns as they are, whose language can be told."""
     ship_package(docs.sparkSession)
     shared, text_at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def run(batches):
         for batch in batches:
-            langs, scores = predict_column(batch.column(text_at), shared.value)
-            yield batch.filter(pa.array((langs != UNDETERMINED) & (scores >= least_share)))
+            langs, _ = predict_column(batch.column(text_at), shared.value)
+            yield batch.filter(pa.array(langs != UNDETERMINED))
 
     return docs.mapInArrow(run, docs.schema)
 
