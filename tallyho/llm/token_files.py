@@ -96,9 +96,9 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED_PIECES:
             self.former, self.known = self.known, {}
         if new := set(words).difference(self.known):
-            again = new.intersection(self.former)
+            again = [w for w in new if w in self.former]
             self.known.update((w, self.former[w]) for w in again)
-            new -= again
+            new.difference_update(again)
             cut = [(w, parts) for w in new if len(parts := self._fine.split(w)) > 1]
             whole = new.difference([w for w, _ in cut])
             self._learn(list(whole.union(*(parts for _, parts in cut)).difference(self.known)))
