@@ -12,12 +12,15 @@ shingles of a candidate.
 3. Of each short list, the most typical set is compared with the others. Linked sets are
    joined to groups, and a list whose sets all belong to one group is done. Copies of one text so
    cost one comparison each instead of one per pair. As soon as the pairs left between groups are
-   few, all of them are compared, so no link between groups is missed.
+   few, all of them are compared, so no link between groups is missed. Pairs are left out early
+   where places in the lists or parity sketches prove that too few shingles can be shared.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import operator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,9 @@ LEAST_PERCENT = 75
 BUCKET_BYTES = 16 << 20
 #: Pairs per list entry that are few enough to compare all.
 FEW_PAIRS = 100
+#: Columns of a parity sketch: bit ``k`` tells whether an odd number of shingles fall on ``k``.
+#: Two sketches never differ in more bits than their sets differ in shingles.
+SKETCH = ["odd_0", "odd_1", "odd_2", "odd_3"]
 
 _NOBODY = np.iinfo(np.int64).min
 _DEALT = pa.schema([("bucket", pa.int64()), ("doc_ids", pa.binary()), ("tokens", pa.binary()), ("n", pa.int64()), ("sizes", pa.binary()), ("shared", pa.binary())])
@@ -115,16 +121,19 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 
 def _sets(width: int):
-    """Sorted shingles of each document and a digest of them."""
+    """Sorted shingles of each document, a digest and a parity sketch of them."""
+    bits = np.uint64(64 * len(SKETCH))
 
     def run(batches):
         for batch in batches:
             for words in words_of(batch.column(1), FOLDED):
                 tokens = [s.view(np.int64) for s in shingle_sets(words, width)]
                 digests = [hashlib.blake2b(t.tobytes(), digest_size=16).digest() for t in tokens]
+                odd = np.stack([np.bincount((t.view(np.uint64) % bits).astype(np.int64), minlength=int(bits)) & 1 for t in tokens])
+                sketches = np.packbits(odd.astype(np.uint8), axis=1).view("<i8")
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(words.row, len(tokens)), pa.array([len(t) for t in tokens], pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))],
-                    names=["doc_id", "n", "digest", "tokens"],
+                    [batch.column(0).slice(words.row, len(tokens)), pa.array([len(t) for t in tokens], pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.list_(pa.int64())), *map(pa.array, sketches.T)],
+                    names=["doc_id", "n", "digest", "tokens", *SKETCH],
                 )
 
     return run
@@ -147,19 +156,26 @@ def _probe(percent: int):
 
 
 def _short_lists(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    """Entries ``token, id, n, shared, place`` of each set in its shortest lists, shortest first."""
+    """Entries ``token, id, n, shared, place`` and sketch of each set in its shortest lists, shortest first."""
     entries = sets.select("id", "n", F.explode("tokens").alias("token"))
     lists = entries.groupBy("token").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     entries = entries.join(lists, "token")
     own = Window.partitionBy("id")
     entries = entries.withColumn("shared", F.count(F.lit(1)).over(own)).withColumn("place", F.row_number().over(own.orderBy("length", "token")))
     needed = F.ceil(F.col("n") * percent / 100)
-    return steps.store(entries.where(F.col("place") <= F.col("shared") - needed + 1).select("token", "id", "n", "shared", "place"))
+    entries = entries.where(F.col("place") <= F.col("shared") - needed + 1).select("token", "id", "n", "shared", "place")
+    return steps.store(entries.join(sets.select("id", *SKETCH), "id"))
 
 
-def _possible(shared, n_x, n_y, percent: int):
-    """Whether sets of these sizes, of which one has ``shared`` shingles in lists, may link."""
-    return (100 + percent) * shared >= percent * (n_x + n_y)
+def _possible(percent: int):
+    """Whether sets ``x`` and ``y`` may link if this list is the first that holds both.
+
+    Lists have one order for all sets, so every linked pair passes in the first list they share.
+    """
+    n = F.col("x.n") + F.col("y.n")
+    left = F.least(F.col("x.shared") - F.col("x.place"), F.col("y.shared") - F.col("y.place")) + 1
+    differ = functools.reduce(operator.add, [F.bit_count(F.col(f"x.{k}").bitwiseXOR(F.col(f"y.{k}"))) for k in SKETCH])
+    return ((100 + percent) * left >= percent * n) & ((100 + percent) * differ <= (100 - percent) * n)
 
 
 def _between_groups(entries: DataFrame, percent: int) -> DataFrame:
@@ -195,7 +211,7 @@ def _links(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
             typical = Window.partitionBy("token").orderBy((F.col("n") / F.col("shared")), "id")
             partners = steps.store(entries.withColumn("rank", F.row_number().over(typical)).where(F.col("rank") <= leaders).drop("rank"))
         x, y = entries.alias("x"), partners.alias("y")
-        met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") < F.col("y.group") if few else F.col("x.group") != F.col("y.group")) & _possible(F.least("x.shared", "y.shared"), F.col("x.n"), F.col("y.n"), percent))
+        met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") < F.col("y.group") if few else F.col("x.group") != F.col("y.group")) & _possible(percent))
         pairs = met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
         for side in ("a", "b"):
             pairs = pairs.join(tokens.select(F.col("id").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
@@ -227,9 +243,9 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
     counted = dealt.groupBy("bucket").applyInArrow(_count(parts), "part bigint, counts binary")
     sizes = steps.store(counted.groupBy("part").applyInArrow(_add_up, "doc_id bigint, n_shingles bigint, shared bigint"))
     open_ids = sizes.where((F.col("n_shingles") > 0) & (100 * F.col("shared") >= percent * F.col("n_shingles"))).select("doc_id")
-    sets = steps.store(rows.join(open_ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, n bigint, digest binary, tokens array<bigint>"))
+    sets = steps.store(rows.join(open_ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, n bigint, digest binary, tokens array<bigint>, " + ", ".join(f"{k} bigint" for k in SKETCH)))
     classes = steps.store(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
-    distinct = steps.store(sets.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "tokens"))
+    distinct = steps.store(sets.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "tokens", *SKETCH))
     grouped = components(_links(distinct, percent, steps), steps)
     members = sets.select("doc_id", "digest").join(classes, "digest").join(grouped, "id", "left").select("doc_id", F.coalesce("component_id", "id").alias("component_id"))
     return sizes.join(members, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
