@@ -157,14 +157,13 @@ def _probe(percent: int):
 
 def _short_lists(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """Entries ``token, id, n, shared, place`` and sketch of each set in its shortest lists, shortest first."""
-    entries = sets.select("id", "n", F.explode("tokens").alias("token"))
+    entries = sets.select("id", F.explode("tokens").alias("token"))
     lists = entries.groupBy("token").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     entries = entries.join(lists, "token")
     own = Window.partitionBy("id")
     entries = entries.withColumn("shared", F.count(F.lit(1)).over(own)).withColumn("place", F.row_number().over(own.orderBy("length", "token")))
-    needed = F.ceil(F.col("n") * percent / 100)
-    entries = entries.where(F.col("place") <= F.col("shared") - needed + 1).select("token", "id", "n", "shared", "place")
-    return steps.store(entries.join(sets.select("id", *SKETCH), "id"))
+    entries = entries.drop("length").join(sets.select("id", "n", *SKETCH), "id")
+    return steps.store(entries.where(F.col("place") <= F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1))
 
 
 def _possible(percent: int):
@@ -212,9 +211,11 @@ def _links(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
             partners = steps.store(entries.withColumn("rank", F.row_number().over(typical)).where(F.col("rank") <= leaders).drop("rank"))
         x, y = entries.alias("x"), partners.alias("y")
         met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") < F.col("y.group") if few else F.col("x.group") != F.col("y.group")) & _possible(percent))
-        pairs = met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        pairs = steps.store(met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        some = steps.store(tokens.join(steps.store(paired), "id", "left_semi"))
         for side in ("a", "b"):
-            pairs = pairs.join(tokens.select(F.col("id").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
+            pairs = pairs.join(some.select(F.col("id").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
         found = steps.store(pairs.select("a", "b", "tokens_a", "tokens_b").mapInArrow(_probe(percent), "a bigint, b bigint"))
         links = links.unionByName(found)
         if not few:
