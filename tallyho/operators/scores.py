@@ -7,7 +7,7 @@ one huge shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.scalars import format_records, format_zoned_time, LOS_ANGELES
@@ -51,18 +51,17 @@ def windowed_team_totals(events: DataFrame, window_ms: int = HOUR_MS, zone: str
     return totals.select("team", "window_start", format_zoned_time("window_start", zone).alias("window_label"), "total_score")
 
 
-def spammy_users(events: DataFrame, weight: float = SPAM_WEIGHT) -> DataFrame:
+def spammy_users(events: DataFrame, weight: float = SPAM_WEIGHT, observation: Observation | None = None) -> DataFrame:
     """Users whose all-time total is strictly above ``weight`` x the mean user total.
 
     The mean is a scalar subquery over the per-user totals (spammers included);
-    Spark evaluates it once and filters the totals in place, with no join.
+    Spark evaluates it once and filters the totals in place, with no join. With an
+    ``observation``, the rows returned are counted as ``flagged_users``.
     """
     totals = sum_scores_by_key(events, "user")
     mean_total = totals.select(F.avg(F.col("total_score").cast("double"))).scalar()
-    return (
-        totals.withColumn("mean_total", mean_total)
-        .where(F.col("total_score") > F.lit(float(weight)) * F.col("mean_total"))
-    )
+    flagged = totals.withColumn("mean_total", mean_total).where(F.col("total_score") > F.lit(float(weight)) * F.col("mean_total"))
+    return flagged if observation is None else flagged.observe(observation, F.count(F.lit(1)).alias("flagged_users"))
 
 
 def _user_window_totals(events: DataFrame, window_ms: int) -> DataFrame:
@@ -92,6 +91,34 @@ def spammy_users_per_window(events: DataFrame, window_ms: int = HOUR_MS, weight:
     return flag_spammers(_user_window_totals(events, window_ms), weight)
 
 
+def flagged_user_counts(events: DataFrame, window_ms: int = HOUR_MS, weight: float = SPAM_WEIGHT) -> DataFrame:
+    """``window_start, users, mean_total, flagged_users`` for every window with an event."""
+    totals = _user_window_totals(events, window_ms)
+    means = totals.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("users"), F.avg(F.col("total_score").cast("double")).alias("mean_total")
+    )
+    is_flagged = F.col("total_score") > F.lit(float(weight)) * F.col("mean_total")
+    return totals.join(means, "window_start").groupBy("window_start", "users", "mean_total").agg(F.count_if(is_flagged).alias("flagged_users"))
+
+
+def league_table(team_totals: DataFrame) -> DataFrame:
+    """``window_start, team, hour_score, season_score, place``: standings after every window.
+
+    ``team_totals`` has one row per team and window (``team, window_start, total_score``). A team
+    is listed from its first window on, with 0 in windows where it has no row. Equal teams share
+    a place. The distinct windows travel as one array, a few bytes per hour of play.
+    """
+    windows = team_totals.select(F.sort_array(F.collect_set("window_start"))).scalar()
+    first = team_totals.groupBy("team").agg(F.min("window_start").alias("first"))
+    listed = first.withColumn("windows", windows).select("team", F.explode(F.filter("windows", lambda w: w >= F.col("first"))).alias("window_start"))
+    so_far = Window.partitionBy("team").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    scored = listed.join(team_totals, ["team", "window_start"], "left").select(
+        "window_start", "team", F.coalesce("total_score", F.lit(0)).cast("bigint").alias("hour_score")
+    )
+    standing = Window.partitionBy("window_start").orderBy(F.col("season_score").desc())
+    return scored.withColumn("season_score", F.sum("hour_score").over(so_far)).withColumn("place", F.rank().over(standing).cast("bigint"))
+
+
 def events_without_spammers(events: DataFrame, window_ms: int = HOUR_MS, weight: float = SPAM_WEIGHT) -> DataFrame:
     """Events whose (window, user) is not flagged; a flag holds for its own window only."""
     windowed = events.withColumn("window_start", window_start_column(window_ms))

@@ -4,11 +4,10 @@ A session is a run of one user's events where each event is less than ``gap``
 after the previous one; it spans ``[first event, last event + gap)``.
 
 Sessionizing is sequential per user, and one robot user may own a large share
-of all events. So the work is split: sessions are first built inside
-``(user, time slice)`` groups (many small sorted groups, spread over all
-tasks), then adjacent pieces are stitched across slice borders. Sessions of one
-user are at least ``gap`` apart, so the stitching step sees at most
-``span / gap + slices`` rows per user however many events there are.
+of all events. So time is cut into slots as long as ``gap``. Events in one slot
+are less than ``gap`` apart and share a session, so a slot is summed up by its
+first and last event before anything is shuffled. Slots are then stitched to
+sessions: at most ``span / gap`` rows per user however many events there are.
 """
 
 from __future__ import annotations
@@ -20,22 +19,18 @@ from tallyho.functions.scalars import window_start_of
 
 MINUTE_MS = 60_000
 SESSION_GAP_MS = 5 * MINUTE_MS
-SLICE_MS = 60 * MINUTE_MS
 
 
-def user_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, slice_ms: int = SLICE_MS) -> DataFrame:
+def user_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """``user, session_start, session_end, events, duration_minutes``.
 
     Events exactly ``gap`` apart start a new session; equal times share one.
     ``duration_minutes`` is ``(end - start)`` floored to whole minutes.
     """
     gap_ms = int(gap_ms)
-    t = F.unix_millis(F.col("event_time"))
-    ev = events.select("user", "event_time", t.alias("t"), F.floor(t / F.lit(int(slice_ms))).alias("slice"))
-    # Spark merges events whose windows touch; a gap one microsecond short keeps
-    # events exactly ``gap`` apart in separate sessions.
-    gap_text = f"{gap_ms * 1000 - 1} microseconds"
-    pieces = ev.groupBy("user", "slice", F.session_window("event_time", gap_text)).agg(
+    ev = events.select("user", F.unix_millis(F.col("event_time")).alias("t"))
+    slot = F.col("t") - F.pmod(F.col("t"), F.lit(gap_ms))
+    pieces = ev.groupBy("user", slot.alias("slot")).agg(
         F.min("t").alias("first_ms"), F.max("t").alias("last_ms"), F.count(F.lit(1)).alias("events")
     )
     by_user = Window.partitionBy("user").orderBy("first_ms", "last_ms")

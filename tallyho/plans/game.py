@@ -86,6 +86,16 @@ def spammy_users_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.spammy_users_per_window(game_events(spark, tables_dir, carry=()))
 
 
+def flagged_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users play in each hour, and how many of them are flagged as spammers."""
+    return scores.flagged_user_counts(game_events(spark, tables_dir, carry=()))
+
+
+def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams ranked after every hour by their total so far, without spammers' events."""
+    return scores.league_table(hourly_clean_team_scores(spark, tables_dir))
+
+
 def events_without_spammers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.events_without_spammers(game_events(spark, tables_dir)).select(
         "message_id", "user", "team", "score", "window_start"

@@ -180,3 +180,23 @@ SELECT "user", count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events,
 FROM sessions GROUP BY "user"
 """
 )
+
+FLAGGED_USER_COUNTS_SQL = (
+    "WITH " + VALID_EVENTS_CTE + _WINDOW_FLAGS_CTE + """
+, totals AS (SELECT window_start, "user", sum(score) AS total FROM we GROUP BY ALL)
+SELECT window_start, count(*) AS users, avg(CAST(total AS DOUBLE)) AS mean_total,
+       (SELECT count(*) FROM flagged f WHERE f.window_start = t.window_start) AS flagged_users
+FROM totals t GROUP BY window_start
+"""
+)
+
+LEAGUE_TABLE_SQL = (
+    "WITH clean AS (" + HOURLY_CLEAN_TEAM_TOTALS_SQL + """)
+, listed AS (
+  SELECT h.window_start, c.team, CAST(sum(c.total_score) AS BIGINT) AS season_score,
+         CAST(coalesce(sum(c.total_score) FILTER (c.window_start = h.window_start), 0) AS BIGINT) AS hour_score
+  FROM (SELECT DISTINCT window_start FROM clean) h JOIN clean c ON c.window_start <= h.window_start
+  GROUP BY h.window_start, c.team)
+SELECT *, rank() OVER (PARTITION BY window_start ORDER BY season_score DESC) AS place FROM listed
+"""
+)

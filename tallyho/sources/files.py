@@ -7,9 +7,9 @@ column types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, NumericType, StringType, StructField, StructType, VariantType
 
 from tallyho.functions.scalars import java_trim
 
@@ -63,7 +63,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType = INCIDENT
 def read_json(
     spark: SparkSession, path: str, schema: StructType = INCIDENT_SCHEMA, observation: Observation | None = None
 ) -> DataFrame:
-    """JSON-lines files with a declared schema.
+    """JSON-lines files with a declared schema of plain (not nested) types.
 
     Fields are taken by exact key; a missing key, JSON null or a value of the
     wrong type gives null while the rest of the record is kept. Blank lines give
@@ -71,11 +71,25 @@ def read_json(
     counted (``bad_lines``) through the optional ``observation``.
     """
     lines = spark.read.text(path).where(java_trim(F.col("value")) != F.lit(""))
-    is_object = F.get_json_object(F.col("value"), "$").isNotNull() & java_trim(F.col("value")).startswith("{")
+    # Within a list, anything after the object is an error or a second element.
+    typeless = StructType([StructField(f.name, VariantType()) for f in schema.fields])
+    listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), ArrayType(typeless), {"allowNonNumericNumbers": "false"})
+    lines = lines.select("value", listed.alias("listed"))
+    is_object = java_trim(F.col("value")).startswith("{") & java_trim(F.col("value")).endswith("}") & F.coalesce(F.size("listed") == 1, F.lit(False))
     if observation is not None:
         lines = lines.observe(observation, F.count_if(~is_object).alias("bad_lines"))
-    parsed = lines.where(is_object).select(F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"}).alias("r"))
-    return parsed.select("r.*")
+    record = lines.where(is_object).select(F.get("listed", F.lit(0)).alias("r"))
+    return record.select([_json_value(F.col("r").getField(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _json_value(value: Column, data_type: DataType) -> Column:
+    """A JSON value as ``data_type``; null where it was written as another type, such as a number in quotes."""
+    found = F.schema_of_variant(value)
+    if isinstance(data_type, NumericType):
+        fits = ~found.isin("STRING", "BOOLEAN")
+    else:
+        fits = found == ("BOOLEAN" if isinstance(data_type, BooleanType) else "STRING")
+    return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -122,17 +122,24 @@ def test_session_lengths_and_window_means(spark):
     base = dt.datetime(2026, 1, 1, tzinfo=UTC)
     rows = [("a", 1500), ("b", 0), ("b", 300), ("c", 0), ("c", 200), ("c", 200)]
     df = spark.createDataFrame([(u, base + dt.timedelta(seconds=s)) for u, s in rows], "user string, event_time timestamp")
-    got = sorted((r.user, r.duration_minutes, r.events) for r in sessions.user_sessions(df, slice_ms=600_000).collect())
+    got = sorted((r.user, r.duration_minutes, r.events) for r in sessions.user_sessions(df).collect())
     assert got == [("a", 5, 1), ("b", 5, 1), ("b", 5, 1), ("c", 8, 3)]
     means = sessions.mean_session_duration(sessions.user_sessions(df)).collect()
     assert len(means) == 1 and means[0].mean_duration == pytest.approx(5.75) and means[0].sessions == 4
 
 
-def test_sessions_stitch_across_slices(spark):
+def test_flagged_users_are_counted(spark):
+    df = spark.createDataFrame([("bot", 90), ("bot", 10), ("a", 1), ("b", 2), ("c", 3)], "user string, score int")
+    seen = Observation("flagged")
+    assert [r.user for r in scores.spammy_users(df, observation=seen).collect()] == ["bot"]
+    assert seen.get["flagged_users"] == 1
+
+
+def test_sessions_stitch_across_slots(spark):
     base = dt.datetime(2026, 1, 1, tzinfo=UTC)
-    # One user active every 4 minutes for 3 hours: a single session across many slices.
+    # One user active every 4 minutes for 3 hours: a single session across many slots.
     df = spark.createDataFrame([("u", base + dt.timedelta(minutes=4 * i)) for i in range(46)], "user string, event_time timestamp")
-    got = sessions.user_sessions(df, slice_ms=600_000).collect()
+    got = sessions.user_sessions(df).collect()
     assert len(got) == 1 and got[0].events == 46 and got[0].duration_minutes == 4 * 45 + 5
 
 

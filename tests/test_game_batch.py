@@ -18,6 +18,8 @@ CASES = [
     (game.spammy_users_per_window, game_sql.SPAMMY_USERS_PER_WINDOW_SQL),
     (game.events_without_spammers, game_sql.EVENTS_WITHOUT_SPAMMERS_SQL),
     (game.hourly_clean_team_scores, game_sql.HOURLY_CLEAN_TEAM_TOTALS_SQL),
+    (game.flagged_user_counts, game_sql.FLAGGED_USER_COUNTS_SQL),
+    (game.league_table, game_sql.LEAGUE_TABLE_SQL),
     (game.user_sessions, game_sql.USER_SESSIONS_SQL),
     (game.mean_session_duration, game_sql.MEAN_SESSION_DURATION_SQL),
     (game.user_session_summary, game_sql.USER_SESSION_SUMMARY_SQL),

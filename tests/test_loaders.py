@@ -111,6 +111,29 @@ def test_json_rules(spark):
     assert bad.get["bad_lines"] == 1
 
 
+def test_json_wrong_types_and_incomplete_objects(spark):
+    d = tempfile.mkdtemp(prefix="json-")
+    # Deliberately malformed lines, made up for this test.
+    _write(
+        d,
+        "a.json",
+        [
+            '{"incidentnum": 2, "category": "number as text", "X": true}',
+            '{"incidentnum": "b", "category": {"k": 1}, "X": "NaN", "Y": 1.5e3}',
+            '{"incidentnum": "c"} trailing',
+            '{"incidentnum": "d"}{"incidentnum": "e"}',
+            '{"incidentnum": "f"},{"incidentnum": "g"}',
+            '{"incidentnum": "h", "X": NaN}',
+            "[1]",
+            "{}",
+        ],
+    )
+    bad = Observation("malformed")
+    got = files.read_json(spark, d, observation=bad).select("incidentnum", "category", "X", "Y").collect()
+    assert [tuple(r) for r in got] == [(None, "number as text", None, None), ("b", None, None, 1500.0), (None, None, None, None)]
+    assert bad.get["bad_lines"] == 5
+
+
 def test_by_format_round_trip(spark, data_root, tmp_path):
     lots = spark.read.parquet(f"{data_root}/sf0.001/auction_lots.parquet")
     schema = lots.schema
