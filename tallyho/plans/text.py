@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.operators import text, udfs
@@ -106,6 +106,24 @@ def filtered_word_count_job(
     return kept, counters
 
 
+def numbered_lines(spark: SparkSession, input_path: str) -> DataFrame:
+    """``path, line_no, value`` of text files, with lines counted from 1 in each file.
+
+    Files are read in parallel splits. Row ids give a line's place in its split, and the
+    lines of the splits before it, one row per split, are added.
+    """
+    lines = spark.read.text(input_path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        "value",
+    )
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("path", "split").agg(F.min("row_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    splits = splits.select("path", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(splits, ["path", "split"]).select("path", (F.col("row_id") + F.col("shift")).alias("line_no"), "value")
+
+
 def windowed_word_count_job(
     spark: SparkSession,
     input_path: str,
@@ -117,14 +135,9 @@ def windowed_word_count_job(
 ) -> None:
     """Word counts per window of spread line times, one file set per window.
 
-    Files are read in parallel splits, where a line's number inside its file is
-    not known; each line is keyed instead by its file and its row id within the
-    split, which a retried task reproduces, so retries give the same times.
+    A line's time follows from its file and its number in it, however the files are split.
     """
-    lines = spark.read.text(input_path).select(
-        F.input_file_name().alias("path"), F.monotonically_increasing_id().alias("line_no"), "value"
-    )
-    counts = text.windowed_word_count(lines, window_minutes * 60_000, lo, span_minutes * 60_000)
+    counts = text.windowed_word_count(numbered_lines(spark, input_path), window_minutes * 60_000, lo, span_minutes * 60_000)
     out = counts.select(
         "window_start",
         (F.col("window_start") + F.expr(f"make_dt_interval(0, 0, {int(window_minutes)}, 0)")).alias("window_end"),

@@ -83,3 +83,16 @@ def test_settle_auctions_job(spark, tmp_path, sf_small):
     )
     assert unknown["unknown_auction_calls"] >= 0
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf_small}/auction_lots.parquet").count()
+
+
+@pytest.mark.parametrize("split_bytes", [100, 1 << 27])
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
+    for name, n in (("a", 60), ("b", 7)):
+        (tmp_path / f"{name}.txt").write_text("".join(f"line {k + 1}\n" for k in range(n)))
+    former = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = text.numbered_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", former)
+    assert len(rows) == 67 and all(r.value == f"line {r.line_no}" for r in rows)
