@@ -56,20 +56,20 @@ def _replay_sorted(batches):
     The calls stream through in Arrow batches; only the current auction's book
     (its standing buyers) is held, and it carries over batch borders.
     """
-    current, reserve, book = None, 0, {}
+    current, reserve, book, m = None, 0, {}, None
     for pdf in batches:
         outcomes, before, after = [], [], []
         for auction, buyer, price, time, r in zip(
             pdf["auction_id"], pdf["buyer_id"], pdf["price"], pdf["time"], pdf["reserve_price"]
         ):
             if auction != current:
-                current, reserve, book = auction, int(r), {}
-            m = max(book.values()) if book else None
+                current, reserve, book, m = auction, int(r), {}, None
+            before.append(m)
             if buyer is None or pd.isna(buyer) or pd.isna(price):
                 outcome = "rejected"
             elif not book:
                 if int(price) >= reserve:
-                    book[buyer] = int(price)
+                    m = book[buyer] = int(price)
                     outcome = "accepted"
                 else:
                     outcome = "rejected"
@@ -77,16 +77,16 @@ def _replay_sorted(batches):
                 outcome = "rejected"
             elif int(time) == -1:
                 if buyer in book:
-                    del book[buyer]
+                    if book.pop(buyer) == m:  # only a leader who leaves lowers the maximum
+                        m = max(book.values(), default=None)
                     outcome = "withdrawn"
                 else:
                     outcome = "ignored"
             else:
-                book[buyer] = int(price)
+                m = book[buyer] = int(price)
                 outcome = "accepted"
             outcomes.append(outcome)
-            before.append(m)
-            after.append(max(book.values()) if book else None)
+            after.append(m)
         yield pd.DataFrame(
             {
                 "auction_id": pdf["auction_id"],
