@@ -25,7 +25,7 @@ of any other buyer, their own price when alone, or the reserve with no buyer.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyho.session import ship_package
@@ -134,47 +134,75 @@ def withdrawal_effects(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def standing_bids(outcomes: DataFrame) -> DataFrame:
-    """Final book: ``auction_id, buyer_id, price, entered_seq, last_seq, held_bids``.
+def buyer_books(outcomes: DataFrame) -> DataFrame:
+    """Every buyer's part in an auction: ``auction_id, buyer_id, calls, held_bids`` and, for
+    a standing bid, ``price, entered_seq, last_seq`` (null for buyers who hold nothing).
 
     A buyer's current stay is made of their accepted calls after their last
-    withdrawal; the standing price is the last (also the highest) of them.
+    withdrawal; the standing price is the last (also the highest) of them. Calls
+    without a buyer form one row with a null ``buyer_id``.
     """
     per_buyer = Window.partitionBy("auction_id", "buyer_id")
     last_out = F.max(F.when(F.col("outcome") == "withdrawn", F.col("seq"))).over(per_buyer)
-    held = (
-        outcomes.where(F.col("outcome").isin("accepted", "withdrawn"))
-        .withColumn("_left_at", last_out)
-        .where((F.col("outcome") == "accepted") & (F.col("_left_at").isNull() | (F.col("seq") > F.col("_left_at"))))
-    )
-    return held.groupBy("auction_id", "buyer_id").agg(
-        F.max_by("price", "seq").alias("price"),
-        F.min("seq").alias("entered_seq"),
-        F.max("seq").alias("last_seq"),
-        F.count(F.lit(1)).alias("held_bids"),
+    held = (F.col("outcome") == "accepted") & (F.col("_left_at").isNull() | (F.col("seq") > F.col("_left_at")))
+    return outcomes.withColumn("_left_at", last_out).groupBy("auction_id", "buyer_id").agg(
+        F.max(F.when(held, F.col("price"))).alias("price"),
+        F.min(F.when(held, F.col("seq"))).alias("entered_seq"),
+        F.max(F.when(held, F.col("seq"))).alias("last_seq"),
+        F.count_if(held).alias("held_bids"),
+        F.count(F.lit(1)).alias("calls"),
     )
 
 
-def settle(lots: DataFrame, standing: DataFrame) -> DataFrame:
-    """``auction_id, reserve_price, winner, winning_price, buyers, accepted_bids`` for every lot.
+def standing_bids(books: DataFrame) -> DataFrame:
+    """Final book: ``auction_id, buyer_id, price, entered_seq, last_seq`` of the buyers who hold a bid."""
+    return books.where(F.col("held_bids") > 0).select("auction_id", "buyer_id", "price", "entered_seq", "last_seq")
+
+
+def _best_first() -> WindowSpec:
+    """Buyers of an auction by standing price, ties by entry; those who hold nothing come last."""
+    return Window.partitionBy("auction_id").orderBy(F.col("price").desc_nulls_last(), F.col("entered_seq").asc_nulls_last())
 
-    Standing bids are ranked inside each auction (already partitioned by
+
+def settle(lots: DataFrame, books: DataFrame) -> DataFrame:
+    """``auction_id, reserve_price, winner, winning_price, buyers, accepted_bids, calls`` for every lot.
+
+    Buyers are ranked inside each auction (already partitioned by
     ``auction_id``); one aggregate then reads the top two and the book size.
     """
-    rank = F.row_number().over(Window.partitionBy("auction_id").orderBy(F.col("price").desc(), F.col("entered_seq").asc()))
-    ranked = standing.withColumn("rn", rank)
+    ranked = books.withColumn("rn", F.row_number().over(_best_first()))
     top = ranked.groupBy("auction_id").agg(
-        F.max(F.when(F.col("rn") == 1, F.col("buyer_id"))).alias("winner"),
+        F.max(F.when((F.col("rn") == 1) & F.col("price").isNotNull(), F.col("buyer_id"))).alias("winner"),
         F.max(F.when(F.col("rn") == 1, F.col("price"))).alias("first_price"),
         F.max(F.when(F.col("rn") == 2, F.col("price"))).alias("second_price"),
-        F.count(F.lit(1)).alias("buyers"),
+        F.count("price").alias("buyers"),
         F.sum("held_bids").alias("accepted_bids"),
+        F.sum("calls").alias("calls"),
     )
     return lots.select("auction_id", "reserve_price").join(top, "auction_id", "left").select(
         "auction_id",
         "reserve_price",
         "winner",
         F.coalesce("second_price", "first_price", "reserve_price").cast("int").alias("winning_price"),
-        F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
-        F.coalesce("accepted_bids", F.lit(0)).cast("bigint").alias("accepted_bids"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("buyers", "accepted_bids", "calls")],
+    )
+
+
+def buyer_statements(books: DataFrame) -> DataFrame:
+    """``buyer_id, auctions, standing, won, amount_due``: auctions joined, still held, won, and what they cost.
+
+    The next buyer in an auction's ranking sets the winner's price, so one pass over the
+    ranked buyers settles every auction before buyers are summed up.
+    """
+    order = _best_first()
+    ranked = books.where(F.col("buyer_id").isNotNull()).withColumns(
+        {"rn": F.row_number().over(order), "next_price": F.lead("price").over(order)}
+    )
+    wins = (F.col("rn") == 1) & F.col("price").isNotNull()
+    due = F.when(wins, F.coalesce("next_price", "price")).otherwise(F.lit(0)).cast("bigint")
+    return ranked.groupBy("buyer_id").agg(
+        F.count(F.lit(1)).alias("auctions"),
+        F.count("price").alias("standing"),
+        F.count_if(wins).alias("won"),
+        F.sum(due).alias("amount_due"),
     )

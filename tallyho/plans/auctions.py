@@ -8,10 +8,9 @@ from tallyho.operators import auctions as au
 from tallyho.sources.tables import read_table
 
 
-def _outcomes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    lots = read_table(spark, tables_dir, "auction_lots")
-    bids = read_table(spark, tables_dir, "auction_bids")
-    return lots, au.call_outcomes(au.known_calls(lots, bids))
+def _outcomes(spark: SparkSession, tables_dir: str, lots: str = "auction_lots", bids: str = "auction_bids") -> tuple[DataFrame, DataFrame]:
+    lot_rows = read_table(spark, tables_dir, lots)
+    return lot_rows, au.call_outcomes(au.known_calls(lot_rows, read_table(spark, tables_dir, bids)))
 
 
 def auction_accept_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,12 +25,24 @@ def auction_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def auction_standing_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, outcomes = _outcomes(spark, tables_dir)
-    return au.standing_bids(outcomes).drop("held_bids")
+    return au.standing_bids(au.buyer_books(outcomes))
 
 
 def settle_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
     lots, outcomes = _outcomes(spark, tables_dir)
-    return au.settle(lots, au.standing_bids(outcomes))
+    return au.settle(lots, au.buyer_books(outcomes)).drop("calls")
+
+
+def settle_surge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle a sale with one runaway auction; ``calls`` shows how much of the log each auction takes."""
+    lots, outcomes = _outcomes(spark, tables_dir, "surge_lots", "surge_bids")
+    return au.settle(lots, au.buyer_books(outcomes))
+
+
+def buyer_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every buyer joined, still holds, won and owes once all auctions are settled."""
+    _, outcomes = _outcomes(spark, tables_dir)
+    return au.buyer_statements(au.buyer_books(outcomes))
 
 
 def settle_auctions_job(spark: SparkSession, lots_path: str, bids_path: str, output_table: str) -> dict:
@@ -43,5 +54,5 @@ def settle_auctions_job(spark: SparkSession, lots_path: str, bids_path: str, out
     bids = spark.read.parquet(bids_path)
     unknown = Observation("auction_calls")
     outcomes = au.call_outcomes(au.known_calls(lots, bids, unknown))
-    au.settle(lots, au.standing_bids(outcomes)).write.mode("overwrite").parquet(output_table)
+    au.settle(lots, au.buyer_books(outcomes)).drop("calls").write.mode("overwrite").parquet(output_table)
     return dict(unknown.get)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.scalars import LOS_ANGELES, parse_zoned_minute
 from tallyho.operators import events as ev
-from tallyho.operators import scores, sessions, thresholds
+from tallyho.operators import lateness, scores, sessions, thresholds
 from tallyho.sinks.text import write_records_text
 from tallyho.sources.tables import read_table
 
@@ -136,6 +136,12 @@ def threshold_crossings_per_window(spark: SparkSession, tables_dir: str, window_
     return out.select("window_start", "team", "crossing_no", "total_score")
 
 
+def lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, how late messages arrive and what score a two-hour allowed lateness would lose."""
+    lines = game_lines(spark, tables_dir, carry=("publish_time",))
+    return lateness.lateness_report(ev.parse_game_events(lines, carry=("publish_time",)))
+
+
 # ---------------------------------------------------------------- file jobs
 
 

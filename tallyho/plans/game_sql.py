@@ -10,21 +10,21 @@ Spark jobs split work into slices), which makes them an independent check.
 # up to U+0020, strict integers, timestamps inside years 0001..9999.
 VALID_EVENTS_CTE = r"""
 parts AS (
-  SELECT message_id, string_split(value, ',') AS p FROM game_messages
+  SELECT message_id, publish_time, string_split(value, ',') AS p FROM game_messages
 ), fields AS (
-  SELECT message_id, len(p) AS n,
+  SELECT message_id, publish_time, len(p) AS n,
          regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS "user",
          regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS team,
          regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS score_s,
          regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ts_s
   FROM parts
 ), typed AS (
-  SELECT message_id, n, "user", team,
+  SELECT message_id, publish_time, n, "user", team,
          CASE WHEN regexp_full_match(score_s, '[+-]?[0-9]+') THEN TRY_CAST(score_s AS INTEGER) END AS score,
          CASE WHEN regexp_full_match(ts_s, '[+-]?[0-9]+') THEN TRY_CAST(ts_s AS BIGINT) END AS timestamp_ms
   FROM fields
 ), events AS (
-  SELECT message_id, "user", team, score, timestamp_ms, epoch_ms(timestamp_ms) AS event_time
+  SELECT message_id, publish_time, "user", team, score, timestamp_ms, epoch_ms(timestamp_ms) AS event_time
   FROM typed
   WHERE n >= 4 AND score IS NOT NULL AND timestamp_ms IS NOT NULL
     AND timestamp_ms BETWEEN -62135596800000 AND 253402300799999
@@ -200,3 +200,21 @@ LEAGUE_TABLE_SQL = (
 SELECT *, rank() OVER (PARTITION BY window_start ORDER BY season_score DESC) AS place FROM listed
 """
 )
+
+# Hourly lateness of valid events, with a two-hour allowed lateness.
+LATENESS_REPORT_SQL = (
+    "WITH " + VALID_EVENTS_CTE + """
+, timed AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, score,
+         epoch_us(publish_time) - epoch_us(event_time) AS delay_us,
+         epoch_us(publish_time) - epoch_us(time_bucket(INTERVAL 1 HOUR, event_time)) - 3600000000 AS past_end_us
+  FROM events
+)
+SELECT window_start, count(*) AS messages,
+       count(*) FILTER (past_end_us >= 0) AS after_end,
+       count(*) FILTER (past_end_us >= 7200000000) AS too_late,
+       coalesce(sum(score) FILTER (past_end_us >= 7200000000), 0)::BIGINT AS lost_score,
+       quantile_disc(delay_us, 0.99) AS p99_delay_us
+FROM timed GROUP BY window_start
+"""
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyho.operators import records
+from tallyho.operators import incidents, records
 from tallyho.sources import files
 from tallyho.sources.tables import read_table, table_path
 
@@ -25,3 +25,13 @@ def sql_over_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nest_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.nest_columns(read_table(spark, tables_dir, "dimension_rows"))
+
+
+def load_incidents_job(spark: SparkSession, input_path: str, clean_table: str, unusable_table: str) -> None:
+    """Load incident CSV files: one typed row per report, and the lines that give none with the reason.
+
+    Both tables are Parquet and replaced.
+    """
+    checked = incidents.checked_incidents(files.csv_lines(spark, input_path))
+    incidents.clean_incidents(checked).write.mode("overwrite").parquet(clean_table)
+    incidents.unusable_lines(checked).write.mode("overwrite").parquet(unusable_table)

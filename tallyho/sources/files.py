@@ -34,6 +34,37 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def csv_lines(spark: SparkSession, path: str, schema: StructType = INCIDENT_SCHEMA) -> DataFrame:
+    """``path, value`` of the lines of CSV files, without empty lines and repeated headers."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
+    return lines.where(~F.col("value").isin("", ",".join(schema.fieldNames())))
+
+
+def csv_record(line: Column, schema: StructType, malformed: str | None = None) -> Column:
+    """A CSV line as a struct of text fields.
+
+    With ``malformed``, a field of that name holds the line if it has more or fewer
+    fields than the schema, and null otherwise.
+    """
+    names = schema.fieldNames() + ([malformed] if malformed else [])
+    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"} | ({"columnNameOfCorruptRecord": malformed} if malformed else {})
+    return F.from_csv(line, ", ".join(f"`{n}` string" for n in names), options)
+
+
+def typed_fields(record: Column, schema: StructType) -> list[Column]:
+    """The text fields of a record cast to the schema's types; only decimal numbers are numbers."""
+    out = []
+    for f in schema.fields:
+        text = record.getField(f.name)
+        if isinstance(f.dataType, DoubleType):
+            # A plain cast would also take NaN, Infinity and the suffixes of literals.
+            text = F.when(text.rlike(DECIMAL_NUMBER), text.cast("double"))
+        elif not isinstance(f.dataType, StringType):
+            text = text.try_cast(f.dataType)
+        out.append(text.alias(f.name))
+    return out
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType = INCIDENT_SCHEMA) -> DataFrame:
     """CSV files into a declared record type.
 
@@ -42,22 +73,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType = INCIDENT
     are dropped; a value that does not parse as its type is null. Empty lines
     and lines repeating the header are skipped.
     """
-    numbers = [f.name for f in schema.fields if isinstance(f.dataType, DoubleType)]
-    as_text = StructType([StructField(f.name, StringType()) if f.name in numbers else f for f in schema.fields])
-    df = (
-        spark.read.schema(as_text)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-    )
-    text_fields = [f.name for f in as_text.fields if isinstance(f.dataType, StringType)]
-    is_header = F.lit(True)
-    for name in text_fields:
-        is_header = is_header & F.col(name).eqNullSafe(F.lit(name))
-    # A plain cast would also take NaN, Infinity and the suffixes of literals.
-    return df.where(~is_header).withColumns({n: F.when(F.col(n).rlike(DECIMAL_NUMBER), F.col(n).cast("double")) for n in numbers})
+    records = csv_lines(spark, path, schema).select(csv_record(F.col("value"), schema).alias("record"))
+    return records.select(typed_fields(F.col("record"), schema))
 
 
 def read_json(

@@ -37,12 +37,12 @@ def _run(spark, lots_rows, bid_rows):
     lots = spark.createDataFrame([(a, r, None) for a, r in lots_rows], "auction_id bigint, reserve_price int, opened_at timestamp")
     bids = spark.createDataFrame(bid_rows, "auction_id bigint, seq bigint, buyer_id string, price int, time int")
     outcomes = au.call_outcomes(au.known_calls(lots, bids)).cache()
-    standing = au.standing_bids(outcomes)
+    books = au.buyer_books(outcomes)
     got_out = {(r.auction_id, r.seq): r for r in outcomes.collect()}
-    got_standing = {(r.auction_id, r.buyer_id): (r.price, r.entered_seq, r.last_seq) for r in standing.drop("held_bids").collect()}
+    got_standing = {(r.auction_id, r.buyer_id): (r.price, r.entered_seq, r.last_seq) for r in au.standing_bids(books).collect()}
     got_settle = {
         r.auction_id: (r.reserve_price, r.winner, r.winning_price, r.buyers, r.accepted_bids)
-        for r in au.settle(lots, standing).collect()
+        for r in au.settle(lots, books).collect()
     }
     outcomes.unpersist()
     return got_out, got_standing, got_settle
@@ -114,3 +114,45 @@ def test_random_logs_match_model(spark, logs, reserve):
                 bids.append((a, seq, buyer, price, time))
     bids.append((999, 10_000, "z", 50, 1))
     _check(spark, lots, bids)
+
+
+def _statements(lots_rows, bid_rows):
+    """Auctions joined, standing, won and the amount due per buyer, from the sequential model."""
+    _, standing, settled = _model_over(lots_rows, bid_rows)
+    known = {a for a, _ in lots_rows}
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for _, buyer in {(a, buyer) for a, _, buyer, _, _ in bid_rows if a in known and buyer is not None}:
+        want[buyer][0] += 1
+    for _, buyer in standing:
+        want[buyer][1] += 1
+    for _, winner, price, _, _ in settled.values():
+        if winner is not None:
+            want[winner][2] += 1
+            want[winner][3] += price
+    return {k: tuple(v) for k, v in want.items()}
+
+
+def _tables(spark, folder, lots, bids):
+    return (
+        [(r.auction_id, r.reserve_price) for r in spark.read.parquet(f"{folder}/{lots}.parquet").collect()],
+        [(r.auction_id, r.seq, r.buyer_id, r.price, r.time) for r in spark.read.parquet(f"{folder}/{bids}.parquet").collect()],
+    )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_buyer_statements(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} folder")
+    got = {r.buyer_id: tuple(r)[1:] for r in plans.buyer_statements(spark, tables).collect()}
+    assert got == _statements(*_tables(spark, tables, "auction_lots", "auction_bids"))
+
+
+def test_surge_settlement_counts_every_call(spark, sf_mid):
+    lots, bids = _tables(spark, sf_mid, "surge_lots", "surge_bids")
+    _, _, want = _model_over(lots, bids)
+    calls = defaultdict(set)
+    for auction, seq, *_ in bids:
+        calls[auction].add(seq)
+    got = {r.auction_id: tuple(r)[1:] for r in plans.settle_surge(spark, sf_mid).collect()}
+    assert got == {a: (*v, len(calls[a])) for a, v in want.items()}

@@ -25,6 +25,7 @@ CASES = [
     (game.user_session_summary, game_sql.USER_SESSION_SUMMARY_SQL),
     (game.threshold_crossings, game_sql.THRESHOLD_CROSSINGS_SQL),
     (game.threshold_crossings_per_window, game_sql.THRESHOLD_CROSSINGS_PER_WINDOW_SQL),
+    (game.lateness_report, game_sql.LATENESS_REPORT_SQL),
 ]
 
 

@@ -146,3 +146,32 @@ def test_by_format_round_trip(spark, data_root, tmp_path):
     assert sorted(files.read_by_format(spark, base + "/p", "parquet").collect()) == want
     assert sorted(files.read_by_format(spark, base + "/j", "json", schema).select(*schema.names).collect()) == want
     assert sorted(files.read_by_format(spark, base + "/c", "csv", schema).collect()) == want
+
+
+def test_load_incidents_sets_unusable_lines_aside(spark, tmp_path):
+    # Made-up reports.
+    good = 'a1,Theft,"bag, ""red""",Monday,02/29/2024,23:59,North,, 5 Low St ,1.5,,p1'
+    lines = {
+        ",".join(files.INCIDENT_SCHEMA.fieldNames()): None,
+        "": None,
+        good: "report",
+        good.replace(" 5 Low St ", "5 Low St"): "report",
+        good.replace("1.5", "n/a"): "report",
+        "   ": "not twelve fields",
+        good + ",": "not twelve fields",
+        good[:-3]: "not twelve fields",
+        good.replace('bag, ""red"""', 'bag""'): "unpaired quote",
+        good.replace("2024", "2023"): "no such date",
+        good.replace("02/29", "2/29"): "no such date",
+        good.replace("23:59", "24:00"): "no such time",
+        good.replace("23:59", ""): "no such time",
+    }
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(lines) + "\n")
+    loaders.load_incidents_job(spark, str(tmp_path / "in"), str(tmp_path / "clean"), str(tmp_path / "bad"))
+    clean = sorted(spark.read.parquet(str(tmp_path / "clean")).collect(), key=lambda r: r.X or 0)
+    assert [(r.X, r.Y, r.description, r.address, r.resolution, str(r.date)) for r in clean] == [
+        (x, None, 'bag, "red"', "5 Low St", None, "2024-02-29") for x in (None, 1.5)
+    ]
+    bad = {r.text: r.reason for r in spark.read.parquet(str(tmp_path / "bad")).collect()}
+    assert bad == {k: v for k, v in lines.items() if v not in (None, "report")}
