@@ -8,29 +8,33 @@ Spark jobs split work into slices), which makes them an independent check.
 
 # Typed, valid events of game_messages: split on every comma, trim characters
 # up to U+0020, strict integers, timestamps inside years 0001..9999.
-VALID_EVENTS_CTE = r"""
+def valid_events_cte(table: str, carry: str) -> str:
+    return rf"""
 parts AS (
-  SELECT message_id, publish_time, string_split(value, ',') AS p FROM game_messages
+  SELECT {carry}, string_split(value, ',') AS p FROM {table}
 ), fields AS (
-  SELECT message_id, publish_time, len(p) AS n,
+  SELECT {carry}, len(p) AS n,
          regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS "user",
          regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS team,
          regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS score_s,
          regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS ts_s
   FROM parts
 ), typed AS (
-  SELECT message_id, publish_time, n, "user", team,
+  SELECT {carry}, n, "user", team,
          CASE WHEN regexp_full_match(score_s, '[+-]?[0-9]+') THEN TRY_CAST(score_s AS INTEGER) END AS score,
          CASE WHEN regexp_full_match(ts_s, '[+-]?[0-9]+') THEN TRY_CAST(ts_s AS BIGINT) END AS timestamp_ms
   FROM fields
 ), events AS (
-  SELECT message_id, publish_time, "user", team, score, timestamp_ms, epoch_ms(timestamp_ms) AS event_time
+  SELECT {carry}, "user", team, score, timestamp_ms, epoch_ms(timestamp_ms) AS event_time
   FROM typed
   WHERE n >= 4 AND score IS NOT NULL AND timestamp_ms IS NOT NULL
     AND timestamp_ms BETWEEN -62135596800000 AND 253402300799999
 )
 """
 
+
+VALID_EVENTS_CTE = valid_events_cte("game_messages", "message_id, publish_time")
+
 PARSED_GAME_EVENTS_SQL = "WITH " + VALID_EVENTS_CTE + "SELECT * FROM events"
 
 PARSE_COUNTS_SQL = (

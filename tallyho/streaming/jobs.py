@@ -139,9 +139,18 @@ def team_milestones_job(
     threshold: int = 5000,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    window_minutes: int | None = None,
 ) -> StreamingQuery:
-    """Teams passing multiples of ``threshold``, appended to a leader table."""
-    return sink.start(milestones.team_milestones(_events(spark, src, max_files_per_trigger), threshold), table, checkpoint, "append", trigger)
+    """Teams passing multiples of ``threshold``, appended to a leader table.
+
+    With ``window_minutes``, totals restart in every event-time window of that length.
+    """
+    events = _events(spark, src, max_files_per_trigger)
+    if window_minutes:
+        passed = milestones.team_milestones_per_window(events, threshold, window_minutes)
+    else:
+        passed = milestones.team_milestones(events, threshold)
+    return sink.start(passed, table, checkpoint, "append", trigger)
 
 
 def auction_running_winner_job(

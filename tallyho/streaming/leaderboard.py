@@ -1,8 +1,8 @@
 """Live game leaderboards and statistics over a stream of game messages.
 
 * Team totals per event-time window absorb late events until the allowed
-  lateness expires and are labelled EARLY (window still open), ON_TIME (first
-  report once event time passed the window end) or LATE (later corrections).
+  lateness expires and are labelled EARLY (window still open), ON_TIME (the
+  total when event time reached the window end) or LATE (later corrections).
 * User totals are all-time sums that never drop late events.
 * Spammer-free team totals and session statistics close each window once.
 
@@ -23,64 +23,40 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tallyho.operators.events import window_start_column
 from tallyho.operators.scores import SPAM_WEIGHT, clean_totals_from_partials
 from tallyho.session import ship_package
+from tallyho.sinks.tables import latest_per_key
+from tallyho.streaming.clock import has_reached, wake_after
 
 MINUTE_MS = 60_000
 
-TEAM_UPDATE_SCHEMA = "team string, window_start timestamp, total_score bigint, timing string, update_no int"
-TEAM_STATE_SCHEMA = "total bigint, on_time boolean, updates int, end_ms bigint"
+TEAM_UPDATE_SCHEMA = "team string, end_ms bigint, total_score bigint, timing string, update_no int"
+TEAM_STATE_SCHEMA = "total bigint, on_time_reported boolean, updates int"
 
 
-def _team_window_updates(horizon_ms: int):
-    """State function for one (team, window): running total and its labels.
-
-    ``horizon_ms`` is the watermark delay on window ends (lateness plus window
-    size): Spark's watermark ``wm`` then means "event time has reached
-    ``wm + horizon``". A window has passed when ``wm > end - horizon`` and
-    expires when ``wm >= end``.
-    """
-
-    def row(team, window_start, total, timing, n):
-        return pd.DataFrame(
-            {"team": [team], "window_start": [window_start], "total_score": [total], "timing": [timing], "update_no": [n]}
-        )
+def _team_window_updates(lateness_ms: int, horizon_ms: int):
+    """State function for one (team, window end): running total and its labels."""
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        team, window_start = key[0], key[1]
-        wm = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            total, on_time, updates, end_ms = state.get
-            if not on_time:
-                yield row(team, window_start, total, "ON_TIME", updates + 1)
-                if wm >= end_ms:
-                    state.remove()
-                else:
-                    state.update((total, True, updates + 1, end_ms))
-                    state.setTimeoutTimestamp(int(end_ms))
-            else:
-                state.remove()
-            return
-        rows = [pdf for pdf in batches if len(pdf)]
-        if not rows:
-            return
-        end_ms = int(rows[0]["end_ms"].iloc[0])
-        if wm >= end_ms:
-            # The window expired: its late rows are dropped.
-            if state.exists:
-                state.remove()
-            return
-        total, on_time, updates, _ = state.get if state.exists else (0, False, 0, end_ms)
-        total += int(sum(int(pdf["score"].sum()) for pdf in rows))
-        passed = wm > end_ms - horizon_ms
-        if not passed:
-            timing = "EARLY"
-        elif not on_time:
-            timing, on_time = "ON_TIME", True
-        else:
-            timing = "LATE"
-        updates += 1
-        state.update((total, on_time, updates, end_ms))
-        state.setTimeoutTimestamp(int(end_ms) if on_time else int(end_ms - horizon_ms))
-        yield row(team, window_start, total, timing, updates)
+        team, end_ms = key[0], int(key[1])
+        added = [int(pdf["score"].sum()) for pdf in batches if len(pdf)]
+        total, reported, updates = state.get if state.exists else (0, False, 0)
+        ended = has_reached(state, horizon_ms, end_ms)
+        expired = has_reached(state, horizon_ms, end_ms + lateness_ms)
+        reports = []
+        if ended and state.exists and not reported:
+            reports.append((total, "ON_TIME"))
+        if added and not expired:
+            total += sum(added)
+            reports.append((total, "LATE" if ended else "EARLY"))
+        if not expired:
+            state.update((total, ended, updates + len(reports)))
+            wake_after(state, horizon_ms, end_ms + lateness_ms if ended else end_ms)
+        elif state.exists:
+            state.remove()
+        if reports:
+            yield pd.DataFrame(
+                [(team, end_ms, score, timing, updates + i) for i, (score, timing) in enumerate(reports, 1)],
+                columns=["team", "end_ms", "total_score", "timing", "update_no"],
+            )
 
     return update
 
@@ -88,28 +64,35 @@ def _team_window_updates(horizon_ms: int):
 def team_score_updates(events: DataFrame, window_minutes: int = 60, lateness_minutes: int = 120) -> DataFrame:
     """Stream of ``team, window_start, total_score, timing, update_no`` updates.
 
-    Rows of a window are dropped once event time passed its end by more than
-    the allowed lateness (Spark's watermark on window ends, delayed by lateness
-    plus one window so that no live window loses rows).
+    A window's total is reported EARLY while the clock (the latest event time of earlier
+    batches) is before the window's end, ON_TIME once when it has reached the end, and LATE
+    with every later change. Rows are dropped once the clock has reached the end plus
+    the allowed lateness.
     """
     ship_package(events.sparkSession)
-    window_ms = int(window_minutes) * MINUTE_MS
-    horizon_ms = (int(lateness_minutes) + int(window_minutes)) * MINUTE_MS
-    start = window_start_column(window_ms)
-    keyed = events.select(
-        "team",
-        "score",
-        start.alias("window_start"),
-        F.timestamp_millis(F.unix_millis(start) + F.lit(window_ms)).alias("window_end"),
-        (F.unix_millis(start) + F.lit(window_ms)).alias("end_ms"),
-    ).withWatermark("window_end", f"{horizon_ms // 1000} seconds")
-    return keyed.groupBy("team", "window_start", "window_end").applyInPandasWithState(
-        _team_window_updates(horizon_ms),
-        outputStructType=TEAM_UPDATE_SCHEMA,
-        stateStructType=TEAM_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    window_ms, lateness_ms = int(window_minutes) * MINUTE_MS, int(lateness_minutes) * MINUTE_MS
+    horizon_ms = window_ms + lateness_ms
+    end_ms = F.unix_millis(window_start_column(window_ms)) + F.lit(window_ms)
+    updates = (
+        events.select("team", "score", "event_time", end_ms.alias("end_ms"))
+        .withWatermark("event_time", f"{horizon_ms} milliseconds")
+        .groupBy("team", "end_ms")
+        .applyInPandasWithState(
+            _team_window_updates(lateness_ms, horizon_ms),
+            outputStructType=TEAM_UPDATE_SCHEMA,
+            stateStructType=TEAM_STATE_SCHEMA,
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
     )
+    start = F.timestamp_millis(F.col("end_ms") - F.lit(window_ms)).alias("window_start")
+    return updates.select("team", start, "total_score", "timing", "update_no")
+
+
+def closing_totals(history: DataFrame) -> DataFrame:
+    """From a table of updates, the ON_TIME total and the last LATE total of every team and window."""
+    closed = history.where(F.col("timing") != "EARLY")
+    return latest_per_key(closed, ["team", "window_start", "timing"], ["batch_id", "update_no"])
 
 
 def user_totals(events: DataFrame) -> DataFrame:

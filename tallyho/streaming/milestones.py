@@ -4,38 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tallyho.operators.events import window_start_column
 from tallyho.session import ship_package
+from tallyho.streaming.clock import has_reached, wake_after
 
 MILESTONE_SCHEMA = "team string, crossing_no bigint, total_score bigint"
+WINDOW_MILESTONE_SCHEMA = "team string, end_ms bigint, crossing_no bigint, total_score bigint"
 MILESTONE_STATE = "total bigint, crossings bigint"
 
 
-def _level(total: int, threshold: int) -> int:
+def _level(totals: np.ndarray, threshold: int) -> np.ndarray:
     # Quotient truncated toward zero.
-    q = abs(total) // threshold
-    return q if total >= 0 else -q
+    return np.sign(totals) * (np.abs(totals) // threshold)
+
+
+def _add_scores(batches: list[pd.DataFrame], total: int, crossings: int, threshold: int) -> tuple[int, pd.DataFrame]:
+    """Apply a micro-batch's scores in arrival order: the new total and the crossings on the way."""
+    arrived = pd.concat(batches, ignore_index=True).sort_values(["publish_time", "message_id"], kind="stable")
+    totals = total + np.cumsum(arrived["score"].to_numpy(dtype="int64"))
+    before = np.concatenate(([total], totals[:-1]))
+    passed = totals[_level(before, threshold) < _level(totals, threshold)]
+    numbers = np.arange(crossings + 1, crossings + 1 + len(passed))
+    return int(totals[-1]), pd.DataFrame({"crossing_no": numbers, "total_score": passed})
 
 
 def _crossings(threshold: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total, crossings = state.get if state.exists else (0, 0)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["publish_time", "message_id"], kind="stable")
-        out_no, out_total = [], []
-        for score in pdf["score"].astype("int64"):
-            new = total + int(score)
-            if _level(total, threshold) < _level(new, threshold):
-                crossings += 1
-                out_no.append(crossings)
-                out_total.append(new)
-            total = new
-        state.update((total, crossings))
-        if out_no:
-            yield pd.DataFrame({"team": [key[0]] * len(out_no), "crossing_no": out_no, "total_score": out_total})
+        total, out = _add_scores(list(batches), total, crossings, threshold)
+        state.update((total, crossings + len(out)))
+        if len(out):
+            yield out.assign(team=key[0])[["team", "crossing_no", "total_score"]]
+
+    return update
+
+
+def _window_crossings(threshold: int, window_ms: int):
+    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        team, end_ms = key[0], int(key[1])
+        arrived = [pdf for pdf in batches if len(pdf)]
+        if has_reached(state, window_ms, end_ms):
+            if state.exists:
+                state.remove()
+        elif arrived:
+            total, crossings = state.get if state.exists else (0, 0)
+            total, out = _add_scores(arrived, total, crossings, threshold)
+            state.update((total, crossings + len(out)))
+            wake_after(state, window_ms, end_ms)
+            if len(out):
+                yield out.assign(team=team, end_ms=end_ms)[["team", "end_ms", "crossing_no", "total_score"]]
 
     return update
 
@@ -61,3 +84,30 @@ def team_milestones(events: DataFrame, threshold: int = 5000) -> DataFrame:
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
+
+
+def team_milestones_per_window(events: DataFrame, threshold: int, window_minutes: int = 60) -> DataFrame:
+    """``window_start, team, crossing_no, total_score`` with totals that restart in every window.
+
+    Rows are dropped, and a window's state is freed, once the latest event time of earlier
+    batches has reached the window's end.
+    """
+    if int(threshold) <= 0:
+        raise ValueError("threshold must be positive")
+    ship_package(events.sparkSession)
+    window_ms = int(window_minutes) * 60_000
+    end_ms = F.unix_millis(window_start_column(window_ms)) + F.lit(window_ms)
+    crossings = (
+        events.select("team", "score", "publish_time", "message_id", "event_time", end_ms.alias("end_ms"))
+        .withWatermark("event_time", f"{window_ms} milliseconds")
+        .groupBy("team", "end_ms")
+        .applyInPandasWithState(
+            _window_crossings(int(threshold), window_ms),
+            outputStructType=WINDOW_MILESTONE_SCHEMA,
+            stateStructType=MILESTONE_STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    start = F.timestamp_millis(F.col("end_ms") - F.lit(window_ms)).alias("window_start")
+    return crossings.select(start, "team", "crossing_no", "total_score")
