@@ -91,8 +91,10 @@ def game_stats_job(
 ) -> list[StreamingQuery]:
     """Spammer-free team totals (``<prefix>_team``) and mean session lengths (``<prefix>_sessions``).
 
-    ``outputs`` selects which of the two queries to start.
+    ``outputs`` selects which of the two queries to start. By default both run every
+    five minutes: session statistics drop late rows one run after they are due.
     """
+    trigger = trigger or {"processingTime": "5 minutes"}
     events = _events(spark, src, max_files_per_trigger)
     started = []
     if "team" in outputs:
