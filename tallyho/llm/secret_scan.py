@@ -1,18 +1,22 @@
 """Secrets in texts, also behind layers of encoding.
 
 Every text is the first entry of a worklist. Each entry is scanned; then its URL escapes,
-Unicode escapes and base64 runs (compressed or not) are decoded into further entries until
-nothing new appears. An entry seen before is not opened again, which ends cycles. Each layer
-remembers where in the original text its characters come from, so a secret found deep inside
-is reported at the characters that carry it. A task holds one text and its layers.
+Unicode escapes and base64 runs (broken into lines or not, compressed any number of times or
+not) are decoded into further entries until nothing new appears. An entry seen before is not
+opened again, which ends cycles. Each layer remembers where in the original text its characters
+come from, so a secret found deep inside is reported at the characters that carry it. Large
+compressed layers are read in pieces as they unpack, cut where no secret or encoded run can be.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +27,8 @@ from tallyho.session import ship_package
 from tallyho.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
-#: A compressed layer that unpacks to more than this is a decompression bomb and stays closed.
-MOST_UNPACKED = 64 << 20
+#: Bytes of unpacked data looked at together; a piece grows while it has no place to cut.
+PIECE = 4 << 20
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -32,6 +36,13 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A further line of a base64 run.
+_NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
+#: UTF-16 of characters below 256; the shortest secret has 12 characters.
+_WIDE = re.compile(rb"(?:[^\0]\0){4,}")
+_LEGIBLE = re.compile(rb"[\x20-\x7e]{12}")
+#: Maps bytes that are in no secret and no encoded run to a comma.
+_APART = bytes(120 if chr(b) in "+/_.=:\"'%\\-\0\t\n\r " or (b < 128 and chr(b).isalnum()) else 44 for b in range(256))
 
 Span = tuple[int, int, int]
 
@@ -60,6 +71,20 @@ class Layer:
         return Layer(text, start, end) if self.start is None else Layer(text, self.start[start], self.end[end - 1])
 
 
+class PackedLayer(Layer):
+    """Text out of compressed data: all of it comes from the same original characters."""
+
+    def __init__(self, text: str, low: int, high: int):
+        super().__init__(text)
+        self.place = low, high
+
+    def origin(self, low: int, high: int) -> tuple[int, int]:
+        return self.place
+
+    def decoded(self, text: str, start: np.ndarray, end: np.ndarray) -> Layer:
+        return PackedLayer(text, *self.place)
+
+
 def _char_places(data: bytes) -> np.ndarray:
     """First byte of every character of UTF-8 text, and the length."""
     return np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
@@ -101,64 +126,168 @@ def _from_unicode(run: str):
     return np.cumsum([0, *(1 + (ord(c) > 0xFFFF) for c in value)]), value
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Content of gzip or zlib data."""
-    if data[:2] != b"\x1f\x8b" and not (data[0] == 0x78 and int.from_bytes(data[:2], "big") % 31 == 0):
-        return None
-    reader = zlib.decompressobj(47)
+def _is_packed(data: bytes) -> bool:
+    """Whether gzip or zlib data starts here."""
+    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"x" and int.from_bytes(data[:2], "big") % 31 == 0):
+        return False
     try:
-        content = reader.decompress(data, MOST_UNPACKED)
+        zlib.decompressobj(47).decompress(data[: 1 << 16], 1 << 16)
     except zlib.error:
+        return False
+    return True
+
+
+def _members(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Content of all members of gzip or zlib data, up to the first damage."""
+    reader, fresh = zlib.decompressobj(47), True
+    for data in chunks:
+        full = False
+        while data or full:
+            if fresh and not (data := data.lstrip(b"\0")):
+                break
+            try:
+                content = reader.decompress(data, PIECE)
+            except zlib.error:
+                return
+            yield content
+            data, full, fresh = reader.unconsumed_tail, len(content) == PIECE, reader.eof
+            if fresh:
+                data, full, reader = reader.unused_data, False, zlib.decompressobj(47)
+
+
+def _pieces(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes in pieces of at least ``PIECE``, but for the last."""
+    held, size = [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        size += len(chunk)
+        if size >= PIECE:
+            yield b"".join(held)
+            held, size = [], 0
+    if size:
+        yield b"".join(held)
+
+
+def _unpacked(data: bytes) -> Iterator[str]:
+    """Text of compressed data, however often it was compressed."""
+    pieces, opened = iter([data]), set()
+    while _is_packed(first := next(pieces, b"")):
+        digest = hashlib.blake2b(first).digest()
+        if digest in opened:
+            return
+        opened.add(digest)
+        pieces = _pieces(_members(chain([first], pieces)))
+        ahead = list(islice(pieces, 2))
+        pieces = chain(ahead, pieces) if len(ahead) > 1 else iter(ahead)
+    held: list[bytes] = []
+    for piece in chain([first], pieces):
+        cut = max(piece.translate(_APART).rfind(b","), piece.rfind(b"\0\0") + 1) if len(piece) >= PIECE else 0
+        if cut > 0:
+            yield _narrow(b"".join([*held, piece[:cut]]))
+            held, piece = [], piece[cut:]
+        held.append(piece)
+    yield _narrow(b"".join(held))
+
+
+def _narrow(data: bytes) -> str:
+    """One character per byte, and per pair of bytes in UTF-16; all that is searched for is ASCII."""
+    return (_WIDE.sub(lambda m: m[0][::2], data) if b"\0" in data else data).decode("latin-1")
+
+
+def _bytes_of(run: str) -> bytes | None:
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    if len(run) % 4 == 1:
+        return None
+    try:
+        return base64.b64decode(run + "=" * (-len(run) % 4))
+    except binascii.Error:
         return None
-    return content if reader.eof else None
 
 
-def _from_base64(layer: Layer):
-    for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        content = _unpacked(data)
-        try:
-            text = (data if content is None else content).decode()
-        except UnicodeDecodeError:
-            continue
-        if not text or not text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable():
+def _base64_runs(text: str) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Decoded runs, and the places of their characters in the text.
+
+    Lines of equal length, and one more that is not longer, are one run. A last line that turns
+    text into something else is a word that follows the run.
+    """
+    at = 0
+    while m := _BASE64.search(text, at):
+        lines, width = [m.span()], m.end() - m.start()
+        while width % 4 == 0 and text[lines[-1][1] - 1] != "=" and lines[-1][1] - lines[-1][0] == width:
+            further = _NEXT_LINE.match(text, lines[-1][1])
+            if not further or further.end(1) - further.start(1) > width:
+                break
+            lines.append(further.span(1))
+        data = _bytes_of("".join([text[a:b] for a, b in lines]))
+        if len(lines) > 1:
+            before = _bytes_of("".join([text[a:b] for a, b in lines[:-1]]))
+            if data is None or (_is_text(before) and not _is_text(data)):
+                data = before
+                lines.pop()
+        at = lines[-1][1]
+        if data:
+            yield data, np.concatenate([np.arange(a, b) for a, b in lines])
+
+
+def _is_text(data: bytes) -> bool:
+    """Whether at most one character in ten is a control character."""
+    try:
+        text = data.replace(b"\0", b"").decode()
+    except UnicodeDecodeError:
+        return False
+    return 10 * sum(c < " " and c not in "\t\n\r" or "\x7f" <= c < "\xa0" for c in text) <= len(text)
+
+
+def _from_base64(layer: Layer) -> Iterator[Layer]:
+    for data, places in _base64_runs(layer.text):
+        if _is_packed(data):
+            low, high = layer.origin(int(places[0]), int(places[-1]) + 1)
+            yield from (PackedLayer(text, low, high) for text in _unpacked(data) if text)
             continue
-        if content is None:
-            places = _char_places(data)
-            start, end = m.start() + places[:-1] // 3 * 4, np.minimum(m.start() + (places[1:] + 2) // 3 * 4, m.end())
-        else:
-            start, end = np.full(len(text), m.start()), np.full(len(text), m.end())
-        yield layer.decoded(text, start, end)
+        kept = np.arange(len(data))
+        if b"\0" in data:
+            dropped = [np.arange(m.start() + 1, m.end(), 2) for m in _WIDE.finditer(data)]
+            kept = np.delete(kept, np.concatenate(dropped)) if dropped else kept
+        text = _narrow(data)
+        if _LEGIBLE.search(text.encode("latin-1")):
+            last = np.minimum(kept // 3 * 4 + 3, len(places) - 1)
+            yield layer.decoded(text, places[kept // 3 * 4], places[last] + 1)
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets that stand in the text itself, and those of all its layers, in order."""
     base = sorted(plain_spans(text))
-    found, seen, work = set(base), {text}, [Layer(text)]
+    found, seen, work = set(base), {_mark(text)}, [_further(Layer(text))]
     while work:
-        layer = work.pop()
-        further = list(_from_base64(layer))
-        if "%" in layer.text:
-            further.append(_unescaped(layer, _URL, 3, _from_url))
-        if "\\u" in layer.text:
-            further.append(_unescaped(layer, _UNICODE, 6, _from_unicode))
-        for new in further:
-            if new is None or (new.text, new.origin(0, 1)) in seen or new.text in seen:
-                continue
-            seen.add((new.text, new.origin(0, 1)))
-            work.append(new)
-            for low, kind, high in plain_spans(new.text):
-                start, end = new.origin(low, high)
-                found.add((start, kind, end))
+        new = next(work[-1], None)
+        if new is None:
+            work.pop()
+            continue
+        mark = _mark(new.text)
+        if mark in seen or (mark, new.origin(0, 1)) in seen:
+            continue
+        seen.add((mark, new.origin(0, 1)))
+        work.append(_further(new))
+        for low, kind, high in plain_spans(new.text):
+            start, end = new.origin(low, high)
+            found.add((start, kind, end))
     return base, sorted(found)
 
 
+def _mark(text: str) -> str | bytes:
+    """Stands for a text among those seen, without holding a long one."""
+    return text if len(text) < 1000 else hashlib.blake2b(text.encode("utf-8", "surrogatepass")).digest()
+
+
+def _further(layer: Layer) -> Iterator[Layer]:
+    """Layers right below one, each made when it is asked for."""
+    yield from _from_base64(layer)
+    if "%" in layer.text and (new := _unescaped(layer, _URL, 3, _from_url)):
+        yield new
+    if "\\u" in layer.text and (new := _unescaped(layer, _UNICODE, 6, _from_unicode)):
+        yield new
+
+
 def _listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
 

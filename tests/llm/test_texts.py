@@ -125,6 +125,34 @@ def test_secrets_behind_layers():
     assert secret_scan.all_spans("Token: " + "0a" * 12) == (plain, plain)
 
 
+def test_secrets_in_every_layer(monkeypatch):
+    # The credentials are invented for this test.
+    secret = b"password=hunter22"
+
+    def found(data, width=10**9, after=" b"):
+        run = base64.b64encode(data).decode()
+        run = "\n".join(run[i : i + width] for i in range(0, len(run), width))
+        return secret_scan.all_spans(f"aa {run}{after}")[1], [(3, 0, 3 + len(run))]
+
+    for data in (gzip.compress(gzip.compress(secret)), gzip.compress(b"first") + gzip.compress(secret), gzip.compress(secret.decode().encode("utf-16"))):
+        for width in (10**9, 76, 20):
+            got, expected = found(data, width)
+            assert got == expected
+    for data in (b"\xef\xbb\xbf" + secret, b"\x0c" + secret, "\xa0".encode() + secret, secret.decode().encode("utf-16"), secret.decode().encode("utf-16-be")):
+        assert [kind for _, kind, _ in found(data)[0]] == [0]
+    # Across a line end, and before a line that is not part of the run.
+    long = b"x" * 50 + b" " + secret + b" " + b"y" * 45
+    assert found(long, 76)[0] == [(3 + 68, 0, 3 + 93)]
+    assert found(b"x" * 39 + b" " + secret, after="\nNext words")[0] == [(3 + 52, 0, 3 + 76)]
+    # Pieces are cut beside secrets and encoded runs, not in them.
+    monkeypatch.setattr(secret_scan, "PIECE", 64)
+    inner = base64.b64encode(gzip.compress(secret))
+    for shift in range(70):
+        for hidden in (secret, inner, secret.decode().encode("utf-16-le")):
+            got, expected = found(gzip.compress(b"," * shift + hidden + b"," * 200))
+            assert got == expected
+
+
 def test_secret_rows(spark):
     got = secret_scan.find_secrets(_docs(spark, [None, "", "api_key='abcdef'"])).collect()
     assert {r.doc_id: r.spans for r in got} == {0: "", 1: "", 2: "assign:0:15"}
