@@ -68,6 +68,8 @@ class PieceEncoder:
     Byte-level splitting never joins a visible character with the white space after it, nor a
     letter or digit with the punctuation after it, so a text may be cut there and encoded
     piece by piece. Words between single spaces are looked up first; new ones are cut finer.
+    The tokenizer's added tokens, such as an end-of-text mark, have ids of their own; texts are
+    split at them before.
     """
 
     _cut = re.compile(r"(?<=\S) (?=\S)")
@@ -79,7 +81,11 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # Some tokens take in the white space around them or count only as whole words.
+        self._bound = any(t.lstrip or t.rstrip or t.single_word for t in added)
+        longest_first = sorted((re.escape(t.content) for t in added), key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(longest_first)})") if longest_first else None
         self.known: dict[str, bytes] = {}
         self.former: dict[str, bytes] = {}
 
@@ -88,6 +94,17 @@ class PieceEncoder:
         self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(pieces, found))
 
     def encode(self, text: str) -> np.ndarray:
+        """The ids that the tokenizer itself gives for the whole text."""
+        if not self._added or not self._added.search(text):
+            return self._encode_plain(text)
+        if self._bound:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        parts = self._added.split(text)
+        marks = [np.array([self.tokenizer.token_to_id(t)], "<u4") for t in parts[1::2]]
+        plain = [self._encode_plain(t) for t in parts[::2]]
+        return np.concatenate([plain[0], *(ids for pair in zip(marks, plain[1:]) for ids in pair)])
+
+    def _encode_plain(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, "<u4")
         wide = text[0] == " " or text[-1] == " " or self._wide.search(text)
@@ -149,7 +166,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null or empty text has
     the end id alone. Rows that share a ``doc_id`` stay separate entries. The strings of special
-    tokens in a text are ordinary text. ``tokenizer_path`` must be readable on every worker.
+    tokens in a text get the ids of these tokens. ``tokenizer_path`` must be readable on every worker.
     """
     ship_package(docs.sparkSession)
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")

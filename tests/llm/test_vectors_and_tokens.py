@@ -44,10 +44,10 @@ def test_token_files(spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     pick = random.Random(2)
     parts = ["a", "Word", "é", " ", "  ", "\n", " \n", ".", "'s", "_", "1", "²", " ", "\x1c", "中", "<|endoftext|>"]
-    texts = [None, "", *("".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(500))]
+    assert plain.encode("a<|endoftext|>", add_special_tokens=False).ids[1:] == [plain.token_to_id("<|endoftext|>")]
+    texts = [None, "", "<|endoftext|>", "a <|endoftext|><|endoftext|> b", *("".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(500))]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, start int")
     token_files.write_token_files(docs, str(tmp_path / "ids"), path, end_id=2, block_ids=100)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect())
