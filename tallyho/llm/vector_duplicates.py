@@ -5,10 +5,14 @@ label; a vector near a border is also shown to the cells across it, so every clo
 in the cell of each member. A cell builds a cover tree, levels of centres with halving radii,
 and walks it against itself: node pairs that are surely too far apart are dropped, those
 surely close enough are counted whole, and only the others are compared vector by vector.
+
+Where vectors lie so close together that borders are everywhere, fewer pivots are used. A cell
+that is large even so is cut into blocks, and each pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,6 +29,10 @@ LEAST_COSINE = 0.98
 CELL_VECTORS = 1500
 #: Most pivots over all labels; they are broadcast.
 MOST_PIVOTS = 20_000
+#: Bytes of vectors in a block, on average; a task holds two blocks at most.
+BLOCK_BYTES = 16 << 20
+#: Least distances between pivots of a label that are tried; the last leaves one pivot.
+_APART = (0.0, 0.4, 0.8, 1.2, 3.0)
 LEAF = 48
 #: Room for rounding in bounds on distances.
 _SLACK = 1e-7
@@ -56,21 +64,22 @@ def cover_tree(vectors: np.ndarray, members: np.ndarray, radius: float = 2.0) ->
     return node
 
 
-def close_pairs(vectors: np.ndarray, least_cosine: float):
-    """(members, members) of which all pairs are close; every close pair lies in one of them.
+def close_pairs(vectors: np.ndarray, least_cosine: float, blocks: list[np.ndarray]):
+    """(members, members, same, close): pairs of one block with itself, or of two with each other.
 
-    Node pairs within one cell are met once; pairs of a vector with itself are included.
+    ``close`` tells which pairs are close, None that all are; every close pair is in one of them.
+    With ``same`` both sides are the same members, and pairs of a vector with itself are included.
     """
     reach = float(np.sqrt(2 - 2 * least_cosine))
-    root = cover_tree(vectors, np.arange(len(vectors)))
-    work = [(root, root)]
+    roots = [cover_tree(vectors, members) for members in blocks]
+    work = [(roots[0], roots[-1])]
     while work:
         a, b = work.pop()
         gap = float(np.sqrt(((a.centre - b.centre) ** 2).sum()))
         if gap > a.radius + b.radius + reach + _SLACK:
             continue
         if gap + a.radius + b.radius < reach - _SLACK and (a is not b or 2 * a.radius < reach - _SLACK):
-            yield a.members, b.members, a is b
+            yield a.members, b.members, a is b, None
         elif a is b and a.parts:
             work += [(p, q) for i, p in enumerate(a.parts) for q in a.parts[i:]]
         elif a.parts and (a.radius >= b.radius or not b.parts):
@@ -79,8 +88,26 @@ def close_pairs(vectors: np.ndarray, least_cosine: float):
             work += [(a, q) for q in b.parts]
         else:
             close = vectors[a.members] @ vectors[b.members].T >= least_cosine
-            for i in np.flatnonzero(close.any(axis=1)):
-                yield a.members[i : i + 1], b.members[close[i]], False if a is not b else None
+            if close.any():
+                yield a.members, b.members, a is b, close
+
+
+class _Groups:
+    """Groups of linked rows; the smaller ones are relabelled when groups meet."""
+
+    def __init__(self, n: int):
+        self.label = np.arange(n)
+        self.rows = {i: [i] for i in range(n)}
+
+    def link(self, members: np.ndarray) -> None:
+        labels = self.label[members]
+        if (labels == labels[0]).all():
+            return
+        first, *others = sorted(set(labels.tolist()), key=lambda k: -len(self.rows[k]))
+        for k in others:
+            rows = self.rows.pop(k)
+            self.label[rows] = first
+            self.rows[first] += rows
 
 
 def _search(least_cosine: float):
@@ -88,51 +115,89 @@ def _search(least_cosine: float):
 
     def run(table: pa.Table) -> pa.Table:
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
-        own = table["own"].to_numpy()
+        own, side = table["own"].to_numpy(), table["side"].to_numpy()
+        blocks = [np.flatnonzero(side == k) for k in ((1, 2) if side.any() else (0,))]
+        if not all(map(len, blocks)):
+            return schema.empty_table()
         vectors = np.frombuffer(b"".join(table["unit"].to_pylist()), "<f8").reshape(len(ids), -1)
-        near, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
-
-        def root(i):
-            while group[i] != i:
-                group[i] = group[group[i]]
-                i = group[i]
-            return i
-
-        for a, b, same in close_pairs(vectors, least_cosine):
-            near[a] += copies[b].sum()
-            if same is False:
-                near[b] += copies[a].sum()
-            # One link to each member keeps the group together.
-            roots = {root(i) for i in a.tolist()} | {root(i) for i in b.tolist()}
-            least = min(roots, key=lambda i: ids[i])
-            for i in roots:
-                group[i] = least
-        to = ids[[root(i) for i in range(len(ids))]]
-        return pa.Table.from_arrays([pa.array(ids), pa.array(np.where(own, near, 0)), pa.array(to)], schema=schema)
+        near, groups = np.zeros(len(ids), np.int64), _Groups(len(ids))
+        for a, b, same, close in close_pairs(vectors, least_cosine, blocks):
+            near[a] += copies[b].sum() if close is None else close @ copies[b]
+            if not same:
+                near[b] += copies[a].sum() if close is None else copies[a] @ close
+            both = np.concatenate((a, b))
+            if close is None:
+                groups.link(both)
+            elif (groups.label[both] != groups.label[both[0]]).any():
+                for i in np.flatnonzero(close.any(axis=1)):
+                    groups.link(np.append(b[close[i]], a[i]))
+        # One link to the least member keeps a group together.
+        least = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, groups.label, ids)
+        near, to = np.where(own, near, 0), least[groups.label]
+        told = (near > 0) | (to != ids)
+        return pa.Table.from_arrays([pa.array(ids[told]), pa.array(near[told]), pa.array(to[told])], schema=schema)
 
     return run
 
 
+def _reach(least_cosine: float) -> float:
+    """How much farther than its nearest pivot a vector's links may have theirs."""
+    return 2 * float(np.sqrt(2 - 2 * least_cosine)) + _SLACK
+
+
+def choose_pivots(sample: np.ndarray, share: float, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pivots out of a sample of a label's vectors, and the number of blocks for the cell of each.
+
+    Of several distances between pivots, takes the one with the fewest pairs to compare, going by
+    the cells in which the sample itself would be.
+    """
+    best = None
+    for apart in _APART:
+        rest, chosen = sample, []
+        while apart and len(rest):
+            chosen.append(rest[0])
+            rest = rest[rest @ rest[0] < 1 - apart**2 / 2] if apart < 2 else rest[:0]
+        pivots = np.stack(chosen) if apart else sample
+        sizes = np.zeros(len(pivots))
+        for at in range(0, len(sample), 256):
+            gaps = np.sqrt(np.maximum(2 - 2 * sample[at : at + 256] @ pivots.T, 0))
+            sizes += (gaps <= gaps.min(axis=1, keepdims=True) + _reach(least_cosine)).sum(axis=0)
+        pairs = (sizes**2).sum()
+        if best is None or pairs < best[0]:
+            best = pairs, pivots, sizes
+    _, pivots, sizes = best
+    return pivots, np.ceil(sizes / share * sample.shape[1] * 8 / BLOCK_BYTES).astype(int).clip(1)
+
+
 def _deal(pivots, least_cosine: float):
-    """Each vector to the cell of its nearest pivot, and as a guest to cells it may have links in."""
-    reach = 2 * float(np.sqrt(2 - 2 * least_cosine)) + _SLACK
+    """Each vector to the cell of its nearest pivot, and as a guest to cells it may have links in.
+
+    In a cell of several blocks it goes to every task that its block takes part in. ``side`` tells
+    the two blocks of a task apart and is 0 for a block that meets itself.
+    """
+    reach = _reach(least_cosine)
 
     def run(batches):
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
             units = [np.frombuffer(u, "<f8") for u in batch.column(3).to_pylist()]
-            rows, cells, own = [], [], []
+            rows, cells, own, tasks, sides = [], [], [], [], []
             for i, unit in enumerate(units):
-                centres = pivots.value.get((labels[i], len(unit)))
-                if centres is None:
-                    centres = np.zeros((1, len(unit)))
+                centres, blocks = pivots.value.get((labels[i], len(unit))) or (np.zeros((1, len(unit))), np.ones(1, int))
                 gap = np.sqrt(((centres - unit) ** 2).sum(axis=1))
                 at = np.flatnonzero(gap <= gap.min() + reach)
-                rows += [i] * len(at)
-                cells += at.tolist()
-                own += (at == gap.argmin()).tolist()
+                nearest = gap.argmin()
+                for cell in at.tolist():
+                    n = int(blocks[cell])
+                    block = zlib.crc32(unit) % n
+                    rows += [i] * n
+                    cells += [cell] * n
+                    own += [cell == nearest] * n
+                    tasks += [min(block, k) * n + max(block, k) for k in range(n)]
+                    sides += [0 if k == block else 1 if block < k else 2 for k in range(n)]
             taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array([len(units[i]) for i in rows], pa.int32()), pa.array(cells, pa.int32()), pa.array(own, pa.bool_())], names=["vec_id", "label", "copies", "unit", "width", "cell", "own"])
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array([len(units[i]) for i in rows], pa.int32()), pa.array(cells, pa.int32()), pa.array(own, pa.bool_()), pa.array(tasks, pa.int64()), pa.array(sides, pa.int32())], names=["vec_id", "label", "copies", "unit", "width", "cell", "own", "task", "side"])
 
     return run
 
@@ -173,9 +238,9 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
     pivots: dict = {}
     for label, unit in chosen:
         pivots.setdefault((label, len(unit) // 8), []).append(np.frombuffer(unit, "<f8"))
-    shared = spark.sparkContext.broadcast({k: np.stack(v) for k, v in pivots.items()})
-    cells = distinct.mapInArrow(_deal(shared, least_cosine), "vec_id bigint, label string, copies bigint, unit binary, width int, cell int, own boolean")
-    found = steps.store(cells.groupBy("label", "width", "cell").applyInArrow(_search(least_cosine), "vec_id bigint, near bigint, to bigint"))
+    shared = spark.sparkContext.broadcast({k: choose_pivots(np.stack(v), share, least_cosine) for k, v in pivots.items()})
+    cells = distinct.mapInArrow(_deal(shared, least_cosine), "vec_id bigint, label string, copies bigint, unit binary, width int, cell int, own boolean, task bigint, side int")
+    found = steps.store(cells.groupBy("label", "width", "cell", "task").applyInArrow(_search(least_cosine), "vec_id bigint, near bigint, to bigint"))
     near = found.groupBy("vec_id").agg(F.sum("near").alias("near"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("to").alias("b")), steps)
     classes = distinct.join(near, "vec_id").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")

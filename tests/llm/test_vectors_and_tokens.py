@@ -9,8 +9,10 @@ import pytest
 from tallyho.llm import token_files, vector_duplicates
 
 
-def test_vectors(spark, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [16 << 20, 2000])
+def test_vectors(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(vector_duplicates, "CELL_VECTORS", 40)
+    monkeypatch.setattr(vector_duplicates, "BLOCK_BYTES", block_bytes)
     pick = np.random.default_rng(5)
     centres = pick.normal(size=(30, 8))
     rows = [(i, (centres[i % 30] + pick.normal(size=8) * 0.12 * (i % 5)).tolist(), i % 2) for i in range(400)]
@@ -30,6 +32,29 @@ def test_vectors(spark, monkeypatch):
     assert sum(links.values()) > 3000
 
 
+def test_no_task_holds_a_dense_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CELL_VECTORS", 20)
+    monkeypatch.setattr(vector_duplicates, "BLOCK_BYTES", 200 * 8 * 8)
+    sizes, search = spark.sparkContext.accumulator(0), vector_duplicates._search
+
+    def watched(least_cosine):
+        run = search(least_cosine)
+
+        def count(table):
+            sizes.add(int(table.num_rows > 1000))
+            return run(table)
+
+        return count
+
+    monkeypatch.setattr(vector_duplicates, "_search", watched)
+    vectors = np.random.default_rng(8).normal(size=(2000, 8)) * 0.06 + np.eye(8)[0]
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vector_duplicates.near_duplicates(frame).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [got[i] for i in range(2000)] == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert sizes.value == 0
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 16, 17, 32])
 def test_packed_ids_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1001).astype("<u4")
