@@ -34,14 +34,19 @@ _PATTERNS = (
     (3, r"\+[0-9][\x20().0-9-]+[0-9]"),
     # National numbers, without a country code: 555-010-0199, (555) 010-0199.
     (3, r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9-])"),
+    # Addresses written to escape notice: jo (at) example.org, jo at example dot org, 10[.]0[.]0[.]1.
+    (0, r"(?i)(?<![A-Z0-9._%+-])[A-Z0-9._%+-]++(?:\x20?[\[(]at[\])]\x20?[A-Z0-9-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?|\x20dot\x20)[A-Z0-9-]++)++|\x20at\x20[A-Z0-9-]++(?:\x20dot\x20[A-Z0-9-]++)++)"),
+    (1, r"(?<![0-9.])(?=[0-9.]{1,11}[\[(]\.)[0-9]{1,3}(?:[\[(]?\.[\])]?[0-9]{1,3}){3}(?![0-9])"),
 )
+#: Patterns from this one on find loose candidates only.
+_FIRST_LOOSE = 4
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: Common address endings, networks that hosts have at home, card issuers, and calling codes.
+#: Common address endings, networks that hosts have at home, card issuers, and calling or area codes.
 _GAZETTEER = (
-    r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
-    r"^(?:10|127|172|192)\.",
+    r"(?i)(?:\.|dot[\])]?\x20?)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
+    r"^(?:10|127|172|192)[\[(]?\.",
     r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
-    r"^\+(?:1|3[0-469]|4[013-9]|7|8[126]|9[0-58])",
+    r"^\+(?:1|3[0-469]|4[013-9]|7|8[126]|9[0-58])|^\(?[2-9][0-8][0-9]",
 )
 _CUES = (r"(?i)mail|contact|write|@", r"(?i)\bip\b|host|server|address|login", r"(?i)card|visa|master|credit|payment", r"(?i)phone|\btel|mobile|\bcall|\bfax|contact")
 
@@ -53,7 +58,7 @@ def _of_kind(values: list[Column]) -> Column:
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id, kind, start, end, base`` with the votes and the shape of every candidate."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    needs = ("@", ".", "", "+", "-")
+    needs = ("@", ".", "", "+", "", "", ".")
     looks = []
     for k, ((kind, pattern), sign) in enumerate(zip(_PATTERNS, needs)):
         found, between = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1)
@@ -68,17 +73,24 @@ def candidates(docs: DataFrame) -> DataFrame:
     placed = slim.withColumn("end", end).where("value is not null").withColumn("start", F.col("end") - F.length("value"))
     digits = F.regexp_replace("value", "[^0-9]", "")
     n = F.length(digits)
-    strict = _of_kind([
+    strict = (F.col("look") < _FIRST_LOOSE) & _of_kind([
         F.lit(True),
         F.col("value").rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
         n.between(16, 19) & F.call_function("luhn_check", digits),
         n.between(8, 15) & F.col("value").startswith("+"),
     ])
+    # What the format labeler accepts: also forms that are too common among other text to be strict.
+    formed = strict | _of_kind([
+        F.col("value").rlike("[A-Za-z]{2}$"),
+        F.col("value").rlike(rf"^{_BYTE}(?:[\[(]?\.[\])]?{_BYTE}){{3}}$"),
+        n.between(13, 15) & F.call_function("luhn_check", digits),
+        n == 10,
+    ])
     loose = _of_kind([F.lit(True), F.lit(True), n.between(13, 19), n.between(8, 15)])
     known = _of_kind([F.col("value").rlike(p) for p in _GAZETTEER])
     cue = _of_kind([F.col("before").rlike(p) for p in _CUES])
     shape = F.concat_ws("/", F.least(n, F.lit(20)).cast("string"), F.col("value").rlike(r"[\x20.()-]").cast("string"))
-    return placed.where(loose).select("doc_id", "kind", "start", "end", strict.alias("base"), F.array(strict.cast("int"), known.cast("int"), cue.cast("int")).alias("votes"), shape.alias("shape"))
+    return placed.where(loose).select("doc_id", "kind", "start", "end", strict.alias("base"), F.array(formed.cast("int"), known.cast("int"), cue.cast("int")).alias("votes"), shape.alias("shape"))
 
 
 def labeler_verdicts(patterns: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:

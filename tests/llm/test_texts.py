@@ -165,6 +165,21 @@ def test_personal_data(spark):
     assert got == {0: [], 1: [], 2: [(0, 2, 19), (0, 19, 31), (1, 43, 51)], 3: [(2, 5, 24)], 4: [(3, 0, 17)]}
 
 
+def test_loose_personal_data(spark):
+    # Invented addresses and numbers, among others that only look like them.
+    pick = random.Random(4)
+    loose = ["write to jo.doe (at) example.org", "mail jo at example dot com", "host 10[.]0[.]0[.]7", "credit card 3782 822463 10005", "call (555) 010-0199"]
+    strict = ["mail a@b.example.com", "host 10.0.0.1", "card 4111 1111 1111 1111", "phone +1 555 010 0199"]
+    other = [f"part {pick.randrange(10**14, 10**15)} of 199-{pick.randrange(100, 999)}-{pick.randrange(1000, 9999)} in 900.1.{k}.4 x@y.q{k}" for k in range(60)]
+    rows = [*loose, *strict * 10, *other]
+    got = {r.doc_id: r for r in personal_data.find_personal_data(_docs(spark, rows)).collect()}
+    found = [[rows[i][s.start : s.end] for s in got[i].found or []] for i in range(len(loose))]
+    assert found == [["jo.doe (at) example.org"], ["jo at example dot com"], ["10[.]0[.]0[.]7"], ["3782 822463 10005"], ["(555) 010-0199"]]
+    assert not any(got[i].plain for i in range(len(loose)))
+    numbers = [s for i in range(len(rows) - len(other), len(rows)) for s in got[i].found or [] if s.kind in (1, 3)]
+    assert not numbers
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (1 + i % 7), ("a", "b", None)[i % 3] if i % 2 else "hot") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").withColumn("size", mixing.size_in_words())
