@@ -16,11 +16,21 @@ class Steps:
     def __init__(self, spark, name: str):
         self.spark, self.folder, self.n = spark, f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}", 0
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Written and read again, so that later steps start from files and not from lineage."""
         self.n += 1
-        df.write.parquet(f"{self.folder}/{self.n}")
-        return self.spark.read.parquet(f"{self.folder}/{self.n}")
+        df.write.partitionBy(*partition_by).parquet(f"{self.folder}/{self.n}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{self.n}")
+
+    def store_sorted(self, df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+        """As ``store``, sorted and dealt to buckets by ``keys``: such tables join without a shuffle."""
+        self.n += 1
+        name = f"run_{uuid.uuid4().hex}"
+        dealt = df.repartition(buckets, *keys)
+        dealt.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", f"{self.folder}/{self.n}").saveAsTable(name)
+        stored = self.spark.table(name)
+        self.spark.sql(f"drop table {name}")  # the files stay, and what reads them knows their order
+        return stored
 
 
 def components(links: DataFrame, steps: Steps) -> DataFrame:
