@@ -33,7 +33,10 @@ MOST_PIVOTS = 20_000
 BLOCK_BYTES = 16 << 20
 #: Least distances between pivots of a label that are tried; the last leaves one pivot.
 _APART = (0.0, 0.4, 0.8, 1.2, 3.0)
-LEAF = 48
+#: Vectors up to which a node is not split, and the fewest that its parts must hold on average.
+LEAF, LEAST_PART = 256, 64
+#: Cosines computed at once.
+_PRODUCTS = 1 << 22
 #: Room for rounding in bounds on distances.
 _SLACK = 1e-7
 
@@ -49,16 +52,22 @@ class Node:
 
 
 def cover_tree(vectors: np.ndarray, members: np.ndarray, radius: float = 2.0) -> Node:
-    """Centres at half the radius cover a node's members; each member belongs to the first near one."""
+    """Centres at half the radius cover a node's members; each member belongs to the first near one.
+
+    Members that lie too far apart for that, as most vectors of many dimensions do, stay together:
+    comparing them all at once is faster than walking a tree of single vectors.
+    """
     centre = vectors[members[0]]
     node = Node(centre, float(np.sqrt(((vectors[members] - centre) ** 2).sum(axis=1).max())), members)
     while len(members) > LEAF and node.radius > 1e-6 and not node.parts:
         radius = min(radius, node.radius) / 2
         rest, groups = members, []
-        while len(rest):
+        while len(rest) and len(groups) * LEAST_PART <= len(members):
             near = ((vectors[rest] - vectors[rest[0]]) ** 2).sum(axis=1) <= radius**2
             groups.append(rest[near])
             rest = rest[~near]
+        if len(rest):
+            break
         if len(groups) > 1:
             node.parts = [cover_tree(vectors, g, radius) for g in groups]
     return node
@@ -68,7 +77,7 @@ def close_pairs(vectors: np.ndarray, least_cosine: float, blocks: list[np.ndarra
     """(members, members, same, close): pairs of one block with itself, or of two with each other.
 
     ``close`` tells which pairs are close, None that all are; every close pair is in one of them.
-    With ``same`` both sides are the same members, and pairs of a vector with itself are included.
+    With ``same`` the first side is part of the second, and pairs of a vector with itself are included.
     """
     reach = float(np.sqrt(2 - 2 * least_cosine))
     roots = [cover_tree(vectors, members) for members in blocks]
@@ -87,9 +96,11 @@ def close_pairs(vectors: np.ndarray, least_cosine: float, blocks: list[np.ndarra
         elif b.parts:
             work += [(a, q) for q in b.parts]
         else:
-            close = vectors[a.members] @ vectors[b.members].T >= least_cosine
-            if close.any():
-                yield a.members, b.members, a is b, close
+            others = vectors[b.members].T
+            for some in np.array_split(a.members, len(a.members) * len(b.members) // _PRODUCTS + 1):
+                close = vectors[some] @ others >= least_cosine
+                if close.any():
+                    yield some, b.members, a is b, close
 
 
 class _Groups:
@@ -129,7 +140,7 @@ def _search(least_cosine: float):
             if close is None:
                 groups.link(both)
             elif (groups.label[both] != groups.label[both[0]]).any():
-                for i in np.flatnonzero(close.any(axis=1)):
+                for i in np.flatnonzero(close.sum(axis=1) > same):
                     groups.link(np.append(b[close[i]], a[i]))
         # One link to the least member keeps a group together.
         least = np.full(len(ids), np.iinfo(np.int64).max)
