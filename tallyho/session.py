@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is written against. AQE re-plans joins and
@@ -86,3 +90,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("tallyho", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+@contextmanager
+def code_travels_whole(module: str) -> Iterator[None]:
+    """Within this block, classes and functions of ``module`` are sent with their code.
+
+    Spark plans Python data sources and keyed stream state in processes of their own beside the
+    driver, and these do not get the session's Python files.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+    try:
+        yield
+    finally:
+        cloudpickle.unregister_pickle_by_value(sys.modules[module])

@@ -9,10 +9,11 @@ rows. ``trigger`` defaults follow each job's reporting delay; tests pass
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.streaming import auctions, leaderboard, milestones, sink, source
+from tallyho.streaming.reports import team_reports
 
 
 def _events(spark: SparkSession, src: str, max_files_per_trigger: int | None):
@@ -77,6 +78,27 @@ def leaderboard_job(
     return started
 
 
+def leaderboard_reports_job(
+    spark: SparkSession,
+    messages: DataFrame,
+    table: str,
+    checkpoint: str,
+    window_minutes: int = 60,
+    lateness_minutes: int = 120,
+    early_minutes: int = 5,
+    late_minutes: int = 10,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Every EARLY, ON_TIME and LATE report of each team and window, appended to a table.
+
+    ``messages`` is a stream in publish order, for instance from ``read_recorded_stream``.
+    """
+    clocked = messages.withWatermark("publish_time", "0 seconds")
+    reports = team_reports(source.parsed_game_stream(clocked), window_minutes, lateness_minutes, early_minutes, late_minutes)
+    with sink.settings_for_query(spark, sink.KEYED_STATE):
+        return sink.start(reports, table, checkpoint, "append", trigger)
+
+
 def game_stats_job(
     spark: SparkSession,
     src: str,
@@ -117,10 +139,7 @@ _SEVERAL_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _clean_team_query(events, table_prefix, checkpoint_dir, fixed_window_minutes, trigger):
-    conf = events.sparkSession.conf
-    before = conf.get(_SEVERAL_STATEFUL)
-    conf.set(_SEVERAL_STATEFUL, "false")  # this query has one; it keeps the setting it starts with
-    try:
+    with sink.settings_for_query(events.sparkSession, {_SEVERAL_STATEFUL: "false"}):  # this query has one
         return sink.start(
             leaderboard.clean_team_partials(events, fixed_window_minutes),
             f"{table_prefix}_team",
@@ -129,8 +148,6 @@ def _clean_team_query(events, table_prefix, checkpoint_dir, fixed_window_minutes
             trigger,
             transform=leaderboard.clean_team_batch(),
         )
-    finally:
-        conf.set(_SEVERAL_STATEFUL, before)
 
 
 def team_milestones_job(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,5 +50,36 @@ def start(
     return writer.foreachBatch(batch_appender(target, transform)).start()
 
 
+@contextmanager
+def settings_for_query(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings that a query started in this block keeps; the session gets its own ones back."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+#: Keyed state with timers needs this store.
+KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Let a query with an interval trigger process all that its source has now and all due timers, then stop it.
+
+    Unlike an "available now" trigger, this also runs the batches without rows in which timers go
+    off, whatever the source.
+    """
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def read_history(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
