@@ -24,6 +24,9 @@ of any other buyer, their own price when alone, or the reserve with no buyer.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterable, Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -50,43 +53,71 @@ def known_calls(lots: DataFrame, bids: DataFrame, observation: Observation | Non
     return joined.where(F.col("reserve_price").isNotNull()).dropDuplicates(["auction_id", "seq"])
 
 
+class Book:
+    """Standing bids of one auction while its calls are taken in order.
+
+    The heap may hold bids that were raised or withdrawn since; they are dropped when they come
+    to the top. So the best bids are at hand after any call, also when the leader leaves.
+    """
+
+    def __init__(self, reserve: int, standing: Iterable[tuple[str, int, int]] = ()):
+        self.reserve = reserve
+        self.held = {buyer: (price, entered) for buyer, price, entered in standing}
+        self._best = [(-price, entered, buyer) for buyer, (price, entered) in self.held.items()]
+        heapq.heapify(self._best)
+
+    def _top(self) -> tuple[int, int, str] | None:
+        while self._best and self.held.get(self._best[0][2]) != (-self._best[0][0], self._best[0][1]):
+            heapq.heappop(self._best)
+        return self._best[0] if self._best else None
+
+    def maximum(self) -> int | None:
+        top = self._top()
+        return None if top is None else -top[0]
+
+    def winner(self) -> tuple[str | None, int | None]:
+        """The highest buyer, the earlier one of equals, and the best price of any other buyer or their own."""
+        top = self._top()
+        if top is None:
+            return None, None
+        heapq.heappop(self._best)
+        second = self._top()
+        heapq.heappush(self._best, top)
+        return top[2], -(second or top)[0]
+
+    def take(self, seq: int, buyer: str | None, price: int | None, time: int) -> str:
+        """Apply a call and return its outcome."""
+        if buyer is None or price is None or price < (self.maximum() if self.held else self.reserve):
+            return "rejected"
+        if self.held and time == -1:
+            return "withdrawn" if self.held.pop(buyer, None) else "ignored"
+        bid = price, self.held.get(buyer, (0, seq))[1]
+        if self.held.get(buyer) != bid:
+            self.held[buyer] = bid
+            heapq.heappush(self._best, (-price, bid[1], buyer))
+        return "accepted"
+
+
+def calls_in(pdf: pd.DataFrame, *columns: str) -> Iterator[tuple]:
+    """Rows as plain Python values, with ``None`` for every kind of missing value."""
+    return zip(*(pdf[c].astype(object).where(pdf[c].notna(), None) for c in columns))
+
+
 def _replay_sorted(batches):
     """Apply the book rules to calls sorted by ``(auction_id, seq)``.
 
     The calls stream through in Arrow batches; only the current auction's book
     (its standing buyers) is held, and it carries over batch borders.
     """
-    current, reserve, book, m = None, 0, {}, None
+    current, book = None, Book(0)
     for pdf in batches:
         outcomes, before, after = [], [], []
-        for auction, buyer, price, time, r in zip(
-            pdf["auction_id"], pdf["buyer_id"], pdf["price"], pdf["time"], pdf["reserve_price"]
-        ):
+        for auction, seq, buyer, price, time, reserve in calls_in(pdf, "auction_id", "seq", "buyer_id", "price", "time", "reserve_price"):
             if auction != current:
-                current, reserve, book, m = auction, int(r), {}, None
-            before.append(m)
-            if buyer is None or pd.isna(buyer) or pd.isna(price):
-                outcome = "rejected"
-            elif not book:
-                if int(price) >= reserve:
-                    m = book[buyer] = int(price)
-                    outcome = "accepted"
-                else:
-                    outcome = "rejected"
-            elif int(price) < m:
-                outcome = "rejected"
-            elif int(time) == -1:
-                if buyer in book:
-                    if book.pop(buyer) == m:  # only a leader who leaves lowers the maximum
-                        m = max(book.values(), default=None)
-                    outcome = "withdrawn"
-                else:
-                    outcome = "ignored"
-            else:
-                m = book[buyer] = int(price)
-                outcome = "accepted"
-            outcomes.append(outcome)
-            after.append(m)
+                current, book = auction, Book(int(reserve))
+            before.append(book.maximum())
+            outcomes.append(book.take(seq, buyer, None if price is None else int(price), time))
+            after.append(book.maximum())
         yield pd.DataFrame(
             {
                 "auction_id": pdf["auction_id"],

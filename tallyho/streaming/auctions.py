@@ -1,105 +1,125 @@
 """Live winner and price of every auction after each bid call of a bid stream.
 
-Calls may arrive out of ``seq`` order and copies may arrive late, yet the
-result is defined by ``seq`` order. Each auction's state is its call log
-(one auction, so bounded by that auction's activity); when calls arrive, the
-log is merged and replayed, and rows are emitted for every call from the
-earliest changed ``seq`` on. The sink keeps a history, so the latest row per
-``(auction_id, seq)`` is the answer.
+Calls may arrive out of ``seq`` order and copies may arrive late, yet the result is defined by ``seq``
+order. An auction's calls are kept in blocks, each with the book as it stood before its first call. New
+calls are put into their blocks, and calls are replayed from there on only until the book is again the
+one that a later block has saved. Work so follows the new calls and not the length of the log. A row is
+emitted for every replayed call; the sink keeps a history, so the latest row per ``(auction_id, seq)``
+is the answer.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from tallyho.session import ship_package
+from tallyho.operators.auctions import Book, calls_in
+from tallyho.session import code_travels_whole, ship_package
 
 RUNNING_WINNER_SCHEMA = "auction_id bigint, seq bigint, winner string, price int"
-LOG_STATE_SCHEMA = "reserve int, seqs array<bigint>, buyers array<string>, prices array<int>, times array<int>"
-
-
-def _winner(book: dict, entered: dict):
-    if not book:
-        return None, None
-    order = sorted(book, key=lambda b: (-book[b], entered[b]))
-    if len(order) == 1:
-        return order[0], book[order[0]]
-    return order[0], book[order[1]]
-
-
-def _replay(reserve: int, log: pd.DataFrame, emit_from: int) -> pd.DataFrame:
-    book: dict = {}
-    entered: dict = {}
-    seqs, winners, prices = [], [], []
-    for seq, buyer, price, time in zip(log["seq"], log["buyer_id"], log["price"], log["time"]):
-        valid = buyer is not None and not pd.isna(buyer) and not pd.isna(price)
-        if valid:
-            price = int(price)
-            m = max(book.values()) if book else None
-            if not book:
-                if price >= reserve:
-                    book[buyer] = price
-                    entered[buyer] = seq
-            elif price >= m:
-                if int(time) == -1:
-                    if buyer in book:
-                        del book[buyer]
-                        del entered[buyer]
+#: Calls of a block; one that has grown to twice as many is split.
+BLOCK_CALLS = 64
+
+_FIRST = -(1 << 63)
+_CALLS = "seqs array<bigint>, buyers array<string>, prices array<int>, times array<int>"
+_BOOK = "standing array<string>, bids array<int>, entered array<bigint>"
+
+Call = tuple[int, "str | None", "int | None", int]
+
+
+class Blocks:
+    """The blocks of one auction's calls; ``starts[k]`` is the least ``seq`` that block ``k`` may hold.
+
+    ``load`` and ``save`` reach a block by its start: its calls in order, and the book before them as
+    ``(buyer, price, entered)``.
+    """
+
+    def __init__(self, reserve: int, starts: list[int], load, save):
+        self.reserve, self.starts, self.load, self.save = reserve, starts, load, save
+
+    def add(self, calls: list[Call]) -> list[tuple[int, str | None, int | None]]:
+        """Take new calls, copies included; returns ``(seq, winner, price)`` of every replayed call."""
+        fresh: dict[int, dict[int, Call]] = defaultdict(dict)
+        for call in calls:
+            fresh[self.starts[bisect_right(self.starts, call[0]) - 1]].setdefault(call[0], call)
+        results, book, at = [], None, 0
+        while at < len(self.starts):
+            start = self.starts[at]
+            if start not in fresh and book is None:
+                later = [s for s in fresh if s > start]
+                if not later:
+                    break
+                at = self.starts.index(min(later))
+                continue
+            held, standing = self.load(start)
+            known = {c[0] for c in held}
+            new = [c for s, c in fresh.pop(start, {}).items() if s not in known]
+            if book is not None:
+                if sorted(standing) == (now := sorted((b, *v) for b, v in book.held.items())):
+                    book = None  # from here on all is as it was
                 else:
-                    if buyer not in book:
-                        entered[buyer] = seq
-                    book[buyer] = price
-        if seq >= emit_from:
-            w, p = _winner(book, entered)
-            seqs.append(int(seq))
-            winners.append(w)
-            prices.append(p)
-    return pd.DataFrame({"seq": seqs, "winner": winners, "price": pd.array(prices, dtype="Int32")})
-
-
-def _running_winner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        reserve, seqs, buyers, prices, times = state.get
-        old = pd.DataFrame({"seq": list(seqs), "buyer_id": list(buyers), "price": list(prices), "time": list(times)})
-    else:
-        reserve = int(new["reserve_price"].iloc[0])
-        old = pd.DataFrame({"seq": [], "buyer_id": [], "price": [], "time": []})
-    fresh = new[~new["seq"].isin(old["seq"])].drop_duplicates("seq")
-    if fresh.empty:
-        return
-    log = pd.concat([old, fresh[["seq", "buyer_id", "price", "time"]]], ignore_index=True).sort_values("seq", kind="stable")
-    log["price"] = log["price"].astype("Int32")
-    log["time"] = log["time"].astype("Int32")
-    out = _replay(reserve, log, int(fresh["seq"].min()))
-    state.update(
-        (
-            reserve,
-            [int(s) for s in log["seq"]],
-            [None if pd.isna(b) else b for b in log["buyer_id"]],
-            [None if pd.isna(p) else int(p) for p in log["price"]],
-            [None if pd.isna(t) else int(t) for t in log["time"]],
-        )
-    )
-    out.insert(0, "auction_id", key[0])
-    yield out
+                    standing = now
+            if book is None and not new:
+                at += 1
+                continue
+            first_new = min((c[0] for c in new), default=_FIRST) if book is None else _FIRST
+            held = sorted(held + new, key=lambda c: c[0])
+            pieces = [held[i : i + BLOCK_CALLS] for i in range(0, len(held), BLOCK_CALLS)] if len(held) >= 2 * BLOCK_CALLS else [held]
+            book = Book(self.reserve, standing)
+            for k, piece in enumerate(pieces):
+                self.save(piece[0][0] if k else start, piece, [(b, *v) for b, v in book.held.items()])
+                for call in piece:
+                    book.take(*call)
+                    if call[0] >= first_new:
+                        results.append((call[0], *book.winner()))
+            self.starts[at + 1 : at + 1] = [piece[0][0] for piece in pieces[1:]]
+            at += len(pieces)
+        return results
+
+
+class _RunningWinner(StatefulProcessor):
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.auction = handle.getValueState("auction", "reserve int, starts array<bigint>")
+        self.blocks = handle.getMapState("blocks", "start bigint", f"{_CALLS}, {_BOOK}")
+
+    def _load(self, start: int) -> tuple[list[Call], list[tuple[str, int, int]]]:
+        row = self.blocks.getValue((start,))
+        return ([], []) if row is None else (list(zip(*row[:4])), list(zip(*row[4:])))
+
+    def _save(self, start: int, calls: list[Call], standing: list[tuple[str, int, int]]) -> None:
+        columns = [*map(list, zip(*calls)), *(map(list, zip(*standing)) if standing else ([], [], []))]
+        self.blocks.updateValue((start,), tuple(columns))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        calls, reserve = [], 0
+        for pdf in rows:
+            reserve = int(pdf["reserve_price"].iloc[0])
+            calls += [(int(s), b, None if p is None else int(p), int(t)) for s, b, p, t in calls_in(pdf, "seq", "buyer_id", "price", "time")]
+        reserve, starts = self.auction.get() if self.auction.exists() else (reserve, [_FIRST])
+        blocks = Blocks(reserve, list(starts), self._load, self._save)
+        results = blocks.add(calls)
+        self.auction.update((reserve, blocks.starts))
+        if results:
+            seqs, winners, prices = zip(*results)
+            yield pd.DataFrame({"auction_id": key[0], "seq": seqs, "winner": winners, "price": pd.array(prices, dtype="Int32")})
+
+    def close(self) -> None:
+        pass
 
 
 def running_winners(calls: DataFrame, lots: DataFrame) -> DataFrame:
     """Stream of ``auction_id, seq, winner, price`` rows (latest per key wins).
 
-    Calls naming no auction of ``lots`` are dropped by a stream-static join.
+    Calls naming no auction of ``lots`` are dropped by a stream-static join. Needs the RocksDB state store.
     """
     ship_package(calls.sparkSession)
     known = calls.join(lots.select("auction_id", "reserve_price"), "auction_id")
-    return known.groupBy("auction_id").applyInPandasWithState(
-        _running_winner,
-        outputStructType=RUNNING_WINNER_SCHEMA,
-        stateStructType=LOG_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    with code_travels_whole(__name__), code_travels_whole("tallyho.operators.auctions"):
+        return known.groupBy("auction_id").transformWithStateInPandas(
+            _RunningWinner(), outputStructType=RUNNING_WINNER_SCHEMA, outputMode="append", timeMode="None"
+        )
