@@ -25,7 +25,7 @@ of any other buyer, their own price when alone, or the reserve with no buyer.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, Window, WindowSpec
@@ -219,6 +219,38 @@ def settle(lots: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
+def simulate_reserves(lots: DataFrame, bids: DataFrame, reserves: Sequence[int]) -> DataFrame:
+    """``reserve_price, auctions, sold, revenue, median_price`` if all lots had had each of these reserves.
+
+    Calls are shuffled and sorted once; each is put into one book per reserve as it streams by.
+    The median is a price that occurs: the smallest that half of the sold auctions do not exceed.
+    """
+    ship_package(lots.sparkSession)
+    reserves = list(dict.fromkeys(map(int, reserves)))
+
+    def fold(batches):
+        current, books = None, []
+        for pdf in batches:
+            sold = []
+            for auction, seq, buyer, price, time in calls_in(pdf, "auction_id", "seq", "buyer_id", "price", "time"):
+                if auction != current:
+                    sold += [(b.reserve, b.winner()[1]) for b in books if b.held]
+                    current, books = auction, [Book(r) for r in reserves]
+                for book in books:
+                    book.take(seq, buyer, None if price is None else int(price), time)
+            yield pd.DataFrame(sold, columns=["reserve_price", "price"])
+        yield pd.DataFrame([(b.reserve, b.winner()[1]) for b in books if b.held], columns=["reserve_price", "price"])
+
+    calls = known_calls(lots, bids).select("auction_id", "seq", "buyer_id", "price", "time")
+    prices = calls.repartition("auction_id").sortWithinPartitions("auction_id", "seq").mapInPandas(fold, "reserve_price int, price int")
+    sums = prices.groupBy("reserve_price").agg(
+        F.count(F.lit(1)).alias("sold"), F.sum("price").alias("revenue"), F.expr("percentile_disc(0.5) within group (order by price)").cast("int").alias("median_price")
+    )
+    every = lots.agg(F.count(F.lit(1)).alias("auctions")).select(F.explode(F.array(*map(F.lit, reserves))).alias("reserve_price"), "auctions")
+    none = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("sold", "revenue")}
+    return every.join(sums, "reserve_price", "left").withColumns(none).select("reserve_price", "auctions", "sold", "revenue", "median_price")
+
+
 def buyer_statements(books: DataFrame) -> DataFrame:
     """``buyer_id, auctions, standing, won, amount_due``: auctions joined, still held, won, and what they cost.
 

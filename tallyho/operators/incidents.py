@@ -45,6 +45,25 @@ def clean_incidents(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*INCIDENT_SCHEMA.fieldNames()).distinct()
 
 
+def tidy_records(records: DataFrame) -> DataFrame:
+    """Typed records under the rules for CSV lines: texts without outer spaces, only real dates and times."""
+    texts = {f.name: F.nullif(F.btrim(f.name), F.lit("")) for f in INCIDENT_SCHEMA.fields if f.name not in ("X", "Y")}
+    tidy = records.withColumns(texts).withColumn("date", _report_date(F.col("date")))
+    return tidy.where(F.col("date").isNotNull() & F.col("time").rlike(_CLOCK_TIME)).select(*INCIDENT_SCHEMA.fieldNames())
+
+
+def incident_summary(reports: DataFrame) -> DataFrame:
+    """``level, ppdistrict, category, reports, first_date, last_date`` of distinct reports, with all subtotals.
+
+    A column that a level does not use is null; a null district or category is also a group of its own.
+    """
+    level = F.element_at(F.array(*map(F.lit, ("district_category", "district", "category", "all"))), F.grouping_id().cast("int") + 1)
+    cube = reports.distinct().cube("ppdistrict", "category").agg(
+        level.alias("level"), F.count(F.lit(1)).alias("reports"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    return cube.select("level", "ppdistrict", "category", "reports", "first_date", "last_date")
+
+
 def unusable_lines(checked: DataFrame) -> DataFrame:
     """``path, text, reason`` of every line that gives no report."""
     return checked.where(F.col("reason").isNotNull()).select("path", F.col("value").alias("text"), "reason")

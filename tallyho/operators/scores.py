@@ -93,12 +93,16 @@ def spammy_users_per_window(events: DataFrame, window_ms: int = HOUR_MS, weight:
 
 def flagged_user_counts(events: DataFrame, window_ms: int = HOUR_MS, weight: float = SPAM_WEIGHT) -> DataFrame:
     """``window_start, users, mean_total, flagged_users`` for every window with an event."""
-    totals = _user_window_totals(events, window_ms)
-    means = totals.groupBy("window_start").agg(
+    return count_flagged(_user_window_totals(events, window_ms), weight)
+
+
+def count_flagged(user_totals: DataFrame, weight: float = SPAM_WEIGHT) -> DataFrame:
+    """``window_start, users, mean_total, flagged_users`` from ``window_start, user, total_score``."""
+    means = user_totals.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("users"), F.avg(F.col("total_score").cast("double")).alias("mean_total")
     )
     is_flagged = F.col("total_score") > F.lit(float(weight)) * F.col("mean_total")
-    return totals.join(means, "window_start").groupBy("window_start", "users", "mean_total").agg(F.count_if(is_flagged).alias("flagged_users"))
+    return user_totals.join(means, "window_start").groupBy("window_start", "users", "mean_total").agg(F.count_if(is_flagged).alias("flagged_users"))
 
 
 def league_table(team_totals: DataFrame) -> DataFrame:

@@ -44,6 +44,21 @@ def word_count(lines: DataFrame, separator: str = WORD_SEPARATOR, value_col: str
     return counts.withColumn("text", format_counts("word", "count"))
 
 
+def distinctive_words(lines: DataFrame) -> DataFrame:
+    """``path, word, count, files, weight``: how typical each word is of each file.
+
+    The weight is the word's share of the file's words times ``ln(files in all / files with the word)``, so a
+    word found everywhere weighs 0. Lines shrink to one row per file and word before anything is joined.
+    """
+    words = lines.select("path", F.explode(words_of(F.col("value"))).alias("word"))
+    counts = words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
+    sizes = counts.groupBy("path").agg(F.sum("count").alias("size"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    every_file = lines.select(F.count_distinct("path")).scalar()
+    weight = F.col("count") / F.col("size") * F.ln(every_file / F.col("files"))
+    return counts.join(sizes, "path").join(spread, "word").select("path", "word", "count", "files", weight.alias("weight"))
+
+
 def count_per_element(df: DataFrame, col: str = "value") -> DataFrame:
     """How often each distinct value occurs (exact comparison)."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))

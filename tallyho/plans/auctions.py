@@ -45,6 +45,16 @@ def buyer_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.buyer_statements(au.buyer_books(outcomes))
 
 
+#: Reserve prices to try on past auctions.
+CANDIDATE_RESERVES = (0, 10, 30, 100, 300, 1000)
+
+
+def reserve_price_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What past auctions would have sold and earned under other reserve prices."""
+    lots, bids = (read_table(spark, tables_dir, t) for t in ("auction_lots", "auction_bids"))
+    return au.simulate_reserves(lots, bids, CANDIDATE_RESERVES)
+
+
 def settle_auctions_job(spark: SparkSession, lots_path: str, bids_path: str, output_table: str) -> dict:
     """Settle every auction and write the settlement table (Parquet, replaced).
 

@@ -7,12 +7,15 @@ read text log files instead and write their results as text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions.scalars import LOS_ANGELES, parse_zoned_minute
 from tallyho.operators import events as ev
-from tallyho.operators import lateness, scores, sessions, thresholds
+from tallyho.operators import lateness, retention, scores, sessions, thresholds, upkeep
+from tallyho.session import checkpoint_root
 from tallyho.sinks.text import write_records_text
 from tallyho.sources.tables import read_table
 
@@ -78,8 +81,9 @@ def hourly_team_score_in_range(spark: SparkSession, tables_dir: str) -> DataFram
     return hourly_team_score_frame(game_events(spark, tables_dir, carry=()), 60, "2026-10-31-22-00", "2026-11-01-02-30")
 
 
-def spammy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores.spammy_users(game_events(spark, tables_dir, carry=()))
+def spammy_users(spark: SparkSession, tables_dir: str, counted: Observation | None = None) -> DataFrame:
+    """Users far above the mean total; ``counted`` gets their number as ``flagged_users``."""
+    return scores.spammy_users(game_events(spark, tables_dir, carry=()), observation=counted or Observation("spammy_users"))
 
 
 def spammy_users_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +127,7 @@ def threshold_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return thresholds.threshold_crossings(game_events(spark, tables_dir), 5000)
 
 
-def threshold_crossings_per_window(spark: SparkSession, tables_dir: str, window_minutes: int = 60) -> DataFrame:
+def threshold_crossings_per_window(spark: SparkSession, tables_dir: str, window_minutes: int = 60, threshold: int = 5000) -> DataFrame:
     """Crossings whose running totals restart in every hourly window.
 
     Inside a window, events are bucketed by minute so that no sort group holds a
@@ -131,11 +135,26 @@ def threshold_crossings_per_window(spark: SparkSession, tables_dir: str, window_
     """
     events = ev.with_window_start(game_events(spark, tables_dir), int(window_minutes) * MINUTE_MS)
     out = thresholds.threshold_crossings(
-        events, 5000, keys=("window_start", "team"), bucket=F.floor(F.col("timestamp_ms") / F.lit(MINUTE_MS))
+        events, threshold, keys=("window_start", "team"), bucket=F.floor(F.col("timestamp_ms") / F.lit(MINUTE_MS))
     )
     return out.select("window_start", "team", "crossing_no", "total_score")
 
 
+def player_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the players who are new on a day, how many play again on each later day."""
+    return retention.player_retention(game_events(spark, tables_dir, carry=()))
+
+
+def hourly_totals_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly team totals kept up to date delivery by delivery over ``scripted_messages``."""
+    messages = read_table(spark, tables_dir, "scripted_messages")
+    events = ev.parse_game_events(messages, carry=("batch_no",), event_time_from="attribute")
+    folder = f"{checkpoint_root(spark)}/hourly-totals-{uuid.uuid4().hex}"
+    for delivery in sorted(r.batch_no for r in messages.select("batch_no").distinct().collect()):
+        upkeep.apply_delivery(events.where(F.col("batch_no") == delivery), delivery, folder)
+    return upkeep.hourly_totals(spark, folder)
+
+
 def lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour, how late messages arrive and what score a two-hour allowed lateness would lose."""
     lines = game_lines(spark, tables_dir, carry=("publish_time",))

@@ -222,3 +222,31 @@ SELECT window_start, count(*) AS messages,
 FROM timed GROUP BY window_start
 """
 )
+
+PLAYER_RETENTION_SQL = (
+    "WITH " + VALID_EVENTS_CTE + """, days AS (
+  SELECT DISTINCT "user", CAST(timezone('America/Los_Angeles', timezone('UTC', event_time)) AS DATE) AS day FROM events
+), firsts AS (
+  SELECT "user", min(day) AS first_day FROM days GROUP BY "user"
+), sizes AS (
+  SELECT first_day, count(*) AS new_users FROM firsts GROUP BY first_day
+)
+SELECT first_day, CAST(date_diff('day', first_day, day) AS INTEGER) AS days_later, new_users,
+       count(*) AS active_users, count(*) / new_users AS retention
+FROM days JOIN firsts USING ("user") JOIN sizes USING (first_day)
+GROUP BY first_day, day, new_users
+"""
+)
+
+HOURLY_TOTALS_UPKEEP_SQL = (
+    "WITH " + valid_events_cte("scripted_messages", "batch_no, attributes") + """, dated AS (
+  SELECT *, CASE WHEN regexp_full_match(attributes['timestamp_ms'], '[+-]?[0-9]+')
+                 THEN TRY_CAST(attributes['timestamp_ms'] AS BIGINT) END AS sent_ms
+  FROM events
+)
+SELECT team, timezone('UTC', time_bucket(INTERVAL 1 HOUR, epoch_ms(sent_ms))) AS window_start, CAST(sum(score) AS BIGINT) AS total_score,
+       count(DISTINCT batch_no) AS deliveries, max(batch_no) AS last_batch
+FROM dated WHERE sent_ms BETWEEN -62135596800000 AND 253402300799999
+GROUP BY team, window_start
+"""
+)

@@ -62,6 +62,11 @@ def udf_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return udfs.udf_sql(spark, word_count(spark, tables_dir))
 
 
+def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords: every word of every file, weighed by how typical it is of the file."""
+    return text.distinctive_words(corpus(spark, tables_dir))
+
+
 def udtf_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return udfs.udtf_flat_map(spark, corpus(spark, tables_dir))
 

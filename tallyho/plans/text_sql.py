@@ -64,3 +64,11 @@ FROM w JOIN t USING (path, line_no) GROUP BY 1, 2
 FORMATTED_WORD_COUNTS_SQL = (
     "WITH " + WORDS_CTE + "SELECT word, word || ': ' || CAST(count(*) AS VARCHAR) AS text FROM w GROUP BY word"
 )
+
+DISTINCTIVE_WORDS_SQL = "WITH " + WORDS_CTE + """
+, counts AS (SELECT path, word, count(*) AS count FROM w GROUP BY path, word)
+SELECT path, word, count, count(*) OVER (PARTITION BY word) AS files,
+       count / sum(count) OVER (PARTITION BY path)
+         * ln((SELECT count(DISTINCT path) FROM corpus_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""

@@ -113,6 +113,8 @@ def game_stats_job(
 ) -> list[StreamingQuery]:
     """Spammer-free team totals (``<prefix>_team``) and mean session lengths (``<prefix>_sessions``).
 
+    With the team totals, the users of each window and those flagged are counted in ``<prefix>_flagged``.
+
     ``outputs`` selects which of the two queries to start. By default both run every
     five minutes: session statistics drop late rows one run after they are due.
     """
@@ -147,6 +149,7 @@ def _clean_team_query(events, table_prefix, checkpoint_dir, fixed_window_minutes
             "append",
             trigger,
             transform=leaderboard.clean_team_batch(),
+            also={f"{table_prefix}_flagged": leaderboard.flagged_users_batch()},
         )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyho.operators.events import window_start_column
-from tallyho.operators.scores import SPAM_WEIGHT, clean_totals_from_partials
+from tallyho.operators.scores import SPAM_WEIGHT, clean_totals_from_partials, count_flagged
 from tallyho.session import ship_package
 from tallyho.sinks.tables import latest_per_key
 from tallyho.streaming.clock import has_reached, wake_after
@@ -123,6 +123,16 @@ def clean_team_batch(weight: float = SPAM_WEIGHT):
     return transform
 
 
+def flagged_users_batch(weight: float = SPAM_WEIGHT):
+    """Per-batch step: how many users played in each window just closed, and how many were flagged."""
+
+    def transform(batch: DataFrame) -> DataFrame:
+        totals = batch.groupBy("window_start", "user").agg(F.sum("total_score").alias("total_score"))
+        return count_flagged(totals, weight)
+
+    return transform
+
+
 def session_window_means(events: DataFrame, gap_minutes: int = 5, window_minutes: int = 30) -> DataFrame:
     """``window_start, mean_duration, sessions`` over sessions ending in each window (append mode).
 

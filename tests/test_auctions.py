@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tallyho.operators import auctions as au
 from tallyho.plans import auctions as plans
+from tallyho.sources.tables import read_table
 from tests import auction_model as model
 
 
@@ -64,7 +65,7 @@ def _check(spark, lots_rows, bid_rows):
 def test_known_cases(spark):
     lots = [(1, 30), (2, 30), (3, 30), (4, 30), (5, 30), (6, 30), (7, 30)]
     bids = [
-        (1, 1, "1", 30, 1),
+        (1, 4, "solo", 61, 9),
         (2, 1, "p", 35, 1), (2, 2, "q", 42, 1), (2, 3, "r", 57, 2), (2, 4, "q", 88, 2),
         (3, 1, "a", 10, 1), (3, 2, "b", 30, 1),
         (4, 1, "a", 40, 1), (4, 2, "b", 90, 1), (4, 3, "b", 90, -1), (4, 4, "c", 50, 1),
@@ -72,7 +73,7 @@ def test_known_cases(spark):
         (6, 1, "a", 50, 1), (6, 2, "b", 50, 1),
     ]
     _, _, settled = _run(spark, lots, bids)
-    assert settled[1][1:] == ("1", 30, 1, 1)
+    assert settled[1][1:] == ("solo", 61, 1, 1)
     assert settled[2][1:3] == ("q", 57) and settled[2][3] == 3
     assert settled[3][1:3] == ("b", 30)
     assert settled[4][1:3] == ("c", 40)
@@ -156,3 +157,18 @@ def test_surge_settlement_counts_every_call(spark, sf_mid):
         calls[auction].add(seq)
     got = {r.auction_id: tuple(r)[1:] for r in plans.settle_surge(spark, sf_mid).collect()}
     assert got == {a: (*v, len(calls[a])) for a, v in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reserve_simulation_settles_as_the_model(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    lots = [r.auction_id for r in read_table(spark, tables, "auction_lots").collect()]
+    calls = {a: {} for a in lots}
+    for r in read_table(spark, tables, "auction_bids").collect():
+        if r.auction_id in calls:
+            calls[r.auction_id][r.seq] = (r.seq, r.buyer_id, r.price, r.time)
+    for r in plans.reserve_price_simulation(spark, tables).collect():
+        books = [model.replay(r.reserve_price, list(c.values()))[1:3] for c in calls.values()]
+        prices = sorted(model.settle(r.reserve_price, book, entered)[1] for book, entered in books if book)
+        median = prices[(len(prices) - 1) // 2] if prices else None
+        assert (r.auctions, r.sold, r.revenue, r.median_price) == (len(lots), len(prices), sum(prices), median)

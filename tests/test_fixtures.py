@@ -164,14 +164,14 @@ def test_threshold_crossings(spark):
 
 
 def test_threshold_crossings_per_window(spark):
+    """Totals restart every ten minutes; a level lost again can be passed again, two at once give one row."""
     minute = 60_000
-    rows = [("red", 30, 1), ("red", 45, 2), ("red", 40, 3), ("red", 20, 6), ("red", 99, 7)]
+    rows = [("otter", 20, 3), ("otter", 35, 4), ("heron", 60, 4), ("heron", -30, 8), ("heron", 25, 9), ("otter", 10, 12), ("otter", 45, 13), ("heron", 120, 21)]
     df = spark.createDataFrame(
         [(t, i, s, m * minute) for i, (t, s, m) in enumerate(rows)], "team string, message_id bigint, score int, timestamp_ms bigint"
-    ).withColumn("window_start", F.timestamp_millis(F.col("timestamp_ms") - F.col("timestamp_ms") % (5 * minute)))
-    got = sorted((r.window_start.minute if r.window_start.tzinfo else r.window_start.minute, r.total_score)
-                 for r in thresholds.threshold_crossings(df, 100, keys=("window_start", "team"), bucket_ms=minute).collect())
-    assert [t for _, t in got] == [115, 119]
+    ).withColumn("window_start", F.floor(F.col("timestamp_ms") / (10 * minute)) * 10)
+    got = thresholds.threshold_crossings(df, 50, keys=("window_start", "team"), bucket_ms=minute).collect()
+    assert sorted(tuple(r) for r in got) == [(0, "heron", 1, 60), (0, "heron", 2, 55), (0, "otter", 1, 55), (10, "otter", 1, 55), (20, "heron", 1, 120)]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])

@@ -25,6 +25,8 @@ CASES = [
     (game.user_session_summary, game_sql.USER_SESSION_SUMMARY_SQL),
     (game.threshold_crossings, game_sql.THRESHOLD_CROSSINGS_SQL),
     (game.threshold_crossings_per_window, game_sql.THRESHOLD_CROSSINGS_PER_WINDOW_SQL),
+    (game.player_retention, game_sql.PLAYER_RETENTION_SQL),
+    (game.hourly_totals_upkeep, game_sql.HOURLY_TOTALS_UPKEEP_SQL),
     (game.lateness_report, game_sql.LATENESS_REPORT_SQL),
 ]
 
@@ -37,3 +39,9 @@ def test_matches_expected_sql(spark, data_root, job, sql, folder):
         pytest.skip(f"no {folder} folder")
     n = assert_same_bag(job(spark, tables), tables, sql)
     assert n >= 0
+
+
+def test_crossings_of_a_low_threshold_per_window(spark, sf_mid):
+    sql = game_sql.THRESHOLD_CROSSINGS_PER_WINDOW_SQL
+    assert "5000" in sql
+    assert assert_same_bag(game.threshold_crossings_per_window(spark, sf_mid, threshold=200), sf_mid, sql.replace("5000", "200")) > 50

@@ -175,3 +175,17 @@ def test_load_incidents_sets_unusable_lines_aside(spark, tmp_path):
     ]
     bad = {r.text: r.reason for r in spark.read.parquet(str(tmp_path / "bad")).collect()}
     assert bad == {k: v for k, v in lines.items() if v not in (None, "report")}
+
+
+def test_incident_summary(spark):
+    """Made-up reports: equal ones count once, and every level adds up to the same number."""
+    from tallyho.operators import incidents
+
+    base = ["1", "Theft", None, "Monday", "03/01/2024", "10:00", "North", None, None, 1.0, None, "7"]
+    rows = [base, base, [" 1 ", *base[1:]], ["2", *base[1:6], " ", *base[7:]], ["3", None, *base[2:4], "02/30/2024", *base[5:]], [*base[:5], "24:00", *base[6:]], ["4", None, *base[2:]]]
+    tidy = incidents.tidy_records(spark.createDataFrame([tuple(r) for r in rows], files.INCIDENT_SCHEMA))
+    got = {(r.level, r.ppdistrict, r.category): r.reports for r in incidents.incident_summary(tidy).collect()}
+    assert got == {
+        ("district_category", "North", "Theft"): 1, ("district_category", None, "Theft"): 1, ("district_category", "North", None): 1,
+        ("district", "North", None): 2, ("district", None, None): 1, ("category", None, "Theft"): 2, ("category", None, None): 1, ("all", None, None): 3,
+    }

@@ -17,6 +17,7 @@ CASES = [
     (text.word_filter_counters, text_sql.WORD_FILTER_COUNTERS_SQL),
     (text.spread_timestamps, text_sql.SPREAD_TIMES_SQL),
     (text.windowed_word_count, text_sql.WINDOWED_WORD_COUNTS_SQL),
+    (text.distinctive_words, text_sql.DISTINCTIVE_WORDS_SQL),
     (text.udf_column, text_sql.FORMATTED_WORD_COUNTS_SQL),
     (text.udf_sql, text_sql.FORMATTED_WORD_COUNTS_SQL),
 ]
