@@ -16,11 +16,11 @@ writes the files, so tasks may be repeated and any storage it can reach will do.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyho.llm.words import slice_hashes, text_bytes
 from tallyho.session import checkpoint_root, ship_package
 from tallyho.sources.tables import read_table
 
 #: Ids from which on a block is closed; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
-#: Pieces of text whose ids a worker remembers before it lets go of those not met since.
-REMEMBERED_PIECES = 800_000
+#: Pieces of text whose ids a worker remembers before it lets go of those met only once.
+REMEMBERED_PIECES = 2_000_000
+#: Text that is cut into pieces at once.
+CHUNK_BYTES = 8 << 20
 
 _BLOCKS = "part int, block bigint, first bigint, doc_ids array<bigint>, ends array<bigint>, width int, packed binary"
 
@@ -62,65 +65,105 @@ def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return np.packbits(np.pad(bits, ((0, 0), (0, 32 - width))), axis=1, bitorder="little").view("<u4").ravel()
 
 
+def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
+    found = np.zeros(256, bool)
+    for low, high in ranges:
+        found[low : high + 1] = True
+    return found
+
+
+_ALPHANUMERIC = _bytes_in((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
+_PUNCTUATION = _bytes_in((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
+_WHITE = _bytes_in((0x09, 0x0D), (0x1C, 0x20))
+#: First bytes of characters beyond ASCII of which some are white space.
+_MAYBE_WHITE = _bytes_in((0xC2, 0xC2), (0xE1, 0xE3))
+
+
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where texts may be cut and encoded piece by piece, with the start of every text.
+
+    Byte-level splitting never joins a visible character with the white space after it, nor a letter
+    or digit with the punctuation after it. So cuts are made before a single space or a line end after
+    a visible character, and before punctuation after an ASCII letter or digit.
+    """
+    if not len(data):
+        return bounds[:0]
+    padded = np.concatenate((np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)))
+    before, after = padded[2:-2], padded[4:]
+    cut = _PUNCTUATION[data] & _ALPHANUMERIC[before]
+    at = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    white = _WHITE[before[at]] | (before[at] >= 0x80) & (_MAYBE_WHITE[padded[1:][at]] | _MAYBE_WHITE[padded[at]])
+    white |= (data[at] == 0x20) & (_WHITE[after[at]] | _MAYBE_WHITE[after[at]])
+    cut[at[~white]] = True
+    cut[bounds[:-1][np.diff(bounds) > 0]] = True
+    return np.flatnonzero(cut)
+
+
 class PieceEncoder:
     """A byte-level tokenizer that encodes each distinct piece of text once.
 
-    Byte-level splitting never joins a visible character with the white space after it, nor a
-    letter or digit with the punctuation after it, so a text may be cut there and encoded
-    piece by piece. Words between single spaces are looked up first; new ones are cut finer.
-    The tokenizer's added tokens, such as an end-of-text mark, have ids of their own; texts are
-    split at them before.
+    Texts are cut, hashed and put together from the ids of their pieces for a whole column at a
+    time; only pieces not met before reach the tokenizer. Texts with one of its added tokens, such as
+    an end-of-text mark, are left to the tokenizer whole.
     """
 
-    _cut = re.compile(r"(?<=\S) (?=\S)")
-    _wide = re.compile(r" \s|\s ")
-    _fine = re.compile(r"(?<=[^\W_])(?=[!-/:-@\[-`{-~])|(?<=\S)(?=\n)")
-
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        # Some tokens take in the white space around them or count only as whole words.
-        self._bound = any(t.lstrip or t.rstrip or t.single_word for t in added)
-        longest_first = sorted((re.escape(t.content) for t in added), key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(longest_first)})") if longest_first else None
-        self.known: dict[str, bytes] = {}
-        self.former: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(pieces, found))
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids that the tokenizer itself gives for the whole text."""
-        if not self._added or not self._added.search(text):
-            return self._encode_plain(text)
-        if self._bound:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        parts = self._added.split(text)
-        marks = [np.array([self.tokenizer.token_to_id(t)], "<u4") for t in parts[1::2]]
-        plain = [self._encode_plain(t) for t in parts[::2]]
-        return np.concatenate([plain[0], *(ids for pair in zip(marks, plain[1:]) for ids in pair)])
-
-    def _encode_plain(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, "<u4")
-        wide = text[0] == " " or text[-1] == " " or self._wide.search(text)
-        words = self._cut.split(text) if wide else text.split(" ")
-        words[1:] = [" " + w for w in words[1:]]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.former, self.known = self.known, {}
-        if new := set(words).difference(self.known):
-            again = [w for w in new if w in self.former]
-            self.known.update((w, self.former[w]) for w in again)
-            new.difference_update(again)
-            cut = [(w, parts) for w in new if len(parts := self._fine.split(w)) > 1]
-            whole = new.difference([w for w, _ in cut])
-            self._learn(list(whole.union(*(parts for _, parts in cut)).difference(self.known)))
-            self.known.update((w, b"".join([self.known[p] for p in parts])) for w, parts in cut)
-        return np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(added)) if added else None
+        self._forget(np.zeros(0, bool))
+
+    def _forget(self, kept: np.ndarray) -> None:
+        """Remember only the ``kept`` pieces."""
+        if not len(kept):
+            self.hashes, self.sizes, self.uses, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+        else:
+            self.ids = self.ids[np.repeat(kept, self.sizes)]
+            self.hashes, self.sizes, self.uses = self.hashes[kept], self.sizes[kept], np.zeros(int(kept.sum()), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known = dict(zip(self.hashes.tolist(), range(len(self.hashes))))
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.known.update(zip(hashes.tolist(), range(len(self.hashes), len(self.hashes) + len(hashes))))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.ids = np.append(self.ids, np.fromiter(itertools.chain.from_iterable(found), "<u4", int(sizes.sum())))
+        self.hashes, self.sizes, self.uses = np.append(self.hashes, hashes), np.append(self.sizes, sizes), np.append(self.uses, np.zeros(len(sizes), np.int64))
+
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """For every text of a column, the ids that the tokenizer itself gives for it; none for a null."""
+        data, bounds = text_bytes(column)
+        row = 0
+        while row < len(column):
+            stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, "right")) - 1)
+            yield from self._encode(data[bounds[row] : bounds[stop]], bounds[row : stop + 1] - bounds[row])
+            row = stop
+
+    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        start = piece_starts(data, bounds)
+        end = np.append(start[1:], len(data))[: len(start)]
+        hashes, first, piece = np.unique(slice_hashes(data, start, end), return_index=True, return_inverse=True)
+        if len(self.hashes) + len(hashes) > REMEMBERED_PIECES:
+            self._forget(self.uses > 1 if (self.uses > 1).sum() < REMEMBERED_PIECES // 2 else np.zeros(0, bool))
+        own = np.fromiter(map(self.known.get, hashes.tolist(), itertools.repeat(-1)), np.int64, len(hashes))
+        if len(new := np.flatnonzero(own < 0)):
+            raw, own[new] = data.tobytes(), np.arange(len(self.hashes), len(self.hashes) + len(new))
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())])
+        self.uses[own] += 1
+        used = own[piece]
+        size = self.sizes[used]
+        ends = np.append(0, np.cumsum(size))
+        ids = self.ids[np.repeat(self.starts[used] - ends[:-1], size) + np.arange(ends[-1])]
+        texts = np.split(ids, ends[np.searchsorted(start, bounds[1:-1])])
+        if self._added:
+            raw = data.tobytes()
+            for k in {int(np.searchsorted(bounds, m.start(), "right")) - 1 for m in self._added.finditer(raw)}:
+                texts[k] = np.array(self.tokenizer.encode(raw[bounds[k] : bounds[k + 1]].decode(), add_special_tokens=False).ids, "<u4")
+        return texts
 
 
 @functools.lru_cache(maxsize=1)
@@ -146,8 +189,8 @@ def _write_blocks(tokenizer_path: str, end_id: int, block_ids: int):
             return pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                ids = np.append(ids, np.uint32(end_id))
                 held += len(ids)
                 doc_ids.append(doc_id)
                 ends.append(held)

@@ -109,6 +109,24 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray, alphabet: Alphabet) -> tup
     return start, end, mix(hashes + (end - start).astype(np.uint64) * _STEP)
 
 
+_ALL_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
+
+
+def slice_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of every slice; slices follow one another without gaps."""
+    hashes, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):  # some bytes at a time, whole slices only
+        to = max(at + 1, int(np.searchsorted(start, start[at] + PIECE_BYTES)))
+        low, high = int(start[at]), int(end[to - 1])
+        power, inverse = _powers(high - low)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(_ALL_BYTES[data[low:high]] * power[: high - low], out=sums[1:])
+        opens, closes = start[at:to] - low, end[at:to] - low
+        hashes[at:to] = mix((sums[closes] - sums[opens]) * inverse[opens] + (closes - opens).astype(np.uint64) * _STEP)
+        at = to
+    return hashes
+
+
 def words_of(column: pa.Array, alphabet: Alphabet) -> Iterator[Words]:
     """Hash the words of every row of a string column, some rows at a time."""
     data, bounds = text_bytes(column)

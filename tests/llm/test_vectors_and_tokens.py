@@ -64,6 +64,20 @@ def test_packed_ids_round_trip(width):
         assert token_files.unpack_ids(packed, width, low, high).tolist() == ids[low:high].tolist()
 
 
+@pytest.mark.parametrize("remembered", [30, 2_000_000])
+def test_pieces_give_the_tokenizers_ids(monkeypatch, remembered):
+    """Random texts of all kinds of white space, letters and marks, some of them cut in small chunks."""
+    import pyarrow as pa
+
+    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", remembered)
+    monkeypatch.setattr(token_files, "CHUNK_BYTES", 300)
+    encoder, pick = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), random.Random(9)
+    parts = ["a", "Word", "é", "à", "don't", " ", " ", "  ", "\n", "\n\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\u1680", "…", "“", "、", ".", ",", "'s", "_", "12", "²", "\x1c", "中", "😀", "<|endoftext|>"]
+    texts = [None, "", *("".join(pick.choices(parts, k=pick.randint(1, 14))) for _ in range(6000))]
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == want
+
+
 def test_token_files(spark, tmp_path):
     from tokenizers import Tokenizer
 
