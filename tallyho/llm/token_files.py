@@ -35,9 +35,9 @@ from tallyho.sources.tables import read_table
 #: Ids from which on a block is closed; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
 #: Pieces of text whose ids a worker remembers before it lets go of those met only once.
-REMEMBERED_PIECES = 2_000_000
+REMEMBERED_PIECES = 1_000_000
 #: Text that is cut into pieces at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 _BLOCKS = "part int, block bigint, first bigint, doc_ids array<bigint>, ends array<bigint>, width int, packed binary"
 
