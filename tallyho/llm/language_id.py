@@ -11,6 +11,7 @@ at most languages x ``BINS`` numbers, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +25,6 @@ from tallyho.sources.tables import read_table
 
 #: Slots that trigrams are hashed to.
 BINS = 1 << 15
-#: Languages that a document may mix.
-MOST_LANGUAGES = 3
 ROUNDS = 8
 #: Largest effect of one word, so that one odd name does not prove a language.
 WORD_EVIDENCE = 12.0
@@ -36,6 +35,7 @@ _FOLD = np.zeros(256, np.uint32)
 _FOLD[97:123] = np.arange(97, 123)
 _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
+_ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
 @dataclass
@@ -106,31 +106,37 @@ def _fit(words: np.ndarray, first: np.ndarray, share: np.ndarray) -> tuple[np.nd
     return share, np.add.reduceat(np.log(total), first)
 
 
-def _mixtures(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best language of every document and its share, from the likelihoods of its words."""
+def _mixtures(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The share of every language in every document, from the likelihoods of its words.
+
+    Languages are added as long as any document is explained better in spite of their cost.
+    """
     docs, n = len(first), words.shape[1]
     many = np.diff(np.append(first, len(words)))
     share, _ = _fit(words, first, np.full((docs, n), 1 / n))
     alone = np.add.reduceat(np.log(words), first, axis=0)
-    best = alone.argmax(axis=1)
-    most, lang, part = alone.max(axis=1), best, np.ones(docs)
+    most, chosen = alone.max(axis=1), np.eye(n)[alone.argmax(axis=1)]
     rank = (-share).argsort(axis=1).argsort(axis=1)
-    for size in range(2, min(n, MOST_LANGUAGES) + 1):
+    for size in range(2, n + 1):
         start = np.where(rank < size, share + 1e-3, 0)
         mixed, likelihood = _fit(words, first, start / start.sum(axis=1, keepdims=True))
         likelihood = likelihood - 0.5 * (size - 1) * np.log(many) - (size - 1)
         better = likelihood > most
-        most = np.where(better, likelihood, most)
-        lang = np.where(better, mixed.argmax(axis=1), lang)
-        part = np.where(better, mixed.max(axis=1), part)
-    return lang, part
+        if not better.any():
+            break
+        most, chosen[better] = np.where(better, likelihood, most), mixed[better]
+    return chosen
+
+
+def _has_letter(text: bytes) -> bool:
+    return bool(_ASCII_LETTER.search(text)) or any(map(str.isalpha, text.decode()))
 
 
 def predict_column(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Language and score of every text of a column."""
-    langs, scores = np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
+    """The main language of every text of a column, and the share of each language of the model."""
+    langs, shares = np.full(len(column), UNDETERMINED, object), np.zeros((len(column), len(model.languages)))
     if not model.languages:
-        return langs, scores
+        return langs, shares
     for row, data, bounds in _pieces(column):
         at, slot = _trigrams(data, bounds)
         if not len(at):
@@ -140,19 +146,19 @@ def predict_column(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray,
         words = np.stack([np.add.reduceat(s[slot], opens) for s in model.scores], axis=1).astype(np.float64)
         words = np.exp(np.maximum(words - words.max(axis=1, keepdims=True), -WORD_EVIDENCE))
         docs, first = np.unique(of[opens], return_index=True)
-        best, share = _mixtures(words, first)
-        for i, k, s in zip(docs.tolist(), best.tolist(), share.tolist()):
-            piece = data[bounds[i] : bounds[i + 1]]
-            if ((piece | 32) - 97 < 26).any() or any(map(str.isalpha, piece.tobytes().decode())):
-                langs[row + i], scores[row + i] = model.languages[k], min(1.0, s)
-    return langs, scores
+        mixed = _mixtures(words, first)
+        for i, k, share in zip(docs.tolist(), mixed.argmax(axis=1).tolist(), mixed):
+            if _has_letter(data[bounds[i] : bounds[i + 1]].tobytes()):
+                langs[row + i], shares[row + i] = model.languages[k], share
+    return langs, shares
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the ``keep`` columns of every document.
+    """Add ``lang_pred``, ``score`` and ``languages`` to the ``keep`` columns of every document.
 
-    Only ``text`` is looked at. The score is the language's share of the document's words. A
-    null text, a text without a letter, or an empty model gives ``und`` with score 0.
+    Only ``text`` is looked at. ``languages`` maps each language of the document to its share of the
+    words; the largest is the prediction, and its share the score. A null text, a text without a
+    letter, or an empty model gives ``und`` with score 0 and no languages.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -160,22 +166,33 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
 
     def run(batches):
         for batch in batches:
-            langs, scores = predict_column(batch.column(len(keep)), shared.value)
-            columns = [*batch.columns[: len(keep)], pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score"])
+            langs, shares = predict_column(batch.column(len(keep)), shared.value)
+            row, lang = np.nonzero(shares > 0)
+            offsets = np.searchsorted(row, np.arange(len(langs) + 1)).astype(np.int32)
+            mixed = pa.MapArray.from_arrays(offsets, pa.array(np.array([*shared.value.languages, ""], object)[lang], pa.string()), pa.array(shares[row, lang]))
+            score = np.minimum(1.0, shares.max(axis=1, initial=0.0))
+            columns = [*batch.columns[: len(keep)], pa.array(langs, pa.string()), pa.array(score, pa.float64()), mixed]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score", "languages"])
 
-    return rows.mapInArrow(run, rows.drop("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
+    added = {"lang_pred": F.lit(""), "score": F.lit(0.0), "languages": F.lit(None).cast("map<string,double>")}
+    return rows.mapInArrow(run, rows.drop("text").withColumns(added).schema)
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, all columns as they are, whose language can be told."""
+    """The documents, all columns as they are, whose language can be told.
+
+    Null texts and texts without a letter go. If nothing could be learned, all others stay.
+    """
     ship_package(docs.sparkSession)
     shared, text_at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def run(batches):
         for batch in batches:
-            langs, _ = predict_column(batch.column(text_at), shared.value)
-            yield batch.filter(pa.array(langs != UNDETERMINED))
+            if shared.value.languages:
+                known = predict_column(batch.column(text_at), shared.value)[0] != UNDETERMINED
+            else:
+                known = [_has_letter((t.as_py() or "").encode()) for t in batch.column(text_at)]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -86,6 +86,9 @@ def plan_mix(docs: DataFrame, **shares) -> DataFrame:
         bound = _stored(reached.groupBy("of", "copies").agg(last.alias("b")).select("of", "copies", "b.*"), folder, f"range-{level}")
     # The last range holds about one document: take it if that comes nearer to the target.
     below = F.col("low") + (F.col("last") <= 2 * F.col("need")).cast("bigint")
+    # A source whose whole copies fill its target needs no more, not even of texts without words.
+    filled = (F.col("copies") > 0) & (F.col("target") <= F.col("copies") * F.col("source_size"))
+    below = F.when(filled, 0).otherwise(below)
     return targets.join(bound, F.col("source").eqNullSafe(F.col("of"))).select("source", "source_size", "target", "copies", below.alias("below"))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm.words import EXACT, mix, text_bytes, window_hashes, words_of
+from tallyho.llm.words import EXACT, OTHER_STEP, mix, text_bytes, window_hashes, words_of
 from tallyho.session import ship_package
 from tallyho.sources.tables import read_table
 
@@ -130,7 +130,7 @@ def _settle(width: int, parts: int):
                 at = np.repeat(words.first[:-1] - (np.cumsum(many) - many), many) + np.arange(many.sum())
                 own = np.repeat(np.arange(words.row, words.row + words.rows()), many)
                 keys.append(window_hashes(words.hashes, width)[at])
-                checks.append(window_hashes(words.hashes, width, seed=1)[at])
+                checks.append(window_hashes(words.hashes, width, step=OTHER_STEP)[at])
                 doc_ids.append(owners[own])
                 places.append(first[own] + at - words.first[own - words.row])
         if keys:

@@ -12,7 +12,7 @@ shingles of a candidate.
 3. Of each short list, the most typical set is compared with the others. Linked sets are
    joined to groups, and a list whose sets all belong to one group is done. Copies of one text so
    cost one comparison each instead of one per pair. As soon as the pairs left between groups are
-   few, all of them are compared, so no link between groups is missed. Pairs are left out early
+   no more than some for each set, all of them are compared. Pairs are left out early
    where places in the lists or parity sketches prove that too few shingles can be shared.
 """
 
@@ -37,8 +37,8 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
 #: Text whose shingles one bucket holds.
 BUCKET_BYTES = 16 << 20
-#: Pairs per list entry that are few enough to compare all.
-FEW_PAIRS = 100
+#: Pairs per distinct set, over all lists, that are few enough to compare all.
+FEW_PAIRS = 10
 #: Columns of a parity sketch: bit ``k`` tells whether an odd number of shingles fall on ``k``.
 #: Two sketches never differ in more bits than their sets differ in shingles.
 SKETCH = ["odd_0", "odd_1", "odd_2", "odd_3"]
@@ -198,13 +198,13 @@ def _links(sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
     entries = _short_lists(sets, percent, steps).withColumn("group", F.col("id"))
     tokens = sets.select("id", "tokens")
     links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    leaders, few = 1, False
+    leaders, few, n_sets = 1, False, sets.count()
     while not few:
         entries = steps.store(_between_groups(entries, percent))
         rows, pairs = entries.agg(F.count(F.lit(1)), F.sum("pairs")).first()
         if not rows:
             break
-        few = pairs <= FEW_PAIRS * rows
+        few = pairs <= FEW_PAIRS * n_sets
         entries = partners = entries.drop("pairs")
         if not few:
             typical = Window.partitionBy("token").orderBy((F.col("n") / F.col("shared")), "id")

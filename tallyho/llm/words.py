@@ -19,6 +19,7 @@ PIECE_BYTES = 1 << 20
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD1342543DE82EF95)
+OTHER_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -148,12 +149,15 @@ def words_of(column: pa.Array, alphabet: Alphabet) -> Iterator[Words]:
         row = stop
 
 
-def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
-    """A hash of every ``width`` consecutive words, whether or not they cross rows."""
+def window_hashes(hashes: np.ndarray, width: int, seed: int = 0, step: np.uint64 = _STEP) -> np.ndarray:
+    """A hash of every ``width`` consecutive words, whether or not they cross rows.
+
+    Only another odd ``step`` gives hashes that tell apart windows whose first ones are equal.
+    """
     n = max(0, len(hashes) - width + 1)
     total = np.full(n, seed, np.uint64)
     for k in range(width):
-        total = total * _STEP + hashes[k : k + n]
+        total = total * step + hashes[k : k + n]
     return mix(total)
 
 

@@ -110,9 +110,35 @@ def test_languages(spark):
     assert all(0 <= s <= 1 for _, s in got.values())
     assert language_id.with_known_language(asked, model).count() == 2
     nothing = language_id.train(docs.limit(0))
+    # A corpus without any labels keeps all its texts that have a letter.
+    assert sorted(r.doc_id for r in language_id.with_known_language(asked, nothing).collect()) == [0, 1]
     assert {r.lang_pred for r in language_id.identify(asked, nothing).collect()} == {"und"}
 
 
+def test_mixture_of_four_languages(spark):
+    """Made-up languages over letters of their own: the shares follow the words."""
+    pick, letters = random.Random(6), {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst"}
+    word = lambda lang: "".join(pick.choices(letters[lang], k=5))
+    docs = [_docs(spark, [" ".join(word(k) for _ in range(400))], k) for k in letters]
+    model = language_id.train(docs[0].unionByName(docs[1]).unionByName(docs[2]).unionByName(docs[3]))
+    mixed = [k for k, n in zip(letters, (80, 60, 40, 20)) for _ in range(n)]
+    pick.shuffle(mixed)
+    row = language_id.identify(_docs(spark, [" ".join(map(word, mixed))]), model).first()
+    assert row.lang_pred == "aa" and {k: round(v, 1) for k, v in row.languages.items()} == {"aa": 0.4, "bb": 0.3, "cc": 0.2, "dd": 0.1}
+
+
+def test_windows_told_apart_by_the_second_hash():
+    """Made-up word hashes that collide under one multiplier do not under the other."""
+    import numpy as np
+
+    from tallyho.llm.words import _STEP, OTHER_STEP, window_hashes
+
+    x = np.array([5, 9], np.uint64)
+    y = np.array([6, 9 - int(_STEP) & (2**64 - 1)], np.uint64)
+    assert window_hashes(x, 2) == window_hashes(y, 2)
+    assert window_hashes(x, 2, step=OTHER_STEP) != window_hashes(y, 2, step=OTHER_STEP)
+
+
 def test_secrets_behind_layers():
     # The credentials are invented for this test.
     inner = base64.b64encode(b"password=hunter22 ok").decode()
@@ -192,6 +218,12 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_texts_without_words_are_not_taken_more_than_twice(spark):
+    rows = [(i, "" if i % 4 else "w", "full") for i in range(500)] + [(500 + i, "w " * 500, "large") for i in range(20)]
+    counts = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).groupBy("source", "doc_id").count()
+    assert {r["count"] for r in counts.where("source = 'full'").collect()} == {2}
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{k}" for k in range(10)]
     table, fewer = sharding.fill_table(names, 1009), sharding.fill_table(names[:-1], 1009)
