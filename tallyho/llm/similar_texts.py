@@ -39,6 +39,8 @@ LEAST_PERCENT = 75
 BUCKET_BYTES = 16 << 20
 #: Pairs per distinct set, over all lists, that are few enough to compare all.
 FEW_PAIRS = 10
+#: Ids of documents that may have partners are broadcast up to this number, about 100 MB in memory.
+BROADCAST_IDS = 2_000_000
 #: Columns of a parity sketch: bit ``k`` tells whether an odd number of shingles fall on ``k``.
 #: Two sketches never differ in more bits than their sets differ in shingles.
 SKETCH = ["odd_0", "odd_1", "odd_2", "odd_3"]
@@ -244,6 +246,8 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
     counted = dealt.groupBy("bucket").applyInArrow(_count(parts), "part bigint, counts binary")
     sizes = steps.store(counted.groupBy("part").applyInArrow(_add_up, "doc_id bigint, n_shingles bigint, shared bigint"))
     open_ids = sizes.where((F.col("n_shingles") > 0) & (100 * F.col("shared") >= percent * F.col("n_shingles"))).select("doc_id")
+    if open_ids.count() <= BROADCAST_IDS:
+        open_ids = F.broadcast(open_ids)  # else all texts are shuffled to find these few
     sets = steps.store(rows.join(open_ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, n bigint, digest binary, tokens array<bigint>, " + ", ".join(f"{k} bigint" for k in SKETCH)))
     classes = steps.store(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
     distinct = steps.store(sets.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "tokens", *SKETCH))

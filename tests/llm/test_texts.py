@@ -50,6 +50,7 @@ def _groups(ids, linked):
 @pytest.mark.parametrize("few", [0, 100])
 def test_similar_groups(spark, texts, few, monkeypatch):
     monkeypatch.setattr(similar_texts, "FEW_PAIRS", few)
+    monkeypatch.setattr(similar_texts, "BROADCAST_IDS", 10**6 if few else 0)
     sets = []
     for t in texts:
         w = (t or "").lower().split()
