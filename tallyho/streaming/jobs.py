@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyho.streaming import auctions, leaderboard, milestones, sink, source
+from tallyho.streaming import auctions, leaderboard, milestones, sessions, sink, source
 from tallyho.streaming.reports import team_reports
 
 
@@ -115,8 +115,7 @@ def game_stats_job(
 
     With the team totals, the users of each window and those flagged are counted in ``<prefix>_flagged``.
 
-    ``outputs`` selects which of the two queries to start. By default both run every
-    five minutes: session statistics drop late rows one run after they are due.
+    ``outputs`` selects which of the two queries to start. By default both run every five minutes.
     """
     trigger = trigger or {"processingTime": "5 minutes"}
     events = _events(spark, src, max_files_per_trigger)
@@ -124,15 +123,9 @@ def game_stats_job(
     if "team" in outputs:
         started.append(_clean_team_query(events, table_prefix, checkpoint_dir, fixed_window_minutes, trigger))
     if "sessions" in outputs:
-        started.append(
-            sink.start(
-                leaderboard.session_window_means(events, session_gap_minutes, user_activity_window_minutes),
-                f"{table_prefix}_sessions",
-                f"{checkpoint_dir}/sessions",
-                "append",
-                trigger,
-            )
-        )
+        means = sessions.session_window_means(events, session_gap_minutes, user_activity_window_minutes)
+        with sink.settings_for_query(spark, sink.KEYED_STATE):
+            started.append(sink.start(means, f"{table_prefix}_sessions", f"{checkpoint_dir}/sessions", "append", trigger))
     return started
 
 

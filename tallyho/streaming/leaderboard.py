@@ -131,28 +131,3 @@ def flagged_users_batch(weight: float = SPAM_WEIGHT):
         return count_flagged(totals, weight)
 
     return transform
-
-
-def session_window_means(events: DataFrame, gap_minutes: int = 5, window_minutes: int = 30) -> DataFrame:
-    """``window_start, mean_duration, sessions`` over sessions ending in each window (append mode).
-
-    Sessions close once the watermark passes their end; a chained window
-    aggregation then averages the sessions ending in each window.
-    """
-    gap_us = int(gap_minutes) * MINUTE_MS * 1000
-    w = events.select("user", "event_time").withWatermark("event_time", "0 seconds")
-    sessions = w.groupBy("user", F.session_window("event_time", f"{gap_us - 1} microseconds")).agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    durations = sessions.select(
-        "session_window",
-        F.floor(
-            (F.unix_micros(F.col("session_window.end")) + F.lit(1) - F.unix_micros(F.col("session_window.start")))
-            / F.lit(MINUTE_MS * 1000)
-        ).alias("duration_minutes"),
-    )
-    return (
-        durations.groupBy(F.window("session_window", f"{int(window_minutes)} minutes"))
-        .agg(F.avg(F.col("duration_minutes").cast("double")).alias("mean_duration"), F.count(F.lit(1)).alias("sessions"))
-        .select(F.col("window.start").alias("window_start"), "mean_duration", "sessions")
-    )
