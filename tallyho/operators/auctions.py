@@ -13,7 +13,9 @@ prices and M is the largest. The first matching rule decides a call:
 
 Without withdrawal calls a rejected bid never raises the bar, so a call is
 accepted exactly when ``price >= greatest(reserve, max price of earlier valid
-calls)``: a running-max window, evaluated natively. Only auctions that hold a
+calls)``: a running maximum, evaluated natively. An auction's calls are cut into
+ranges of ``seq``, and each range starts from the maximum of the ranges before it, so
+no task sorts a whole auction. Only auctions that hold a
 withdrawal call, where the maximum can fall, are replayed call by call: their
 calls are sorted by ``(auction_id, seq)`` inside each partition and folded as
 they stream through ``mapInPandas``, holding one auction's book at a time.
@@ -38,19 +40,22 @@ OUTCOME_SCHEMA = (
     "outcome string, max_before int, max_after int"
 )
 
+#: Width of the ``seq`` ranges that an auction's calls are cut into.
+RANGE_CALLS = 50_000
+
 
 def known_calls(lots: DataFrame, bids: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per distinct ``(auction_id, seq)`` call of an auction in ``lots``.
 
-    Calls are joined to their lot first (one shuffle by ``auction_id``); the
-    de-duplication and all per-auction windows that follow reuse that
-    partitioning. With an ``observation``, calls naming no known auction are
-    counted as ``unknown_auction_calls``.
+    Calls are shuffled by auction and ``seq_range``; the de-duplication and the running maxima
+    that follow reuse that partitioning. With an ``observation``, calls naming no known auction
+    are counted as ``unknown_auction_calls``.
     """
     joined = bids.join(lots.select("auction_id", "reserve_price"), "auction_id", "left")
     if observation is not None:
         joined = joined.observe(observation, F.count_if(F.col("reserve_price").isNull()).alias("unknown_auction_calls"))
-    return joined.where(F.col("reserve_price").isNotNull()).dropDuplicates(["auction_id", "seq"])
+    ranged = joined.where(F.col("reserve_price").isNotNull()).withColumn("seq_range", F.floor(F.col("seq") / F.lit(RANGE_CALLS)))
+    return ranged.repartition("auction_id", "seq_range").dropDuplicates(["auction_id", "seq_range", "seq"])
 
 
 class Book:
@@ -136,12 +141,20 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
     """Outcome of every call: ``auction_id, seq, buyer_id, price, time, outcome,
     max_before, max_after`` (the two maxima are filled for replayed auctions)."""
     ship_package(calls.sparkSession)
-    has_withdrawal = F.max(F.when(F.col("time") == -1, 1).otherwise(0)).over(Window.partitionBy("auction_id"))
-    marked = calls.withColumn("_replay", has_withdrawal == 1)
-
+    key = ["auction_id", "seq_range"]
     valid = F.col("buyer_id").isNotNull() & F.col("price").isNotNull()
-    prior = Window.partitionBy("auction_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    bar = F.greatest(F.col("reserve_price"), F.coalesce(F.max(F.when(valid, F.col("price"))).over(prior), F.col("reserve_price")))
+    highest, withdraws = F.max(F.when(valid, F.col("price"))), F.max(F.col("time") == -1)
+    ranges = calls.groupBy(*key, "reserve_price").agg(highest.alias("highest"), F.coalesce(withdraws, F.lit(False)).alias("withdraws"))
+    auction = Window.partitionBy("auction_id")
+    earlier = auction.orderBy("seq_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select(
+        *key,
+        F.greatest("reserve_price", F.max("highest").over(earlier)).alias("first_bar"),
+        F.max("withdraws").over(auction).alias("_replay"),
+    )
+    marked = calls.join(starts, key)
+    prior = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    bar = F.greatest("first_bar", F.max(F.when(valid, F.col("price"))).over(prior))
     simple = marked.where(~F.col("_replay")).select(
         "auction_id", "seq", "buyer_id", "price", "time",
         F.when(valid & (F.col("price") >= bar), "accepted").otherwise("rejected").alias("outcome"),

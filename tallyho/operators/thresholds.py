@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.scalars import score_level
 
-HOUR_MS = 60 * 60 * 1000
+MINUTE_MS = 60 * 1000
 
 
 def _div(total: Column, threshold: int) -> Column:
@@ -35,18 +35,27 @@ def _prefix_before(df: DataFrame, keys: Sequence[str], order: str, value: str, n
     return df.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("bigint"))
 
 
+def _go_on_from(df: DataFrame, standings: DataFrame | None, keys: Sequence[str], column: str, standing: str) -> DataFrame:
+    if standings is None:
+        return df
+    added = F.col(column) + F.coalesce(standing, F.lit(0))
+    return df.join(standings.select(*keys, standing), keys, "left").withColumn(column, added.cast("bigint")).drop(standing)
+
+
 def threshold_crossings(
     events: DataFrame,
     threshold: int = 5000,
     keys: Sequence[str] = ("team",),
     order: Sequence[str] = ("timestamp_ms", "message_id"),
     bucket: Column | None = None,
-    bucket_ms: int = HOUR_MS,
+    bucket_ms: int = MINUTE_MS,
+    standings: DataFrame | None = None,
 ) -> DataFrame:
     """``*keys, crossing_no, total_score`` for every crossing of a new multiple.
 
-    ``bucket`` must be monotone in ``order`` (by default the hour of
-    ``timestamp_ms``).
+    ``bucket`` must be monotone in ``order`` (by default the minute of
+    ``timestamp_ms``). ``standings`` (``*keys, total, crossings``, one row for each key that has
+    one) says where totals and numbers go on from; without it they start at 0.
     """
     if int(threshold) <= 0:
         raise ValueError("threshold must be positive")
@@ -64,6 +73,7 @@ def threshold_crossings(
     # Spark reuses one exchange instead of scanning the events again.
     sums = ev.groupBy(*kb).agg(F.sum("score").alias("bucket_sum"), F.max(F.struct(*order)).alias("last_event"))
     offsets = _prefix_before(sums, keys, "bucket", "bucket_sum", "offset").drop("bucket_sum", "last_event")
+    offsets = _go_on_from(offsets, standings, keys, "offset", "total")
 
     in_bucket = Window.partitionBy(*kb).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = ev.join(offsets, kb).withColumn("total_score", F.col("offset") + F.sum("score").over(in_bucket))
@@ -75,6 +85,7 @@ def threshold_crossings(
     ).select(*kb, "within", "total_score")
     counts = numbered.groupBy(*kb).agg(F.count(F.lit(1)).alias("n"))
     before = _prefix_before(counts, keys, "bucket", "n", "emitted_before").drop("n")
+    before = _go_on_from(before, standings, keys, "emitted_before", "crossings")
     return numbered.join(before, kb).select(
         *keys,
         (F.col("emitted_before") + F.col("within")).cast("bigint").alias("crossing_no"),

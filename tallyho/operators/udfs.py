@@ -37,7 +37,7 @@ def udf_sql(spark: SparkSession, counts: DataFrame, view: str = "word_counts", n
     return spark.sql(f"SELECT word, {name}(word, `count`) AS text FROM {view}")
 
 
-@udtf(returnType=StructType([StructField("position", IntegerType()), StructField("word", StringType())]))
+@udtf(returnType=StructType([StructField("position", IntegerType()), StructField("word", StringType())]), useArrow=True)
 class SplitWords:
     """Yield ``(position, word)`` for each word of a line.
 

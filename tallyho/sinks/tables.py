@@ -10,7 +10,7 @@ idempotent under restarts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,16 +62,31 @@ def _same_fields(a: StructType, b: StructType, ignore: tuple[str, ...] = ()) ->
     return key(a) == key(b)
 
 
-def append_table(spark: SparkSession, rows: DataFrame, target: str, fields: Mapping[str, tuple[Column | str, str]] | None = None) -> None:
+def append_table(
+    spark: SparkSession,
+    rows: DataFrame,
+    target: str,
+    fields: Mapping[str, tuple[Column | str, str]] | None = None,
+    buckets: tuple[int, Sequence[str]] | None = None,
+) -> None:
     """Append ``rows`` (optionally projected to declared typed ``fields``) to ``target``.
 
     Creates the target if it is missing; raises :class:`SchemaMismatch` without
-    writing when the fields differ from the existing table's.
+    writing when the fields differ from the existing table's. With ``buckets`` (a number and key
+    columns) the rows of a key are stored together and sorted, so tables with the same buckets are
+    joined by these keys without a shuffle. Only catalog tables can have buckets, the same at every append.
     """
+    if buckets is not None and _is_path(target):
+        raise ValueError("only a table of the catalog can have buckets")
     out = typed_fields(rows, fields) if fields is not None else rows
     current = existing_schema(spark, target)
     if current is not None and not _same_fields(current, out.schema):
         raise SchemaMismatch(f"append to {target} refused: {out.schema.simpleString()} != {current.simpleString()}")
+    if buckets is not None:
+        count, keys = buckets
+        # Each task holds whole buckets and so writes one file for each.
+        out.repartition(count, *keys).write.mode("append").bucketBy(count, *keys).sortBy(*keys).saveAsTable(target)
+        return
     writer = out.write.mode("append")
     if _is_path(target):
         writer.parquet(target)

@@ -158,14 +158,15 @@ def team_milestones_job(
 ) -> StreamingQuery:
     """Teams passing multiples of ``threshold``, appended to a leader table.
 
-    With ``window_minutes``, totals restart in every event-time window of that length.
+    With ``window_minutes``, totals restart in every event-time window of that length. Otherwise the
+    teams' standings are kept beside the query's progress, below ``checkpoint``.
     """
     events = _events(spark, src, max_files_per_trigger)
     if window_minutes:
         passed = milestones.team_milestones_per_window(events, threshold, window_minutes)
-    else:
-        passed = milestones.team_milestones(events, threshold)
-    return sink.start(passed, table, checkpoint, "append", trigger)
+        return sink.start(passed, table, checkpoint, "append", trigger)
+    write = milestones.milestone_appender(table, f"{checkpoint}/standings", threshold)
+    return sink.start_batches(events, write, f"{checkpoint}/progress", "append", trigger)
 
 
 def auction_running_winner_job(

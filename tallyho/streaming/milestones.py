@@ -1,8 +1,13 @@
-"""Live threshold crossings of running team totals, in message arrival order."""
+"""Live threshold crossings of running team totals, in message arrival order.
+
+All-time totals live in a small table with a version for each micro-batch; totals that restart in every
+window live in the state store, which frees them when the window is over.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,12 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyho.operators.events import window_start_column
+from tallyho.operators.thresholds import MINUTE_MS, threshold_crossings
 from tallyho.session import ship_package
+from tallyho.sinks.tables import append_batch
 from tallyho.streaming.clock import has_reached, wake_after
 
 MILESTONE_SCHEMA = "team string, crossing_no bigint, total_score bigint"
 WINDOW_MILESTONE_SCHEMA = "team string, end_ms bigint, crossing_no bigint, total_score bigint"
 MILESTONE_STATE = "total bigint, crossings bigint"
+STANDINGS_SCHEMA = "team string, total bigint, crossings bigint"
+
+#: Stands for the minute of messages without a publish time, which come first.
+NO_TIME = -(2**40)
 
 
 def _level(totals: np.ndarray, threshold: int) -> np.ndarray:
@@ -34,17 +45,6 @@ def _add_scores(batches: list[pd.DataFrame], total: int, crossings: int, thresho
     return int(totals[-1]), pd.DataFrame({"crossing_no": numbers, "total_score": passed})
 
 
-def _crossings(threshold: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, crossings = state.get if state.exists else (0, 0)
-        total, out = _add_scores(list(batches), total, crossings, threshold)
-        state.update((total, crossings + len(out)))
-        if len(out):
-            yield out.assign(team=key[0])[["team", "crossing_no", "total_score"]]
-
-    return update
-
-
 def _window_crossings(threshold: int, window_ms: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         team, end_ms = key[0], int(key[1])
@@ -63,27 +63,40 @@ def _window_crossings(threshold: int, window_ms: int):
     return update
 
 
-def team_milestones(events: DataFrame, threshold: int = 5000) -> DataFrame:
-    """``team, crossing_no, total_score`` each time a team passes a new multiple.
+def milestone_appender(table: str, standings_path: str, threshold: int = 5000) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending ``team, crossing_no, total_score, processing_time`` to ``table``.
 
-    Each team's running total lives in the state store; within a micro-batch
-    its messages are applied in ``(publish_time, message_id)`` order. Nothing
-    is dropped as late.
+    A row is written each time a team's all-time total passes a new multiple of ``threshold``; messages
+    of a batch count in ``(publish_time, message_id)`` order and none is too late. Running sums are taken
+    by minutes of publish time, so a team's batch is never held in one task. Every batch leaves the teams'
+    standings as a version of its own below ``standings_path`` and goes on from the version before it, so
+    a batch that is repeated after a restart gives the same rows again.
     """
     if int(threshold) <= 0:
         raise ValueError("threshold must be positive")
-    ship_package(events.sparkSession)
-    return (
-        events.select("team", "score", "publish_time", "message_id")
-        .groupBy("team")
-        .applyInPandasWithState(
-            _crossings(int(threshold)),
-            outputStructType=MILESTONE_SCHEMA,
-            stateStructType=MILESTONE_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = spark.createDataFrame([], STANDINGS_SCHEMA)
+        if batch_id:
+            before = spark.read.schema(STANDINGS_SCHEMA).parquet(f"{standings_path}/{batch_id - 1}")
+        events = batch.select("team", "score", "publish_time", "message_id").persist()
+        minute = F.coalesce(F.floor(F.unix_millis("publish_time") / F.lit(MINUTE_MS)), F.lit(NO_TIME))
+        passed = threshold_crossings(
+            events, threshold, order=("publish_time", "message_id"), bucket=minute, standings=before
+        ).withColumn("processing_time", F.current_timestamp())
+        append_batch(spark, passed, batch_id, table)
+        written = spark.read.schema(f"{MILESTONE_SCHEMA}, batch_id bigint").parquet(table).where(F.col("batch_id") == batch_id)
+        changes = [
+            before,
+            events.groupBy("team").agg(F.sum(F.col("score").cast("bigint")).alias("total"), F.lit(0).cast("bigint").alias("crossings")),
+            written.groupBy("team").agg(F.lit(0).cast("bigint").alias("total"), F.count(F.lit(1)).alias("crossings")),
+        ]
+        after = reduce(DataFrame.unionByName, changes).groupBy("team").agg(F.sum("total").alias("total"), F.sum("crossings").alias("crossings"))
+        after.write.mode("overwrite").parquet(f"{standings_path}/{batch_id}")
+        events.unpersist()
+
+    return write
 
 
 def team_milestones_per_window(events: DataFrame, threshold: int, window_minutes: int = 60) -> DataFrame:

@@ -57,11 +57,22 @@ def start(
     ``{"processingTime": "10 minutes"}`` or ``{"availableNow": True}``). For ``also`` see
     ``batch_appender``.
     """
+    return start_batches(df, batch_appender(target, transform, also=also), checkpoint, output_mode, trigger, name)
+
+
+def start_batches(
+    df: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start ``df`` with a ``foreachBatch`` function of one's own, which must bear repeated batches."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.foreachBatch(batch_appender(target, transform, also=also)).start()
+    return writer.trigger(**(trigger or {"availableNow": True})).foreachBatch(write).start()
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Auction jobs against a sequential model, on the data folders and on random logs."""
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -172,3 +173,15 @@ def test_reserve_simulation_settles_as_the_model(spark, data_root, folder):
         prices = sorted(model.settle(r.reserve_price, book, entered)[1] for book, entered in books if book)
         median = prices[(len(prices) - 1) // 2] if prices else None
         assert (r.auctions, r.sold, r.revenue, r.median_price) == (len(lots), len(prices), sum(prices), median)
+
+
+def test_running_maximum_over_ranges_of_calls(spark, monkeypatch):
+    monkeypatch.setattr(au, "RANGE_CALLS", 4)
+    pick = random.Random(11)
+    bids = [
+        (a, s, pick.choice(("a", "b", "c", None)), pick.choice((None, *range(15, 30 + s))), -1 if a == 3 and pick.random() < 0.2 else s)
+        for a in (1, 2, 3)
+        for s in range(40)
+        if a != 2 or s % 9
+    ]
+    _check(spark, [(1, 20), (2, 0), (3, 25)], bids)
