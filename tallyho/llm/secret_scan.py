@@ -40,6 +40,8 @@ _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 #: UTF-16 of characters below 256; the shortest secret has 12 characters.
 _WIDE = re.compile(rb"(?:[^\0]\0){4,}")
+#: First bytes of gzip and zlib data.
+_PACKED = re.compile(rb"\x1f\x8b|x[\x01\x5e\x9c\xda]")
 _LEGIBLE = re.compile(rb"[\x20-\x7e]{12}")
 #: Maps bytes that are in no secret and no encoded run to a comma.
 _APART = bytes(120 if chr(b) in "+/_.=:\"'%\\-\0\t\n\r " or (b < 128 and chr(b).isalnum()) else 44 for b in range(256))
@@ -207,6 +209,9 @@ def _bytes_of(run: str) -> bytes | None:
 def _base64_runs(text: str) -> Iterator[tuple[bytes, np.ndarray]]:
     """Decoded runs, and the places of their characters in the text.
 
+    Characters such as ``/`` and ``_`` may belong to a run or to a word right before it, so each run
+    is also read without its first one, two and three characters.
+
     Lines of equal length, and one more that is not longer, are one run. A last line that turns
     text into something else is a word that follows the run.
     """
@@ -225,8 +230,10 @@ def _base64_runs(text: str) -> Iterator[tuple[bytes, np.ndarray]]:
                 data = before
                 lines.pop()
         at = lines[-1][1]
-        if data:
-            yield data, np.concatenate([np.arange(a, b) for a, b in lines])
+        run, places = "".join([text[a:b] for a, b in lines]).rstrip("="), np.concatenate([np.arange(a, b) for a, b in lines])
+        for skipped in range(4):
+            if data := _bytes_of(run[skipped : len(run) - ((len(run) - skipped) % 4 == 1)]):
+                yield data, places[skipped:]
 
 
 def _is_text(data: bytes) -> bool:
@@ -238,11 +245,20 @@ def _is_text(data: bytes) -> bool:
     return 10 * sum(c < " " and c not in "\t\n\r" or "\x7f" <= c < "\xa0" for c in text) <= len(text)
 
 
+def _packed_starts(data: bytes) -> Iterator[int]:
+    """Where compressed data may start in a decoded run; a word before it takes whole groups of three bytes."""
+    for m in _PACKED.finditer(data):
+        if m.start() % 3 == 0 and _is_packed(data[m.start() : m.start() + (1 << 16)]):
+            yield m.start()
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     for data, places in _base64_runs(layer.text):
-        if _is_packed(data):
-            low, high = layer.origin(int(places[0]), int(places[-1]) + 1)
-            yield from (PackedLayer(text, low, high) for text in _unpacked(data) if text)
+        starts = [0] if _is_packed(data) else _packed_starts(data)
+        for at in starts:
+            low, high = layer.origin(int(places[at // 3 * 4]), int(places[-1]) + 1)
+            yield from (PackedLayer(text, low, high) for text in _unpacked(data[at:]) if text)
+        if starts == [0]:
             continue
         kept = np.arange(len(data))
         if b"\0" in data:

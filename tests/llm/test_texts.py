@@ -3,6 +3,8 @@
 import base64
 import gzip
 import random
+import re
+import zlib
 
 import pytest
 
@@ -180,6 +182,46 @@ def test_secrets_in_every_layer(monkeypatch):
             assert got == expected
 
 
+def test_secrets_in_base64_right_after_a_word():
+    # The credentials are invented for this test.
+    secret = b"password=hunter22"
+    for before in ("/", "id_", "v1_", "a/bc/", "key-0/x_", "user_id_"):
+        for data in (secret, gzip.compress(secret), zlib.compress(secret)):
+            run = base64.b64encode(data).decode()
+            at = 4 + len(before)
+            assert secret_scan.all_spans(f"see {before}{run} end")[1] == [(at, 0, at + len(run))]
+
+
+def plain_secrets(text):
+    """The rules for secrets in the open, character by character."""
+    found, word = [], "[A-Za-z0-9+/_.=-]"
+    for kind, pattern, fits in (
+        (0, rf"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?({word}+)", lambda m: len(m[1]) >= 6),
+        (1, "AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        (2, "[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    ):
+        at, pattern = 0, re.compile(pattern, re.ASCII | (re.IGNORECASE if kind == 0 else 0))
+        while at < len(text):
+            if m := pattern.match(text, at):
+                found += [(m.start(), kind, m.end())] if fits(m) else []
+                at = m.end()
+            else:
+                at += 1
+    return sorted(found)
+
+
+def test_secrets_in_the_open_in_random_texts():
+    # Random pieces of made-up credentials.
+    pick = random.Random(9)
+    pieces = ["password", "PassWd", "secret", "token", "api_key", "apikey", "'", '"', " ", "  ", ":", "=", "AKIA", "ABCD1234", "0a1b2c3d", "ffff", "é", "\n", "x/", "K"]
+    hits = 0
+    for _ in range(4000):
+        text = "".join(pick.choices(pieces, k=pick.randrange(14)))
+        assert secret_scan.all_spans(text)[0] == plain_secrets(text), text
+        hits += bool(plain_secrets(text))
+    assert hits > 200
+
+
 def test_secret_rows(spark):
     got = secret_scan.find_secrets(_docs(spark, [None, "", "api_key='abcdef'"])).collect()
     assert {r.doc_id: r.spans for r in got} == {0: "", 1: "", 2: "assign:0:15"}
