@@ -44,18 +44,19 @@ OUTCOME_SCHEMA = (
 RANGE_CALLS = 50_000
 
 
+def _calls_of_lots(lots: DataFrame, bids: DataFrame, observation: Observation | None) -> DataFrame:
+    joined = bids.join(lots.select("auction_id", "reserve_price"), "auction_id", "left")
+    if observation is not None:
+        joined = joined.observe(observation, F.count_if(F.col("reserve_price").isNull()).alias("unknown_auction_calls"))
+    return joined.where(F.col("reserve_price").isNotNull())
+
+
 def known_calls(lots: DataFrame, bids: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per distinct ``(auction_id, seq)`` call of an auction in ``lots``.
 
-    Calls are shuffled by auction and ``seq_range``; the de-duplication and the running maxima
-    that follow reuse that partitioning. With an ``observation``, calls naming no known auction
-    are counted as ``unknown_auction_calls``.
+    With an ``observation``, calls naming no known auction are counted as ``unknown_auction_calls``.
     """
-    joined = bids.join(lots.select("auction_id", "reserve_price"), "auction_id", "left")
-    if observation is not None:
-        joined = joined.observe(observation, F.count_if(F.col("reserve_price").isNull()).alias("unknown_auction_calls"))
-    ranged = joined.where(F.col("reserve_price").isNotNull()).withColumn("seq_range", F.floor(F.col("seq") / F.lit(RANGE_CALLS)))
-    return ranged.repartition("auction_id", "seq_range").dropDuplicates(["auction_id", "seq_range", "seq"])
+    return _calls_of_lots(lots, bids, observation).dropDuplicates(["auction_id", "seq"])
 
 
 class Book:
@@ -137,10 +138,15 @@ def _replay_sorted(batches):
         )
 
 
-def call_outcomes(calls: DataFrame) -> DataFrame:
-    """Outcome of every call: ``auction_id, seq, buyer_id, price, time, outcome,
-    max_before, max_after`` (the two maxima are filled for replayed auctions)."""
-    ship_package(calls.sparkSession)
+def call_outcomes(lots: DataFrame, bids: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """Outcome of every known call: ``auction_id, seq, buyer_id, price, time, outcome,
+    max_before, max_after`` (the two maxima are filled for replayed auctions).
+
+    What a range of calls starts from is summed up before the calls are shuffled; copies of a call do
+    not change it. Calls then go to their ranges, and those of auctions with a withdrawal on to the replay.
+    """
+    ship_package(bids.sparkSession)
+    calls = _calls_of_lots(lots, bids, observation).withColumn("seq_range", F.floor(F.col("seq") / F.lit(RANGE_CALLS)))
     key = ["auction_id", "seq_range"]
     valid = F.col("buyer_id").isNotNull() & F.col("price").isNotNull()
     highest, withdraws = F.max(F.when(valid, F.col("price"))), F.max(F.col("time") == -1)
@@ -152,10 +158,10 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
         F.greatest("reserve_price", F.max("highest").over(earlier)).alias("first_bar"),
         F.max("withdraws").over(auction).alias("_replay"),
     )
-    marked = calls.join(starts, key)
+    marked = calls.repartition(*key).join(starts, key)
     prior = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     bar = F.greatest("first_bar", F.max(F.when(valid, F.col("price"))).over(prior))
-    simple = marked.where(~F.col("_replay")).select(
+    simple = marked.where(~F.col("_replay")).dropDuplicates([*key, "seq"]).select(
         "auction_id", "seq", "buyer_id", "price", "time",
         F.when(valid & (F.col("price") >= bar), "accepted").otherwise("rejected").alias("outcome"),
         F.lit(None).cast("int").alias("max_before"),
@@ -165,6 +171,7 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
         marked.where(F.col("_replay"))
         .select("auction_id", "seq", "buyer_id", "price", "time", "reserve_price")
         .repartition("auction_id")
+        .dropDuplicates(["auction_id", "seq"])
         .sortWithinPartitions("auction_id", "seq")
         .mapInPandas(_replay_sorted, OUTCOME_SCHEMA)
     )

@@ -64,15 +64,12 @@ def threshold_crossings(
     if bucket is None:
         bucket = F.floor(F.col(order[0]) / F.lit(int(bucket_ms)))
     kb = keys + ["bucket"]
-    # One shuffle by (key, bucket); the bucket sums, the running sums and the
-    # numbering all read this exchange, so the events are scanned once.
-    ev = events.select(*keys, *order, F.col("score").cast("bigint").alias("score"), bucket.alias("bucket")).repartition(*kb)
-
-    # The bucket table also records each bucket's last event; reading every
-    # column keeps this branch's shuffle identical to the running-sum branch, so
-    # Spark reuses one exchange instead of scanning the events again.
-    sums = ev.groupBy(*kb).agg(F.sum("score").alias("bucket_sum"), F.max(F.struct(*order)).alias("last_event"))
-    offsets = _prefix_before(sums, keys, "bucket", "bucket_sum", "offset").drop("bucket_sum", "last_event")
+    rows = events.select(*keys, *order, F.col("score").cast("bigint").alias("score"), bucket.alias("bucket"))
+    # The bucket sums are combined before their small shuffle; the events themselves are shuffled
+    # once, and the running sums and the numbering both read that exchange.
+    sums = rows.groupBy(*kb).agg(F.sum("score").alias("bucket_sum"))
+    ev = rows.repartition(*kb)
+    offsets = _prefix_before(sums, keys, "bucket", "bucket_sum", "offset").drop("bucket_sum")
     offsets = _go_on_from(offsets, standings, keys, "offset", "total")
 
     in_bucket = Window.partitionBy(*kb).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -10,7 +10,7 @@ from tallyho.sources.tables import read_table
 
 def _outcomes(spark: SparkSession, tables_dir: str, lots: str = "auction_lots", bids: str = "auction_bids") -> tuple[DataFrame, DataFrame]:
     lot_rows = read_table(spark, tables_dir, lots)
-    return lot_rows, au.call_outcomes(au.known_calls(lot_rows, read_table(spark, tables_dir, bids)))
+    return lot_rows, au.call_outcomes(lot_rows, read_table(spark, tables_dir, bids))
 
 
 def auction_accept_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +63,6 @@ def settle_auctions_job(spark: SparkSession, lots_path: str, bids_path: str, out
     lots = spark.read.parquet(lots_path)
     bids = spark.read.parquet(bids_path)
     unknown = Observation("auction_calls")
-    outcomes = au.call_outcomes(au.known_calls(lots, bids, unknown))
+    outcomes = au.call_outcomes(lots, bids, unknown)
     au.settle(lots, au.buyer_books(outcomes)).drop("calls").write.mode("overwrite").parquet(output_table)
     return dict(unknown.get)

@@ -39,7 +39,9 @@ def existing_schema(spark: SparkSession, target: str) -> StructType | None:
             return None
         try:
             return spark.read.parquet(target).schema
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without data yet
+                raise
             return None
     if spark.catalog.tableExists(target):
         return spark.table(target).schema

@@ -38,7 +38,7 @@ def _model_over(lots_rows, bid_rows):
 def _run(spark, lots_rows, bid_rows):
     lots = spark.createDataFrame([(a, r, None) for a, r in lots_rows], "auction_id bigint, reserve_price int, opened_at timestamp")
     bids = spark.createDataFrame(bid_rows, "auction_id bigint, seq bigint, buyer_id string, price int, time int")
-    outcomes = au.call_outcomes(au.known_calls(lots, bids)).cache()
+    outcomes = au.call_outcomes(lots, bids).cache()
     books = au.buyer_books(outcomes)
     got_out = {(r.auction_id, r.seq): r for r in outcomes.collect()}
     got_standing = {(r.auction_id, r.buyer_id): (r.price, r.entered_seq, r.last_seq) for r in au.standing_bids(books).collect()}

@@ -37,11 +37,15 @@ def test_global_mean_is_a_scalar_subquery_not_a_join(spark, sf_small):
     assert "Subquery" in plan and "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_crossings_scan_the_log_once(spark, sf_small):
-    df = game.threshold_crossings(spark, sf_small)
+def _full_shuffles(df):
+    """Shuffles of rows that were not summed up before, in the plan that ran."""
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert final.count("FileScan parquet") + final.count("Scan parquet") <= 2 or "ReusedExchange" in final or "AQEShuffleRead" in final
+    final = _plan(df).split("== Initial Plan ==")[0]
+    return [line for line in final.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+
+
+def test_crossings_shuffle_the_events_once(spark, sf_small):
+    assert len(_full_shuffles(game.threshold_crossings(spark, sf_small))) == 1
 
 
 def test_only_withdrawal_auctions_use_python(spark, sf_small):
