@@ -3,9 +3,10 @@
 Each distinct sequence of turns is handled once, with the number of conversations that have it.
 Sequences are sorted and dealt to shards as ranges, so a shard holds the subtrees of neighbouring
 prefixes, and an opening that a third of all conversations share is divided like any other. A shard
-packs its trie into a double array over dense turn ids: the child of state ``s`` by turn ``c`` is
-``base[s] + c``, and ``check`` there names ``s``. Walking all sequences through it gives the nodes
-and their sums. Only nodes on the path along a shard's border have parts in other shards; these few
+packs its trie into a double array over the digits of dense turn ids: the child of state ``s`` by
+digit ``c`` is ``base[s] + c``, and ``check`` there names ``s``. As digits are small, the children of
+a state lie close together, and the arrays stay in proportion to the turns. Walking all sequences
+through it gives the nodes and their sums. Only nodes on the path along a shard's border have parts in other shards; these few
 upper nodes are merged globally. How much of its first path a shard shares with the shard before
 tells which nodes to count there, so sums over subtrees simply add up.
 """
@@ -27,6 +28,8 @@ from tallyho.session import ship_package
 SHARD_TURNS = 500_000
 #: Conversations, by id, whose ids travel as one text to the digest of their node.
 _ID_BITS = 12
+#: Bits of a turn id that one step through a double array takes.
+_DIGIT_BITS = 8
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _SEEDS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -109,8 +112,16 @@ def build_trie(turns: np.ndarray, opens: np.ndarray, sizes: np.ndarray) -> tuple
     """The trie of sorted distinct sequences, the state after each turn, and shared openings.
 
     Sequence ``k`` is ``turns[opens[k] : opens[k] + sizes[k]]``. The last array tells how many turns
-    it shares with the sequence before it.
+    it shares with the sequence before it. A turn is as many steps as the largest has digits.
     """
+    width = max(1, -(-int(turns.max(initial=0)).bit_length() // _DIGIT_BITS))
+    digits = (turns[:, None] >> (_DIGIT_BITS * np.arange(width)[::-1])) & ((1 << _DIGIT_BITS) - 1)
+    trie, states, shared = _build_steps(digits.ravel(), opens * width, sizes * width)
+    return trie, states[width - 1 :: width], shared // width
+
+
+def _build_steps(turns: np.ndarray, opens: np.ndarray, sizes: np.ndarray) -> tuple[DoubleArray, np.ndarray, np.ndarray]:
+    """As ``build_trie``, with one step for each number."""
     trie, states, shared = DoubleArray(), np.zeros(len(turns), np.int64), np.zeros(len(sizes), np.int64)
     active, depth = np.flatnonzero(sizes > 0), 0
     while len(active):

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tallyho.llm import prefix_tries
@@ -49,3 +50,14 @@ def test_order_of_turns(spark):
 
 def test_empty_table(spark):
     assert prefix_tries.prefix_nodes(spark.createDataFrame([], "conv_id bigint, turns array<struct<role string, text string>>")).collect() == []
+
+
+def test_size_of_arrays_with_many_branches():
+    # Every opening goes on with ten turns whose ids lie far apart.
+    pick = np.random.default_rng(5)
+    turns = np.concatenate([np.array([[k] * 10, np.sort(pick.choice(40_000, 10, replace=False))]).T.ravel() for k in range(4000)])
+    sizes = np.full(len(turns) // 2, 2)
+    trie, states, shared = prefix_tries.build_trie(turns, 2 * np.arange(len(sizes)), sizes)
+    assert trie.end < 8 * len(turns)
+    assert len(np.unique(states)) == 4000 + 40_000
+    assert (shared == np.where(np.arange(len(sizes)) % 10, 1, 0)).all()
