@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyho.session import ship_package
 
 DEFAULT_WAIT_SECONDS = 3600
+#: Tasks for each core when calls have no limit, so that slow ones even out.
+TASKS_PER_CORE = 4
 
 _SHIPPED_PROGRAMS: dict[str, set[str]] = {}
 
@@ -103,7 +105,8 @@ def result_lines(data: bytes) -> list[str]:
 
 def _spread(df: DataFrame, concurrency: int | None) -> DataFrame:
     # At most ``concurrency`` calls run at once: one task per partition, one call at a time.
-    return df.repartition(int(concurrency)) if concurrency else df
+    # Without a limit all cores take part, even if the rows come from one small file.
+    return df.repartition(int(concurrency or TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism))
 
 
 def program_lines(

@@ -62,3 +62,12 @@ def test_bytes_are_exact(spark, tmp_path, inputs):
     got = {r.key: bytes(r.result) for r in external.program_bytes(inputs, prog).collect()}
     assert got["3"] == "x;$(rm -rf /)\t'q\"\n".encode()
     assert got["2"] == b"\n"
+
+
+def test_rows_of_one_partition_run_in_many_tasks(spark, tmp_path):
+    prog = _program(tmp_path, "copy_value.sh", '#!/bin/sh\necho "$2" > "$1"\n')
+    one = spark.range(64).selectExpr("string(id) AS key", "string(id) AS value").coalesce(1)
+    for got in (external.program_lines(one, prog), external.program_bytes(one, prog)):
+        rows = got.selectExpr("key", "spark_partition_id() AS task").collect()
+        assert len({r.key for r in rows}) == 64
+        assert len({r.task for r in rows}) >= spark.sparkContext.defaultParallelism
