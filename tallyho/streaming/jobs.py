@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyho.streaming import auctions, leaderboard, milestones, sessions, sink, source
+from tallyho.streaming import auctions, carried, leaderboard, milestones, sessions, sink, source
 from tallyho.streaming.reports import team_reports
 
 
@@ -20,6 +20,12 @@ def _events(spark: SparkSession, src: str, max_files_per_trigger: int | None):
     return source.parsed_game_stream(source.read_message_stream(spark, src, max_files_per_trigger=max_files_per_trigger))
 
 
+def _start_carrying(events: DataFrame, step: carried.Step, schema: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Start a job that carries its open windows, which are kept beside the query's progress."""
+    write = carried.carrying_appender(f"{checkpoint}/carried", schema, step)
+    return sink.start_batches(events, write, f"{checkpoint}/progress", "append", trigger)
+
+
 def read_event_stream_job(
     spark: SparkSession, src: str, table: str, checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
@@ -121,7 +127,8 @@ def game_stats_job(
     events = _events(spark, src, max_files_per_trigger)
     started = []
     if "team" in outputs:
-        started.append(_clean_team_query(events, table_prefix, checkpoint_dir, fixed_window_minutes, trigger))
+        totals = leaderboard.clean_team_scores(f"{table_prefix}_team", f"{table_prefix}_flagged", fixed_window_minutes)
+        started.append(_start_carrying(events, totals, leaderboard.CLEAN_STATE_SCHEMA, f"{checkpoint_dir}/team", trigger))
     if "sessions" in outputs:
         means = sessions.session_window_means(events, session_gap_minutes, user_activity_window_minutes)
         with sink.settings_for_query(spark, sink.KEYED_STATE):
@@ -129,23 +136,6 @@ def game_stats_job(
     return started
 
 
-#: With several stateful operators allowed, late rows are dropped a batch later than due.
-_SEVERAL_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
-
-
-def _clean_team_query(events, table_prefix, checkpoint_dir, fixed_window_minutes, trigger):
-    with sink.settings_for_query(events.sparkSession, {_SEVERAL_STATEFUL: "false"}):  # this query has one
-        return sink.start(
-            leaderboard.clean_team_partials(events, fixed_window_minutes),
-            f"{table_prefix}_team",
-            f"{checkpoint_dir}/team",
-            "append",
-            trigger,
-            transform=leaderboard.clean_team_batch(),
-            also={f"{table_prefix}_flagged": leaderboard.flagged_users_batch()},
-        )
-
-
 def team_milestones_job(
     spark: SparkSession,
     src: str,

@@ -24,6 +24,7 @@ from tallyho.operators.events import window_start_column
 from tallyho.operators.scores import SPAM_WEIGHT, clean_totals_from_partials, count_flagged
 from tallyho.session import ship_package
 from tallyho.sinks.tables import latest_per_key
+from tallyho.streaming.carried import Closed, Step
 from tallyho.streaming.clock import has_reached, wake_after
 
 MINUTE_MS = 60_000
@@ -100,34 +101,25 @@ def user_totals(events: DataFrame) -> DataFrame:
     return events.groupBy("user").agg(F.sum(F.col("score").cast("bigint")).alias("total_score"))
 
 
-def clean_team_partials(events: DataFrame, window_minutes: int = 60, lateness_minutes: int = 0) -> DataFrame:
-    """Closed ``window_start, user, team, total_score`` partial sums (append mode).
+CLEAN_STATE_SCHEMA = "window_start timestamp, user string, team string, total_score bigint"
 
-    A window's rows are emitted together once the watermark passes its end, so
-    spammer flags can be computed per micro-batch over complete windows.
-    """
-    w = events.withWatermark("event_time", f"{int(lateness_minutes) * 60} seconds")
-    return (
-        w.groupBy(F.window("event_time", f"{int(window_minutes)} minutes"), "user", "team")
-        .agg(F.sum(F.col("score").cast("bigint")).alias("total_score"))
-        .select(F.col("window.start").alias("window_start"), "user", "team", "total_score")
-    )
-
-
-def clean_team_batch(weight: float = SPAM_WEIGHT):
-    """Per-batch step: flags over complete windows, then spammer-free team totals."""
-
-    def transform(batch: DataFrame) -> DataFrame:
-        return clean_totals_from_partials(batch, weight).select("team", "window_start", "total_score")
 
-    return transform
+def clean_team_scores(team_table: str, flagged_table: str, window_minutes: int = 60, weight: float = SPAM_WEIGHT) -> Step:
+    """Batch step appending spammer-free team totals and counts of flagged users of every window that is over.
 
-
-def flagged_users_batch(weight: float = SPAM_WEIGHT):
-    """Per-batch step: how many users played in each window just closed, and how many were flagged."""
-
-    def transform(batch: DataFrame) -> DataFrame:
-        totals = batch.groupBy("window_start", "user").agg(F.sum("total_score").alias("total_score"))
-        return count_flagged(totals, weight)
-
-    return transform
+    ``window_start, user, team, total_score`` sums are carried until the clock has reached the window's end; messages
+    after that are dropped. So spammers are flagged over complete windows, and each window is reported once.
+    """
+    window_ms = int(window_minutes) * MINUTE_MS
+    end_ms = F.unix_millis("window_start") + F.lit(window_ms)
+
+    def step(events: DataFrame, carried: DataFrame, clock_ms: int) -> Closed:
+        counted = events.withColumn("window_start", window_start_column(window_ms)).where(F.col("clock_ms") < end_ms)
+        scores = counted.select("window_start", "user", "team", F.col("score").cast("bigint").alias("total_score"))
+        sums = scores.unionByName(carried).groupBy("window_start", "user", "team").agg(F.sum("total_score").alias("total_score")).persist()
+        over = sums.where(end_ms <= F.lit(clock_ms))
+        users = over.groupBy("window_start", "user").agg(F.sum("total_score").alias("total_score"))
+        totals = clean_totals_from_partials(over, weight).select("team", "window_start", "total_score")
+        return Closed(sums.where(end_ms > F.lit(clock_ms)), {team_table: totals, flagged_table: count_flagged(users, weight)}, sums)
+
+    return step
