@@ -130,9 +130,8 @@ def game_stats_job(
         totals = leaderboard.clean_team_scores(f"{table_prefix}_team", f"{table_prefix}_flagged", fixed_window_minutes)
         started.append(_start_carrying(events, totals, leaderboard.CLEAN_STATE_SCHEMA, f"{checkpoint_dir}/team", trigger))
     if "sessions" in outputs:
-        means = sessions.session_window_means(events, session_gap_minutes, user_activity_window_minutes)
-        with sink.settings_for_query(spark, sink.KEYED_STATE):
-            started.append(sink.start(means, f"{table_prefix}_sessions", f"{checkpoint_dir}/sessions", "append", trigger))
+        means = sessions.session_window_means(f"{table_prefix}_sessions", session_gap_minutes, user_activity_window_minutes)
+        started.append(_start_carrying(events, means, sessions.SESSION_SCHEMA, f"{checkpoint_dir}/sessions", trigger))
     return started
 
 

@@ -1,6 +1,6 @@
-"""Live activity sessions of users, kept open in state until no event can join them any more.
+"""Live activity sessions of users, carried on until no event can join them any more.
 
-The clock is the latest event time of earlier micro-batches. An event counts while the clock is before
+An event counts while the clock (see ``tallyho.streaming.carried``) is before
 the end of the session that it would make alone, its own time plus the gap. Such a late event may lengthen
 a session or join two of them, so a session is closed only when the clock is a whole gap past its end.
 """
@@ -10,16 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from tallyho.session import code_travels_whole
+from tallyho.operators.sessions import mean_session_duration
+from tallyho.session import ship_package
+from tallyho.streaming.carried import Closed, Step
 
 MINUTE_MS = 60_000
 
-SESSION_SCHEMA = "user string, started timestamp, ended timestamp, events bigint"
+RUN_COLUMNS = ("first_ms", "last_ms", "events")
+SESSION_SCHEMA = "user string, first_ms bigint, last_ms bigint, events bigint"
 
 
 def stitch(first: np.ndarray, last: np.ndarray, events: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,79 +34,54 @@ def stitch(first: np.ndarray, last: np.ndarray, events: np.ndarray, gap: int) ->
     return first[starts], np.maximum.reduceat(last, starts), np.add.reduceat(events, starts)
 
 
-class _OpenSessions(StatefulProcessor):
-    """One user's open sessions, with a timer at the earliest end of them."""
-
-    def __init__(self, gap_ms: int):
-        self.gap = gap_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.open = handle.getListState("open", "first_ms bigint, last_ms bigint, events bigint")
-
-    def _stored(self) -> list[np.ndarray]:
-        rows = [tuple(r) for r in self.open.get()] if self.open.exists() else []
-        return list(np.array(rows, np.int64).reshape(-1, 3).T)
-
-    def _store(self, first: np.ndarray, last: np.ndarray, events: np.ndarray) -> None:
-        wanted = int(last.min()) + self.gap - 1 if len(last) else None
-        timers = list(self.handle.listTimers())
-        for timer in timers:
-            if timer != wanted:
-                self.handle.deleteTimer(timer)
-        if wanted is None:
-            self.open.clear()
-            return
-        if wanted not in timers:
-            self.handle.registerTimer(wanted)
-        self.open.put(list(zip(first.tolist(), last.tolist(), events.tolist())))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        watermark, sessions = timerValues.getCurrentWatermarkInMs(), self._stored()
-        for pdf in rows:
-            times = pdf["event_ms"].to_numpy(np.int64)
-            times = times[times > watermark]
-            added = times, times, np.ones(len(times), np.int64)
-            sessions = stitch(*(np.concatenate(p) for p in zip(sessions, added)), self.gap)
-        self._store(*sessions)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        first, last, events = self._stored()
-        ended = last + self.gap - 1
-        over = ended <= timerValues.getCurrentWatermarkInMs()
-        self._store(first[~over], last[~over], events[~over])
-        if over.any():
-            at = lambda ms: pd.to_datetime(ms[over], unit="ms", utc=True)
-            yield pd.DataFrame({"user": key[0], "started": at(first), "ended": at(ended), "events": events[over]})
-
-    def close(self) -> None:
-        pass
-
-
-def live_sessions(events: DataFrame, gap_minutes: int = 5) -> DataFrame:
-    """Stream of closed sessions: ``user, started, ended, events``; ``ended`` is their last millisecond.
-
-    ``events`` has ``user`` and ``event_time``. Needs the RocksDB state store.
+def _stitch_users(gap_ms: int):
+    def stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            runs = batch.column("runs")
+            first, last, events = (c.to_numpy() for c in runs.flatten().flatten())
+            ends = np.cumsum(runs.value_lengths().to_numpy())
+            of_user = [stitch(first[a:b], last[a:b], events[a:b], gap_ms) for a, b in zip([0, *ends[:-1]], ends)]
+            users = batch.column("user").take(pa.array(np.repeat(np.arange(len(ends)), [len(s[0]) for s in of_user])))
+            yield pa.RecordBatch.from_arrays([users, *(pa.array(np.concatenate(c)) for c in zip(*of_user))], ["user", *RUN_COLUMNS])
+
+    return stitched
+
+
+def live_sessions(events: DataFrame, carried: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Sessions so far, ``user, first_ms, last_ms, events``, from a batch's events and the sessions carried from earlier ones.
+
+    ``events`` has ``user``, ``event_ms`` and ``clock_ms``. Events of one user in one slot as long as the gap share a session,
+    so slots are summed up before sessions are stitched.
     """
+    ship_package(events.sparkSession)
     gap_ms = int(gap_minutes) * MINUTE_MS
-    rows = events.select("user", "event_time", F.unix_millis("event_time").alias("event_ms")).withWatermark("event_time", f"{gap_ms} milliseconds")
-    with code_travels_whole(__name__):
-        return rows.groupBy("user").transformWithStateInPandas(
-            _OpenSessions(gap_ms), outputStructType=SESSION_SCHEMA, outputMode="append", timeMode="EventTime", eventTimeColumnName="ended"
-        )
+    pieces = (
+        events.where(F.col("clock_ms") < F.col("event_ms") + F.lit(gap_ms))
+        .groupBy("user", F.floor(F.col("event_ms") / F.lit(gap_ms)).alias("slot"))
+        .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"), F.count(F.lit(1)).alias("events"))
+        .drop("slot")
+    )
+    by_user = pieces.unionByName(carried).groupBy("user").agg(F.collect_list(F.struct(*RUN_COLUMNS)).alias("runs"))
+    return by_user.mapInArrow(_stitch_users(gap_ms), SESSION_SCHEMA)
 
 
-def session_window_means(events: DataFrame, gap_minutes: int = 5, window_minutes: int = 30) -> DataFrame:
-    """``window_start, mean_duration, sessions`` over the sessions that end in each window (append mode).
+def session_window_means(table: str, gap_minutes: int = 5, window_minutes: int = 30) -> Step:
+    """Batch step appending ``window_start, mean_duration, sessions`` of the sessions that end in each window.
 
-    A session that ends exactly on a border belongs to the window before it.
+    A session that ends exactly on a border belongs to the window before it. Sessions are carried until
+    their window is over and no event can join them any more.
     """
-    length = F.unix_millis("ended") + F.lit(1) - F.unix_millis("started")
-    return (
-        live_sessions(events, gap_minutes)
-        .select("ended", F.floor(length / F.lit(MINUTE_MS)).alias("duration_minutes"))
-        .groupBy(F.window("ended", f"{int(window_minutes)} minutes"))
-        .agg(F.avg(F.col("duration_minutes").cast("double")).alias("mean_duration"), F.count(F.lit(1)).alias("sessions"))
-        .select(F.col("window.start").alias("window_start"), "mean_duration", "sessions")
-    )
+    gap_ms, window_ms = int(gap_minutes) * MINUTE_MS, int(window_minutes) * MINUTE_MS
+
+    def step(events: DataFrame, carried: DataFrame, clock_ms: int) -> Closed:
+        sessions = live_sessions(events, carried, gap_minutes).persist()
+        end_ms = F.col("last_ms") + F.lit(gap_ms)
+        start_ms = F.floor((end_ms - F.lit(1)) / F.lit(window_ms)) * F.lit(window_ms)
+        over = start_ms + F.lit(window_ms + gap_ms) <= F.lit(clock_ms)
+        ended = sessions.where(over).select(
+            "user", F.timestamp_millis(end_ms).alias("session_end"),
+            F.floor((end_ms - F.col("first_ms")) / F.lit(MINUTE_MS)).alias("duration_minutes"),
+        )
+        return Closed(sessions.where(~over), {table: mean_session_duration(ended, window_ms)}, sessions)
+
+    return step

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,31 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyho.sinks.tables import append_batch
 
 
-def batch_appender(
-    target: str,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
-    stamp: bool = True,
-    also: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-):
+def batch_appender(target: str, stamp: bool = True) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch to ``target``.
 
     Rows get ``processing_time`` (the append time) and land in the batch's own
     ``batch_id`` partition; a batch replayed after a restart overwrites that
-    partition instead of adding rows, so the table is exactly-once. ``also`` names further
-    tables and what each takes from the same batch, which is then computed only once.
+    partition instead of adding rows, so the table is exactly-once.
     """
-    tables = {target: transform, **(also or {})}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if also:
-            batch = batch.persist()
-        for table, step in tables.items():
-            out = step(batch) if step is not None else batch
-            if stamp:
-                out = out.withColumn("processing_time", F.current_timestamp())
-            append_batch(batch.sparkSession, out, batch_id, table)
-        if also:
-            batch.unpersist()
+        out = batch.withColumn("processing_time", F.current_timestamp()) if stamp else batch
+        append_batch(batch.sparkSession, out, batch_id, target)
 
     return write
 
@@ -47,17 +33,14 @@ def start(
     checkpoint: str,
     output_mode: str = "append",
     trigger: dict | None = None,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
     name: str | None = None,
-    also: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> StreamingQuery:
     """Start ``df`` into an idempotent table sink with its own checkpoint folder.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for instance
-    ``{"processingTime": "10 minutes"}`` or ``{"availableNow": True}``). For ``also`` see
-    ``batch_appender``.
+    ``{"processingTime": "10 minutes"}`` or ``{"availableNow": True}``).
     """
-    return start_batches(df, batch_appender(target, transform, also=also), checkpoint, output_mode, trigger, name)
+    return start_batches(df, batch_appender(target), checkpoint, output_mode, trigger, name)
 
 
 def start_batches(

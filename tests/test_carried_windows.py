@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from tallyho.streaming import leaderboard
+from tallyho.streaming import leaderboard, sessions
 from tallyho.streaming.carried import carrying_appender
 
 EVENTS = "user string, team string, score int, event_time timestamp, publish_time timestamp"
@@ -28,3 +28,10 @@ def test_clean_totals_leave_out_messages_late_within_their_batch(spark, tmp_path
     _write(spark, write, [[("ann", 1, 5, 6)], [("bob", 2, 50, 51), ("ann", 4, 61, 62), ("bob", 8, 55, 63)], [("ann", 16, 125, 126)]])
     assert _rows(spark, tmp_path / "team", "window_start", "total_score") == [(TEN, 3), (TEN + timedelta(hours=1), 4)]
     assert _rows(spark, tmp_path / "flagged", "window_start", "users", "flagged_users") == [(TEN, 2, 0), (TEN + timedelta(hours=1), 1, 0)]
+
+
+def test_sessions_leave_out_messages_late_within_their_batch(spark, tmp_path):
+    write = carrying_appender(f"{tmp_path}/carried", sessions.SESSION_SCHEMA, sessions.session_window_means(f"{tmp_path}/means"))
+    # Minute 4 joins minutes 1 and 7 of the batch before; minute 15 comes when the clock is at 20.
+    _write(spark, write, [[("ann", 0, 1, 2), ("ann", 0, 7, 8)], [("ann", 0, 4, 9), ("bob", 0, 20, 21), ("ann", 0, 15, 22)], [("bob", 0, 90, 91)]])
+    assert _rows(spark, tmp_path / "means", "window_start", "sessions", "mean_duration") == [(TEN, 2, 8.0)]
