@@ -63,11 +63,11 @@ def leaderboard_job(
     started = []
     if "team" in outputs:
         started.append(
-            sink.start(
-                leaderboard.team_score_updates(events, team_window_minutes, allowed_lateness_minutes),
-                team_table,
+            _start_carrying(
+                events,
+                leaderboard.team_score_updates(team_table, team_window_minutes, allowed_lateness_minutes),
+                leaderboard.TEAM_STATE_SCHEMA,
                 f"{checkpoint_dir}/team",
-                "update",
                 team_trigger or {"processingTime": "5 minutes"},
             )
         )

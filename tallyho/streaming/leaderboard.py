@@ -13,81 +13,62 @@ checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyho.operators.events import window_start_column
 from tallyho.operators.scores import SPAM_WEIGHT, clean_totals_from_partials, count_flagged
-from tallyho.session import ship_package
 from tallyho.sinks.tables import latest_per_key
 from tallyho.streaming.carried import Closed, Step
-from tallyho.streaming.clock import has_reached, wake_after
 
 MINUTE_MS = 60_000
 
-TEAM_UPDATE_SCHEMA = "team string, end_ms bigint, total_score bigint, timing string, update_no int"
-TEAM_STATE_SCHEMA = "total bigint, on_time_reported boolean, updates int"
-
-
-def _team_window_updates(lateness_ms: int, horizon_ms: int):
-    """State function for one (team, window end): running total and its labels."""
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        team, end_ms = key[0], int(key[1])
-        added = [int(pdf["score"].sum()) for pdf in batches if len(pdf)]
-        total, reported, updates = state.get if state.exists else (0, False, 0)
-        ended = has_reached(state, horizon_ms, end_ms)
-        expired = has_reached(state, horizon_ms, end_ms + lateness_ms)
-        reports = []
-        if ended and state.exists and not reported:
-            reports.append((total, "ON_TIME"))
-        if added and not expired:
-            total += sum(added)
-            reports.append((total, "LATE" if ended else "EARLY"))
-        if not expired:
-            state.update((total, ended, updates + len(reports)))
-            wake_after(state, horizon_ms, end_ms + lateness_ms if ended else end_ms)
-        elif state.exists:
-            state.remove()
-        if reports:
-            yield pd.DataFrame(
-                [(team, end_ms, score, timing, updates + i) for i, (score, timing) in enumerate(reports, 1)],
-                columns=["team", "end_ms", "total_score", "timing", "update_no"],
-            )
-
-    return update
+TEAM_STATE_SCHEMA = "team string, end_ms bigint, total bigint, reported boolean, updates bigint"
 
 
-def team_score_updates(events: DataFrame, window_minutes: int = 60, lateness_minutes: int = 120) -> DataFrame:
-    """Stream of ``team, window_start, total_score, timing, update_no`` updates.
+def team_score_updates(table: str, window_minutes: int = 60, lateness_minutes: int = 120) -> Step:
+    """Batch step appending ``team, window_start, total_score, timing, update_no`` updates to ``table``.
 
-    A window's total is reported EARLY while the clock (the latest event time of earlier
-    batches) is before the window's end, ON_TIME once when it has reached the end, and LATE
-    with every later change. Rows are dropped once the clock has reached the end plus
-    the allowed lateness.
+    A window's total is reported EARLY while the clock is before the window's end, ON_TIME once when it
+    has reached the end, and LATE with later changes. Messages are dropped once the clock has reached the
+    end plus the allowed lateness. A batch brings at most one report of each kind for a window.
     """
-    ship_package(events.sparkSession)
     window_ms, lateness_ms = int(window_minutes) * MINUTE_MS, int(lateness_minutes) * MINUTE_MS
-    horizon_ms = window_ms + lateness_ms
-    end_ms = F.unix_millis(window_start_column(window_ms)) + F.lit(window_ms)
-    updates = (
-        events.select("team", "score", "event_time", end_ms.alias("end_ms"))
-        .withWatermark("event_time", f"{horizon_ms} milliseconds")
-        .groupBy("team", "end_ms")
-        .applyInPandasWithState(
-            _team_window_updates(lateness_ms, horizon_ms),
-            outputStructType=TEAM_UPDATE_SCHEMA,
-            stateStructType=TEAM_STATE_SCHEMA,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+
+    def step(events: DataFrame, carried: DataFrame, clock_ms: int) -> Closed:
+        early = F.col("clock_ms") < F.col("end_ms")
+        score = F.col("score").cast("bigint")
+        added = (
+            events.withColumn("end_ms", F.unix_millis(window_start_column(window_ms)) + F.lit(window_ms))
+            .where(F.col("clock_ms") < F.col("end_ms") + F.lit(lateness_ms))
+            .groupBy("team", "end_ms")
+            .agg(F.sum(F.when(early, score)).alias("early"), F.sum(F.when(~early, score)).alias("late"))
         )
-    )
-    start = F.timestamp_millis(F.col("end_ms") - F.lit(window_ms)).alias("window_start")
-    return updates.select("team", start, "total_score", "timing", "update_no")
+        ended = F.col("end_ms") <= F.lit(clock_ms)
+        on_time = F.coalesce("total", F.lit(0)) + F.coalesce("early", F.lit(0))
+        report = lambda when, total, timing: F.when(when, F.struct(total.alias("total_score"), F.lit(timing).alias("timing")))
+        known = F.col("total").isNotNull() | F.col("early").isNotNull()
+        reports = F.array_compact(
+            F.array(
+                report(F.col("early").isNotNull(), on_time, "EARLY"),
+                report(ended & known & ~F.coalesce("reported", F.lit(False)), on_time, "ON_TIME"),
+                report(F.col("late").isNotNull(), on_time + F.col("late"), "LATE"),
+            )
+        )
+        windows = carried.join(added, ["team", "end_ms"], "full").select(
+            "team", "end_ms", (on_time + F.coalesce("late", F.lit(0))).alias("total"), ended.alias("reported"),
+            F.coalesce("updates", F.lit(0)).alias("before"), reports.alias("reports"),
+        ).persist()
+        still_open = windows.where(F.col("end_ms") + F.lit(lateness_ms) > F.lit(clock_ms)).select(
+            "team", "end_ms", "total", "reported", (F.col("before") + F.size("reports")).alias("updates")
+        )
+        start = F.timestamp_millis(F.col("end_ms") - F.lit(window_ms)).alias("window_start")
+        updates = windows.select("team", start, "before", F.posexplode("reports").alias("pos", "report")).select(
+            "team", "window_start", "report.total_score", "report.timing", (F.col("before") + F.col("pos") + 1).cast("int").alias("update_no")
+        )
+        return Closed(still_open, {table: updates}, windows)
+
+    return step
 
 
 def closing_totals(history: DataFrame) -> DataFrame:
