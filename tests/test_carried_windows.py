@@ -35,3 +35,10 @@ def test_sessions_leave_out_messages_late_within_their_batch(spark, tmp_path):
     # Minute 4 joins minutes 1 and 7 of the batch before; minute 15 comes when the clock is at 20.
     _write(spark, write, [[("ann", 0, 1, 2), ("ann", 0, 7, 8)], [("ann", 0, 4, 9), ("bob", 0, 20, 21), ("ann", 0, 15, 22)], [("bob", 0, 90, 91)]])
     assert _rows(spark, tmp_path / "means", "window_start", "sessions", "mean_duration") == [(TEN, 2, 8.0)]
+
+
+def test_team_updates_of_one_batch_are_early_on_time_and_late(spark, tmp_path):
+    write = carrying_appender(f"{tmp_path}/carried", leaderboard.TEAM_STATE_SCHEMA, leaderboard.team_score_updates(f"{tmp_path}/team"))
+    _write(spark, write, [[("ann", 1, 5, 6), ("bob", 2, 61, 62), ("ann", 4, 50, 63)], [("ann", 8, 55, 64), ("bob", 16, 185, 186), ("ann", 32, 56, 187)]])
+    got = _rows(spark, tmp_path / "team", "window_start", "update_no", "timing", "total_score")
+    assert [r[1:] for r in got if r[0] == TEN] == [(1, "EARLY", 1), (2, "ON_TIME", 1), (3, "LATE", 5), (4, "LATE", 13)]
