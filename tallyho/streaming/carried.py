@@ -11,16 +11,21 @@ from collections.abc import Callable, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.sinks.tables import append_batch
+from tallyho.streaming.sink import settings_for_query
 
 MINUTE_MS = 60_000
 #: The clock before the first message, and the minute of messages without a publish time, which come first.
 NO_TIME = -(2**40) * MINUTE_MS
 
 
+#: Also lets stored rows have as few partitions as they need.
+ADAPTIVE = {"spark.sql.adaptive.enabled": "true", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+
 class Closed(NamedTuple):
     """The rows to carry on, the rows to append to each table, and the persisted rows behind both."""
 
@@ -52,10 +57,16 @@ def carrying_appender(versions: str, carried_schema: str, step: Step) -> Callabl
     the batch. Every batch leaves what it carries on as a version of its own below ``versions`` and goes on from the version
     before it, so a batch that is repeated after a restart gives the same rows again. Appended rows get their
     ``processing_time``.
+
+    Spark plans a stream without adaptive execution, for the sake of keyed state. There is none here, and with it
+    the shuffles of a small batch are no longer cut into as many tasks as those of a large one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        with settings_for_query(batch.sparkSession, ADAPTIVE):
+            take(batch.sparkSession, batch, batch_id)
+
+    def take(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         before, clock_ms = spark.createDataFrame([], carried_schema), NO_TIME
         if batch_id:
             before = spark.read.schema(carried_schema).parquet(f"{versions}/rows/{batch_id - 1}")

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from tallyho.streaming import leaderboard, sessions
 from tallyho.streaming.carried import carrying_appender
+from tallyho.streaming.sink import settings_for_query
 
 EVENTS = "user string, team string, score int, event_time timestamp, publish_time timestamp"
 TEN = datetime(2026, 3, 2, 10)
@@ -42,3 +43,11 @@ def test_team_updates_of_one_batch_are_early_on_time_and_late(spark, tmp_path):
     _write(spark, write, [[("ann", 1, 5, 6), ("bob", 2, 61, 62), ("ann", 4, 50, 63)], [("ann", 8, 55, 64), ("bob", 16, 185, 186), ("ann", 32, 56, 187)]])
     got = _rows(spark, tmp_path / "team", "window_start", "update_no", "timing", "total_score")
     assert [r[1:] for r in got if r[0] == TEN] == [(1, "EARLY", 1), (2, "ON_TIME", 1), (3, "LATE", 5), (4, "LATE", 13)]
+
+
+def test_small_batches_stay_in_few_files(spark, tmp_path):
+    write = carrying_appender(f"{tmp_path}/carried", leaderboard.TEAM_STATE_SCHEMA, leaderboard.team_score_updates(f"{tmp_path}/team"))
+    with settings_for_query(spark, {"spark.sql.shuffle.partitions": "64"}):
+        _write(spark, write, [[("ann", 1, 60 * hour, 60 * hour) for hour in range(40)]])
+    assert len(_rows(spark, tmp_path / "team", "total_score")) == 79
+    assert len(list((tmp_path / "team").glob("*/*.parquet"))) <= 2
