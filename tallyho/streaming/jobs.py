@@ -72,15 +72,16 @@ def leaderboard_job(
             )
         )
     if "user" in outputs:
-        started.append(
-            sink.start(
-                leaderboard.user_totals(events),
-                user_table,
-                f"{checkpoint_dir}/user",
-                "update",
-                user_trigger or {"processingTime": "10 minutes"},
+        with sink.settings_for_query(spark, sink.state_parts(spark)):
+            started.append(
+                sink.start(
+                    leaderboard.user_totals(events),
+                    user_table,
+                    f"{checkpoint_dir}/user",
+                    "update",
+                    user_trigger or {"processingTime": "10 minutes"},
+                )
             )
-        )
     return started
 
 

@@ -77,6 +77,16 @@ KEYED_STATE = {
 }
 
 
+def state_parts(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a query's state in one part for each core, or fewer if the session shuffles to fewer.
+
+    Every micro-batch opens and stores all parts, even those it brings no rows for. A query that goes on from
+    a checkpoint keeps the number it began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Let a query with an interval trigger process all that its source has now and all due timers, then stop it.
 
