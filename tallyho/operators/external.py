@@ -12,10 +12,12 @@ removed afterwards.
 from __future__ import annotations
 
 import os
+import select
 import shutil
 import subprocess
 import tempfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import SparkFiles
@@ -63,6 +65,28 @@ def _first_line(path: str) -> str:
         return ""
 
 
+def _run(command: list[str], out: BinaryIO, err: BinaryIO, timeout_s: float) -> int:
+    """The exit code of a command, which is killed on timeout.
+
+    Where the system tells when a process ends, this waits for it. ``Popen.wait`` with a timeout looks for it
+    again and again, at growing intervals, which can take as long as a short call itself.
+    """
+    with subprocess.Popen(command, stdout=out, stderr=err) as proc:
+        try:
+            if hasattr(os, "pidfd_open"):
+                ended = os.pidfd_open(proc.pid)
+                try:
+                    if not select.select([ended], [], [], timeout_s)[0]:
+                        raise subprocess.TimeoutExpired(command, timeout_s)
+                finally:
+                    os.close(ended)
+                return proc.wait()
+            return proc.wait(timeout_s)
+        except BaseException:
+            proc.kill()
+            raise
+
+
 def call_program(program: str, value: str, timeout_s: float) -> bytes:
     """Run one call and return the bytes of its result file."""
     work = tempfile.mkdtemp(prefix="call-")
@@ -71,16 +95,16 @@ def call_program(program: str, value: str, timeout_s: float) -> bytes:
         out_log, err_log = os.path.join(work, "stdout"), os.path.join(work, "stderr")
         with open(out_log, "wb") as out, open(err_log, "wb") as err:
             try:
-                proc = subprocess.run([program, result, value], stdout=out, stderr=err, timeout=timeout_s, check=False)
+                code = _run([program, result, value], out, err, timeout_s)
             except (OSError, ValueError) as exc:  # refused by the system, as for arguments that are too long
                 raise ExternalProgramError(f"{program} could not be started: {exc}") from exc
             except subprocess.TimeoutExpired as exc:
                 raise ExternalProgramError(
                     f"{program} timed out after {timeout_s}s; stdout: {_first_line(out_log)!r}; stderr: {_first_line(err_log)!r}"
                 ) from exc
-        if proc.returncode != 0:
+        if code != 0:
             raise ExternalProgramError(
-                f"{program} exited with {proc.returncode}; stdout: {_first_line(out_log)!r}; stderr: {_first_line(err_log)!r}"
+                f"{program} exited with {code}; stdout: {_first_line(out_log)!r}; stderr: {_first_line(err_log)!r}"
             )
         if not os.path.exists(result):
             raise ExternalProgramError(

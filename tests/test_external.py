@@ -71,3 +71,10 @@ def test_rows_of_one_partition_run_in_many_tasks(spark, tmp_path):
         rows = got.selectExpr("key", "spark_partition_id() AS task").collect()
         assert len({r.key for r in rows}) == 64
         assert len({r.task for r in rows}) >= spark.sparkContext.defaultParallelism
+
+
+def test_a_call_ends_with_its_program(tmp_path, monkeypatch):
+    prog = _program(tmp_path, "slow.sh", '#!/bin/sh\nsleep 0.2\necho "$2" > "$1"\n')
+    pauses = []
+    monkeypatch.setattr(external.subprocess.time, "sleep", pauses.append)
+    assert external.call_program(prog, "a", 10) == b"a\n" and not pauses
