@@ -14,11 +14,10 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from tallyho.operators.auctions import Book, calls_in
+from tallyho.operators.auctions import Book
 from tallyho.session import code_travels_whole, ship_package
 
 RUNNING_WINNER_SCHEMA = "auction_id bigint, seq bigint, winner string, price int"
@@ -95,18 +94,19 @@ class _RunningWinner(StatefulProcessor):
         columns = [*map(list, zip(*calls)), *(map(list, zip(*standing)) if standing else ([], [], []))]
         self.blocks.updateValue((start,), tuple(columns))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        calls, reserve = [], 0
-        for pdf in rows:
-            reserve = int(pdf["reserve_price"].iloc[0])
-            calls += [(int(s), b, None if p is None else int(p), int(t)) for s, b, p, t in calls_in(pdf, "seq", "buyer_id", "price", "time")]
-        reserve, starts = self.auction.get() if self.auction.exists() else (reserve, [_FIRST])
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        reserve, calls = 0, []
+        for row in rows:
+            reserve = row.reserve_price
+            calls.append((row.seq, row.buyer_id, row.price, row.time))
+        known = self.auction.get()
+        reserve, starts = known or (reserve, [_FIRST])
         blocks = Blocks(reserve, list(starts), self._load, self._save)
         results = blocks.add(calls)
-        self.auction.update((reserve, blocks.starts))
-        if results:
-            seqs, winners, prices = zip(*results)
-            yield pd.DataFrame({"auction_id": key[0], "seq": seqs, "winner": winners, "price": pd.array(prices, dtype="Int32")})
+        if known is None or len(blocks.starts) > len(starts):
+            self.auction.update((reserve, blocks.starts))
+        for seq, winner, price in results:
+            yield Row(auction_id=key[0], seq=seq, winner=winner, price=price)
 
     def close(self) -> None:
         pass
@@ -120,6 +120,6 @@ def running_winners(calls: DataFrame, lots: DataFrame) -> DataFrame:
     ship_package(calls.sparkSession)
     known = calls.join(lots.select("auction_id", "reserve_price"), "auction_id")
     with code_travels_whole(__name__), code_travels_whole("tallyho.operators.auctions"):
-        return known.groupBy("auction_id").transformWithStateInPandas(
+        return known.groupBy("auction_id").transformWithState(
             _RunningWinner(), outputStructType=RUNNING_WINNER_SCHEMA, outputMode="append", timeMode="None"
         )

@@ -171,5 +171,5 @@ def auction_running_winner_job(
     """Current winner and price after every bid call, as a history table."""
     calls = source.read_message_stream(spark, bids_src, source.BID_CALL_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     lots = spark.read.parquet(lots_path)
-    with sink.settings_for_query(spark, sink.KEYED_STATE):
+    with sink.settings_for_query(spark, sink.KEYED_STATE | sink.state_parts(spark)):
         return sink.start(auctions.running_winners(calls, lots), table, checkpoint, "append", trigger)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyho.streaming import auctions
+from tallyho.streaming import auctions, jobs, sink
 from tests import auction_model
 
 
@@ -38,3 +38,15 @@ def test_new_calls_do_not_replay_the_log():
     # A call without effect changes no later book, so only the rest of its block is replayed.
     loads.clear()
     assert len(blocks.add([(5, "copy", 1, 1), (3000, "copy", 1, 1)])) == 0 and len(loads) == 2
+
+
+def test_books_are_kept_in_one_part_for_each_core(spark, tmp_path):
+    spark.createDataFrame([(1, 10), (2, 10)], "auction_id bigint, reserve_price int").write.parquet(f"{tmp_path}/lots")
+    calls = [(1, 1, "ann", 12, 1), (1, 2, None, None, 2), (1, 3, "bob", 20, 3), (2, 1, "ann", 5, 1), (3, 1, "ann", 50, 1)]
+    spark.createDataFrame(calls, "auction_id bigint, seq bigint, buyer_id string, price int, time int").write.parquet(f"{tmp_path}/calls")
+    with sink.settings_for_query(spark, {"spark.sql.shuffle.partitions": "32"}):
+        query = jobs.auction_running_winner_job(spark, f"{tmp_path}/calls", f"{tmp_path}/lots", f"{tmp_path}/table", f"{tmp_path}/state", {"availableNow": True})
+        query.awaitTermination()
+    got = sorted(tuple(r) for r in sink.read_history(spark, f"{tmp_path}/table").select("auction_id", "seq", "winner", "price").collect())
+    assert got == [(1, 1, "ann", 12), (1, 2, "ann", 12), (1, 3, "bob", 12), (2, 1, None, None)]
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
