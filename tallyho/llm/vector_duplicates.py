@@ -1,6 +1,9 @@
 """Near-duplicate vectors by cosine, found with cover trees.
 
-Equal vectors are gathered first. The rest are dealt to the nearest of a few pivots of their
+Equal vectors are gathered first. In a label of many vectors most have no partner at all; those that
+may have one are found first, in groups that hold all their links, and only these go on.
+
+The vectors of a label or group are dealt to the nearest of a few pivots of their
 label; a vector near a border is also shown to the cells across it, so every close pair meets
 in the cell of each member. A cell builds a cover tree, levels of centres with halving radii,
 and walks it against itself: node pairs that are surely too far apart are dropped, those
@@ -12,19 +15,30 @@ that is large even so is cut into blocks, and each pair of blocks is a task of i
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.llm.close_vectors import CellSearch, Groups, part_reach, parts_of, turned, visits
 from tallyho.llm.components import Steps, components
 from tallyho.session import ship_package
 from tallyho.sources.tables import read_table
 
 LEAST_COSINE = 0.98
+#: Distinct vectors of a label above which those without a partner are left out first.
+MANY_VECTORS = 20_000
+#: Own vectors of a task that looks for partners, on average, and most that one may hold with its guests.
+TASK_VECTORS, MOST_TASK_VECTORS = 300_000, 2_000_000
+#: Vectors that show where to cut: of a label, and of all.
+SAMPLE, WHOLE_SAMPLE = 2000, 50_000
+#: Vectors of small groups that one task takes together, on average.
+PILE_VECTORS = 2000
 #: Vectors of a cell, on average, until the pivots reach their bound.
 CELL_VECTORS = 1500
 #: Most pivots over all labels; they are broadcast.
@@ -103,35 +117,17 @@ def close_pairs(vectors: np.ndarray, least_cosine: float, blocks: list[np.ndarra
                     yield some, b.members, a is b, close
 
 
-class _Groups:
-    """Groups of linked rows; the smaller ones are relabelled when groups meet."""
-
-    def __init__(self, n: int):
-        self.label = np.arange(n)
-        self.rows = {i: [i] for i in range(n)}
-
-    def link(self, members: np.ndarray) -> None:
-        labels = self.label[members]
-        if (labels == labels[0]).all():
-            return
-        first, *others = sorted(set(labels.tolist()), key=lambda k: -len(self.rows[k]))
-        for k in others:
-            rows = self.rows.pop(k)
-            self.label[rows] = first
-            self.rows[first] += rows
-
-
 def _search(least_cosine: float):
     schema = pa.schema([("vec_id", pa.int64()), ("near", pa.int64()), ("to", pa.int64())])
 
-    def run(table: pa.Table) -> pa.Table:
+    def search(table: pa.Table) -> pa.Table:
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         own, side = table["own"].to_numpy(), table["side"].to_numpy()
         blocks = [np.flatnonzero(side == k) for k in ((1, 2) if side.any() else (0,))]
         if not all(map(len, blocks)):
             return schema.empty_table()
         vectors = np.frombuffer(b"".join(table["unit"].to_pylist()), "<f8").reshape(len(ids), -1)
-        near, groups = np.zeros(len(ids), np.int64), _Groups(len(ids))
+        near, groups = np.zeros(len(ids), np.int64), Groups(len(ids))
         for a, b, same, close in close_pairs(vectors, least_cosine, blocks):
             near[a] += copies[b].sum() if close is None else close @ copies[b]
             if not same:
@@ -149,6 +145,13 @@ def _search(least_cosine: float):
         told = (near > 0) | (to != ids)
         return pa.Table.from_arrays([pa.array(ids[told]), pa.array(near[told]), pa.array(to[told])], schema=schema)
 
+    def run(table: pa.Table) -> pa.Table:
+        # Small groups share a task.
+        table = table.sort_by("label")
+        label = table["label"].combine_chunks()
+        cuts = np.flatnonzero(pc.not_equal(label[1:], label[:-1]).to_numpy(zero_copy_only=False)) + 1
+        return pa.concat_tables([search(table.slice(low, high - low)) for low, high in zip([0, *cuts], [*cuts, len(label)])])
+
     return run
 
 
@@ -181,11 +184,12 @@ def choose_pivots(sample: np.ndarray, share: float, least_cosine: float) -> tupl
     return pivots, np.ceil(sizes / share * sample.shape[1] * 8 / BLOCK_BYTES).astype(int).clip(1)
 
 
-def _deal(pivots, least_cosine: float):
+def _deal(pivots, piles: int, least_cosine: float):
     """Each vector to the cell of its nearest pivot, and as a guest to cells it may have links in.
 
     In a cell of several blocks it goes to every task that its block takes part in. ``side`` tells
-    the two blocks of a task apart and is 0 for a block that meets itself.
+    the two blocks of a task apart and is 0 for a block that meets itself. Groups too small for
+    pivots are put on piles.
     """
     reach = _reach(least_cosine)
 
@@ -207,25 +211,134 @@ def _deal(pivots, least_cosine: float):
                     own += [cell == nearest] * n
                     tasks += [min(block, k) * n + max(block, k) for k in range(n)]
                     sides += [0 if k == block else 1 if block < k else 2 for k in range(n)]
+            alone = [(label, len(unit)) in pivots.value for label, unit in zip(labels, units)]
+            pile = [label if own_pile else str(zlib.crc32(label.encode()) % piles) for label, own_pile in zip(labels, alone)]
             taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array([len(units[i]) for i in rows], pa.int32()), pa.array(cells, pa.int32()), pa.array(own, pa.bool_()), pa.array(tasks, pa.int64()), pa.array(sides, pa.int32())], names=["vec_id", "label", "copies", "unit", "width", "cell", "own", "task", "side"])
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array([len(units[i]) for i in rows], pa.int32()), pa.array(cells, pa.int32()), pa.array(own, pa.bool_()), pa.array(tasks, pa.int64()), pa.array(sides, pa.int32()), pa.array([pile[i] for i in rows], pa.string())], names=["vec_id", "label", "copies", "unit", "width", "cell", "own", "task", "side", "pile"])
 
     return run
 
 
+def _directions(vectors: pa.Array):
+    """``(rows, unit vectors)`` for each length; vectors that have no direction are left out."""
+    lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    for width in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == width)
+        v = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+        top = np.abs(v).max(axis=1)
+        usable = np.isfinite(top) & (top > 0)
+        v = v[usable] / top[usable, None]
+        yield rows[usable], v / np.sqrt((v * v).sum(axis=1, keepdims=True)) + 0.0
+
+
+def _digests(batches):
+    """A digest of each vector's direction in front of the row; null if it has none."""
+    for batch in batches:
+        digests = np.full(len(batch), None, object)
+        for rows, units in _directions(batch.column("embedding")):
+            digests[rows] = [hashlib.blake2b(u, digest_size=16).digest() for u in units]
+        yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), *batch.columns], names=["digest", *batch.schema.names])
+
+
 def _units(batches):
-    """Unit vectors as bytes; null for vectors that have no direction."""
+    """Unit vectors as bytes."""
     for batch in batches:
-        units = []
-        for row in batch.column(2).to_pylist():
-            v = np.array([np.nan if x is None else x for x in row or [0.0]], np.float64)
-            top = np.abs(v).max() if len(v) else 0.0
-            if not np.isfinite(top) or not top > 0:
-                units.append(None)
-                continue
-            v = v / top
-            units.append((v / np.sqrt((v * v).sum()) + 0.0).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(units, pa.binary())], names=["vec_id", "label", "unit"])
+        for rows, units in _directions(batch.column("embedding")):
+            taken = batch.select(["vec_id", "label", "copies"]).take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array([u.tobytes() for u in units], pa.binary())], names=["vec_id", "label", "copies", "unit"])
+
+
+def _turned(batches):
+    for batch in batches:
+        for rows, units in _directions(batch.column("embedding")):
+            yield pa.RecordBatch.from_arrays([batch.column("label").take(pa.array(rows)), pa.array([units.shape[1]] * len(rows), pa.int32()), pa.array([t.tobytes() for t in turned(units)], pa.binary())], names=["label", "width", "numbers"])
+
+
+def _plan_cuts(sample: np.ndarray, n: int, width: int, reach: float) -> tuple[np.ndarray, int] | None:
+    """Where to cut each number of a label's vectors, and how many cuts to make before the tasks.
+
+    None if so many vectors lie in one place that a task would have to hold too many of them.
+    """
+    cuts = (np.median(sample, axis=0) / 32767).astype(np.float32)
+    levels = int(np.ceil(np.log2(max(n / TASK_VECTORS, 1))))
+    for part in parts_of(width):
+        levels = min(levels, part.stop - part.start)
+        cells = visits(sample[:, part], cuts[part], levels, part_reach(reach, width))[1]
+        if np.bincount(cells).max() / len(sample) * n > MOST_TASK_VECTORS:
+            return None
+    return cuts, levels
+
+
+def _deal_parts(plan, reach: float):
+    """The parts of each vector to the cells they lie in or visit, packed by cell."""
+    schema = pa.schema([("label", pa.string()), ("width", pa.int32()), ("part", pa.int32()), ("cell", pa.int64()), ("ids", pa.binary()), ("numbers", pa.binary()), ("left", pa.binary())])
+
+    def run(batches):
+        for batch in batches:
+            ids, labels = batch.column("vec_id").to_numpy(zero_copy_only=False), batch.column("label").to_numpy(zero_copy_only=False)
+            packs = []
+            for rows, units in _directions(batch.column("embedding")):
+                width, numbers = units.shape[1], turned(units)
+                names, at = np.unique(labels[rows].astype(str), return_inverse=True)
+                for k, label in enumerate(names.tolist()):
+                    if (label, width) not in plan.value:
+                        continue
+                    cuts, levels = plan.value[label, width]
+                    some = np.flatnonzero(at == k)
+                    for p, part in enumerate(parts_of(width)):
+                        row, cell, left = visits(numbers[some, part], cuts[part], levels, part_reach(reach, width))
+                        order = np.argsort(cell, kind="stable")
+                        for pack in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+                            of = some[row[pack]]
+                            packs.append({"label": label, "width": width, "part": p, "cell": int(cell[pack[0]]), "ids": ids[rows[of]].astype("<i8").tobytes(), "numbers": numbers[of, part].tobytes(), "left": left[pack].tobytes()})
+            yield pa.RecordBatch.from_pylist(packs, schema=schema)
+
+    return run
+
+
+def _search_part(plan, reach: float):
+    """Each vector of a cell that may have partners, with the least id of those linked to it."""
+
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        label, width, p, _ = (k.as_py() for k in key)
+        (cuts, levels), part = plan.value[label, width], parts_of(width)[p]
+        ids, numbers, left = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("ids", "<i8"), ("numbers", "<i2"), ("left", "<f4")))
+        groups = CellSearch(numbers.reshape(len(ids), -1), left, cuts[part], levels, part_reach(reach, width)).groups
+        least = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, groups.label, ids)
+        to = least[groups.label]
+        return pa.table({"a": ids[to != ids], "b": to[to != ids]})
+
+    return run
+
+
+def _with_possible_partners(distinct: DataFrame, least_cosine: float, steps: Steps) -> DataFrame:
+    """``vec_id, label, copies, embedding`` without most of the vectors that have no partner.
+
+    The labels of large labels are replaced by smaller groups; no link leads out of a group.
+    """
+    spark, reach = distinct.sparkSession, float(np.sqrt(2 - 2 * least_cosine))
+    distinct = distinct.withColumn("width", F.size("embedding"))
+    large = {(r.label, r.width): r.n for r in distinct.groupBy("label", "width").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_VECTORS).collect()}
+    samples: dict = {}
+    if large:
+        share = min(SAMPLE * len(large), WHOLE_SAMPLE) / sum(large.values())
+        some = distinct.where(F.pmod(F.xxhash64("digest"), F.lit(1_000_003)) < F.lit(int(share * 1_000_003) + 1))
+        for label, width, numbers in some.mapInArrow(_turned, "label string, width int, numbers binary").collect():
+            samples.setdefault((label, width), []).append(np.frombuffer(numbers, "<i2"))
+    plan = {k: _plan_cuts(np.stack(samples[k]), n, k[1], reach) for k, n in large.items() if k in samples}
+    plan = {k: v for k, v in plan.items() if v}
+    whole = distinct.withColumn("label", F.concat(F.lit("label "), "label"))
+    if not plan:
+        return whole.select("vec_id", "label", "copies", "embedding")
+    shared = spark.sparkContext.broadcast(plan)
+    parts = distinct.mapInArrow(_deal_parts(shared, reach), "label string, width int, part int, cell bigint, ids binary, numbers binary, left binary")
+    links = parts.groupBy("label", "width", "part", "cell").applyInArrow(_search_part(shared, reach), "a bigint, b bigint")
+    groups = components(links, steps).withColumnRenamed("id", "vec_id")
+    thinned = F.broadcast(spark.createDataFrame(list(plan), "label string, width int"))
+    grouped = distinct.join(thinned, ["label", "width"], "left_semi").join(groups, "vec_id").withColumn("label", F.concat(F.lit("group "), "component_id"))
+    others = distinct.join(thinned, ["label", "width"], "left_anti").withColumn("label", F.concat(F.lit("label "), "label"))
+    return grouped.select("vec_id", "label", "copies", "embedding").unionByName(others.select("vec_id", "label", "copies", "embedding"))
 
 
 def near_duplicates(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
@@ -238,25 +351,27 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
     spark = vectors.sparkSession
     ship_package(spark)
     steps = Steps(spark, "vectors")
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
-    units = steps.store(rows.mapInArrow(_units, "vec_id bigint, label string, unit binary"))
-    usable = units.where("label is not null and unit is not null")
-    distinct = steps.store(usable.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).select("vec_id", "label", "copies", "unit"))
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast(kind).alias("embedding"))
+    rows = rows.mapInArrow(_digests, f"digest binary, vec_id bigint, label string, embedding {kind}")
+    usable = rows.where("label is not null and digest is not null")
+    distinct = steps.store(usable.groupBy("label", "digest").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")))
+    chosen = steps.store(_with_possible_partners(distinct, least_cosine, steps).mapInArrow(_units, "vec_id bigint, label string, copies bigint, unit binary"))
     # Pivots only shape the cells; any choice gives the same links.
-    n = distinct.count()
+    n = chosen.count()
     share = min(1 / CELL_VECTORS, MOST_PIVOTS / max(n, 1))
-    chosen = distinct.where(F.pmod(F.xxhash64("unit"), F.lit(1_000_003)) < F.lit(int(share * 1_000_003))).limit(2 * MOST_PIVOTS).select("label", "unit").collect()
+    sample = chosen.where(F.pmod(F.xxhash64("unit"), F.lit(1_000_003)) < F.lit(int(share * 1_000_003))).limit(2 * MOST_PIVOTS).select("label", "unit").collect()
     pivots: dict = {}
-    for label, unit in chosen:
+    for label, unit in sample:
         pivots.setdefault((label, len(unit) // 8), []).append(np.frombuffer(unit, "<f8"))
     shared = spark.sparkContext.broadcast({k: choose_pivots(np.stack(v), share, least_cosine) for k, v in pivots.items()})
-    cells = distinct.mapInArrow(_deal(shared, least_cosine), "vec_id bigint, label string, copies bigint, unit binary, width int, cell int, own boolean, task bigint, side int")
-    found = steps.store(cells.groupBy("label", "width", "cell", "task").applyInArrow(_search(least_cosine), "vec_id bigint, near bigint, to bigint"))
+    cells = chosen.mapInArrow(_deal(shared, n // PILE_VECTORS + 1, least_cosine), "vec_id bigint, label string, copies bigint, unit binary, width int, cell int, own boolean, task bigint, side int, pile string")
+    found = steps.store(cells.groupBy("pile", "width", "cell", "task").applyInArrow(_search(least_cosine), "vec_id bigint, near bigint, to bigint"))
     near = found.groupBy("vec_id").agg(F.sum("near").alias("near"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("to").alias("b")), steps)
-    classes = distinct.join(near, "vec_id").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-    classes = classes.select("label", "unit", (F.col("near") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-    linked = units.join(classes, ["label", "unit"], "left")
+    classes = distinct.select("label", "digest", "vec_id", "copies").join(near, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    classes = classes.select("label", "digest", (F.coalesce("near", "copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).where("n_links > 0")
+    linked = rows.select("vec_id", "label", "digest").join(classes, ["label", "digest"], "left")
     return linked.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
 

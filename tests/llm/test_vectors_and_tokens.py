@@ -55,6 +55,33 @@ def test_no_task_holds_a_dense_group(spark, monkeypatch):
     assert sizes.value == 0
 
 
+@pytest.mark.parametrize("width", [3, 64])
+def test_vectors_without_partner_are_left_out_first(spark, monkeypatch, width):
+    """Random directions, some with close partners, one large crowd: all links, few vectors compared."""
+    monkeypatch.setattr(vector_duplicates, "MANY_VECTORS", 1000)
+    monkeypatch.setattr(vector_duplicates, "TASK_VECTORS", 1500)
+    pick, compared = np.random.default_rng(11), []
+    vectors = pick.normal(size=(9000, width))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[4000:4600] = vectors[:600] + pick.normal(size=(600, width)) * 0.2 / width**0.5
+    vectors[5000:5400] = vectors[0] + pick.normal(size=(400, width)) * 0.14 / width**0.5
+    vectors[6000:6010] = vectors[1]
+    choose = vector_duplicates._with_possible_partners
+    monkeypatch.setattr(vector_duplicates, "_with_possible_partners", lambda *a: compared.append(choose(*a)) or compared[0])
+    frame = spark.createDataFrame([(i, v.tolist(), int(i % 9 == 8)) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.near_duplicates(frame).collect()}
+    units, label = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.arange(9000) % 9 == 8
+    close = (units @ units.T >= 0.98) & (label[:, None] == label)
+    group = np.arange(9000)
+    while True:
+        least = np.array([group[row].min() for row in close])
+        if (least == group).all():
+            break
+        group = least
+    assert got == {i: (int(n) - 1, int(g)) for i, (n, g) in enumerate(zip(close.sum(axis=1), group))}
+    assert width < 64 or compared[0].count() < 2500
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 16, 17, 32])
 def test_packed_ids_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1001).astype("<u4")
