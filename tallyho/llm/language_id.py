@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.llm.memory import tidy_batches
 from tallyho.llm.words import text_bytes
 from tallyho.session import ship_package
 from tallyho.sources.tables import read_table
@@ -88,7 +89,7 @@ def train(labelled: DataFrame) -> LanguageModel:
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(slots), pa.string()), "slot": pa.array(slots, pa.int32()), "n": pa.array(n[slots], pa.int64())})
 
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
-    table = rows.mapInArrow(count, "lang string, slot int, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
+    table = rows.mapInArrow(tidy_batches(count), "lang string, slot int, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
     n = np.full((len(languages), BINS), 0.5)
     n[np.searchsorted(languages, table["lang"]) if languages else [], table["slot"].astype(int)] += table["n"]
@@ -175,7 +176,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, "lang_pred", "score", "languages"])
 
     added = {"lang_pred": F.lit(""), "score": F.lit(0.0), "languages": F.lit(None).cast("map<string,double>")}
-    return rows.mapInArrow(run, rows.drop("text").withColumns(added).schema)
+    return rows.mapInArrow(tidy_batches(run), rows.drop("text").withColumns(added).schema)
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -194,7 +195,7 @@ def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 known = [_has_letter((t.as_py() or "").encode()) for t in batch.column(text_at)]
             yield batch.filter(pa.array(known, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy_batches(run), docs.schema)
 
 
 def held_out():

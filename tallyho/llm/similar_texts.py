@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import Steps, components
+from tallyho.llm.memory import tidy_batches, tidy_group
 from tallyho.llm.words import FOLDED, shingle_sets, words_of
 from tallyho.session import ship_package
 from tallyho.sources.tables import read_table
@@ -242,13 +243,13 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = L
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // bucket_bytes + 1
-    dealt = rows.mapInArrow(_deal(parts, width), "bucket bigint, doc_ids binary, tokens binary, n bigint, sizes binary, shared binary")
-    counted = dealt.groupBy("bucket").applyInArrow(_count(parts), "part bigint, counts binary")
+    dealt = rows.mapInArrow(tidy_batches(_deal(parts, width)), "bucket bigint, doc_ids binary, tokens binary, n bigint, sizes binary, shared binary")
+    counted = dealt.groupBy("bucket").applyInArrow(tidy_group(_count(parts)), "part bigint, counts binary")
     sizes = steps.store(counted.groupBy("part").applyInArrow(_add_up, "doc_id bigint, n_shingles bigint, shared bigint"))
     open_ids = sizes.where((F.col("n_shingles") > 0) & (100 * F.col("shared") >= percent * F.col("n_shingles"))).select("doc_id")
     if open_ids.count() <= BROADCAST_IDS:
         open_ids = F.broadcast(open_ids)  # else all texts are shuffled to find these few
-    sets = steps.store(rows.join(open_ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, n bigint, digest binary, tokens array<bigint>, " + ", ".join(f"{k} bigint" for k in SKETCH)))
+    sets = steps.store(rows.join(open_ids, "doc_id", "left_semi").mapInArrow(tidy_batches(_sets(width)), "doc_id bigint, n bigint, digest binary, tokens array<bigint>, " + ", ".join(f"{k} bigint" for k in SKETCH)))
     classes = steps.store(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
     distinct = steps.store(sets.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "tokens", *SKETCH))
     grouped = components(_links(distinct, percent, steps), steps)

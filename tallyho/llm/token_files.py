@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyho.llm.memory import tidy_batches
 from tallyho.llm.words import slice_hashes, text_bytes
 from tallyho.session import checkpoint_root, ship_package
 from tallyho.sources.tables import read_table
@@ -213,7 +214,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     ship_package(docs.sparkSession)
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_write_blocks(tokenizer_path, end_id, block_ids), _BLOCKS).write.option("compression", "none").parquet(path)
+    ordered.mapInArrow(tidy_batches(_write_blocks(tokenizer_path, end_id, block_ids)), _BLOCKS).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
