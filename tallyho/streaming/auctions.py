auction_running_winner: one read and one write of state for calls in order

Symptom: Live auction winners spend most of their time in Python workers, about 8,200 CPU seconds per GB of bid calls.
Evidence: Each auction of a micro-batch took four state requests besides setting its key, and every value of a stored block was converted one by one; a profile of the workers showed both next to the reading of rows.
Fix: An auction's latest block is one text value read and written at once; earlier blocks and their starts are touched only by late calls and when a block is split. Streams begun with the old state layout need a new checkpoint folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2157 -> 1892 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 12998 -> 8928 s, shuffle 4.82 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 80 -> 50 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2537 -> 1766 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,6 +10,7 @@ is the answer.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,8 +26,8 @@ RUNNING_WINNER_SCHEMA = "auction_id bigint, seq bigint, winner string, price int
 BLOCK_CALLS = 64
 
 _FIRST = -(1 << 63)
-_CALLS = "seqs array<bigint>, buyers array<string>, prices array<int>, times array<int>"
-_BOOK = "standing array<string>, bids array<int>, entered array<bigint>"
+#: A block as it is stored, without calls and with an empty book.
+_NO_CALLS = "[[], []]"
 
 Call = tuple[int, "str | None", "int | None", int]
 
@@ -82,32 +83,52 @@ class Blocks:
 
 
 class _RunningWinner(StatefulProcessor):
+    """Keeps an auction's latest block apart from earlier ones and their starts.
+
+    Calls that arrive in order so need one read and one write of state, however long the auction is.
+    """
+
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.auction = handle.getValueState("auction", "reserve int, starts array<bigint>")
-        self.blocks = handle.getMapState("blocks", "start bigint", f"{_CALLS}, {_BOOK}")
+        self.auction = handle.getValueState("auction", "reserve int, last bigint, latest string")
+        self.earlier_starts = handle.getValueState("earlier_starts", "starts array<bigint>")
+        self.earlier = handle.getMapState("earlier", "start bigint", "block string")
 
     def _load(self, start: int) -> tuple[list[Call], list[tuple[str, int, int]]]:
-        row = self.blocks.getValue((start,))
-        return ([], []) if row is None else (list(zip(*row[:4])), list(zip(*row[4:])))
+        block = self.latest if start == self.last else self.earlier.getValue((start,))[0]
+        calls, standing = json.loads(block)
+        return list(map(tuple, calls)), list(map(tuple, standing))
 
     def _save(self, start: int, calls: list[Call], standing: list[tuple[str, int, int]]) -> None:
-        columns = [*map(list, zip(*calls)), *(map(list, zip(*standing)) if standing else ([], [], []))]
-        self.blocks.updateValue((start,), tuple(columns))
+        block = json.dumps((calls, standing))
+        if start < self.last:
+            self.earlier.updateValue((start,), (block,))
+            return
+        if start > self.last:  # split off the latest block, whose first part was saved just before
+            self.earlier.updateValue((self.last,), (self.latest,))
+        self.last, self.latest = start, block
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        reserve, calls = 0, []
-        for row in rows:
-            reserve = row.reserve_price
-            calls.append((row.seq, row.buyer_id, row.price, row.time))
-        known = self.auction.get()
-        reserve, starts = known or (reserve, [_FIRST])
+        calls = []
+        for _, seq, buyer, price, time, reserve in rows:
+            calls.append((seq, buyer, price, time))
+        reserve, last, latest = self.auction.get() or (reserve, _FIRST, _NO_CALLS)
+        self.last, self.latest = last, latest
+        late = any(call[0] < last for call in calls)
+        starts = [*self._earlier_starts(), last] if late else [last]
         blocks = Blocks(reserve, list(starts), self._load, self._save)
         results = blocks.add(calls)
-        if known is None or len(blocks.starts) > len(starts):
-            self.auction.update((reserve, blocks.starts))
+        if self.latest != latest:
+            self.auction.update((reserve, self.last, self.latest))
+        if len(blocks.starts) > len(starts):
+            before = [] if late else self._earlier_starts()
+            self.earlier_starts.update(([*before, *blocks.starts[:-1]],))
         for seq, winner, price in results:
             yield Row(auction_id=key[0], seq=seq, winner=winner, price=price)
 
+    def _earlier_starts(self) -> list[int]:
+        known = self.earlier_starts.get()
+        return known[0] if known else []
+
     def close(self) -> None:
         pass
 
@@ -118,7 +139,9 @@ def running_winners(calls: DataFrame, lots: DataFrame) -> DataFrame:
     Calls naming no auction of ``lots`` are dropped by a stream-static join. Needs the RocksDB state store.
     """
     ship_package(calls.sparkSession)
-    known = calls.join(lots.select("auction_id", "reserve_price"), "auction_id")
+    known = calls.join(lots.select("auction_id", "reserve_price"), "auction_id").select(
+        "auction_id", "seq", "buyer_id", "price", "time", "reserve_price"
+    )
     with code_travels_whole(__name__), code_travels_whole("tallyho.operators.auctions"):
         return known.groupBy("auction_id").transformWithState(
             _RunningWinner(), outputStructType=RUNNING_WINNER_SCHEMA, outputMode="append", timeMode="None"
